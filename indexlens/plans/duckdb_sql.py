@@ -401,3 +401,216 @@ SELECT b.year, b.pct_change_in_adj_close AS benchmark_return,
        (SELECT avg(beat_benchmark_flag) FROM conc c WHERE c.year = b.year) AS beat_rate,
        (SELECT share FROM top_share t WHERE t.year = b.year) AS top10_share
 FROM bench_annual b"""
+
+# --- quality -------------------------------------------------------------------
+
+CHECK_NON_EMPTY_SQL = """
+SELECT 'constituents' AS table_name, count(*) AS n_rows, count(*) > 0 AS ok FROM constituents
+UNION ALL SELECT 'index_changes', count(*), count(*) > 0 FROM index_changes
+UNION ALL SELECT 'price_bars', count(*), count(*) > 0 FROM price_bars
+UNION ALL SELECT 'benchmark_bars', count(*), count(*) > 0 FROM benchmark_bars"""
+
+NULL_COUNTS_SQL = """
+SELECT 'constituents' AS table_name, 'symbol' AS column_name,
+       count(*) FILTER (WHERE symbol IS NULL) AS n_null FROM constituents
+UNION ALL SELECT 'constituents', 'date_added', count(*) FILTER (WHERE date_added IS NULL) FROM constituents
+UNION ALL SELECT 'constituents', 'gics_sector', count(*) FILTER (WHERE gics_sector IS NULL) FROM constituents
+UNION ALL SELECT 'index_changes', 'effective_date', count(*) FILTER (WHERE effective_date IS NULL) FROM index_changes
+UNION ALL SELECT 'index_changes', 'reason', count(*) FILTER (WHERE reason IS NULL) FROM index_changes
+UNION ALL SELECT 'price_bars', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM price_bars
+UNION ALL SELECT 'price_bars', 'bar_ts', count(*) FILTER (WHERE bar_ts IS NULL) FROM price_bars
+UNION ALL SELECT 'price_bars', 'adj_close', count(*) FILTER (WHERE adj_close IS NULL) FROM price_bars
+UNION ALL SELECT 'benchmark_bars', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM benchmark_bars
+UNION ALL SELECT 'benchmark_bars', 'bar_ts', count(*) FILTER (WHERE bar_ts IS NULL) FROM benchmark_bars
+UNION ALL SELECT 'benchmark_bars', 'adj_close', count(*) FILTER (WHERE adj_close IS NULL) FROM benchmark_bars"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT 'price_bars' AS table_name, 'ticker, date' AS key_columns,
+       (SELECT count(*) FROM (SELECT ticker, CAST(timezone(exchange_tz, bar_ts) AS DATE) AS d
+                              FROM price_bars GROUP BY ALL HAVING count(*) > 1)) AS n_keys
+UNION ALL
+SELECT 'benchmark_bars', 'date',
+       (SELECT count(*) FROM (SELECT CAST(timezone('America/New_York', bar_ts) AS DATE) AS d
+                              FROM benchmark_bars GROUP BY ALL HAVING count(*) > 1))"""
+
+QUALITY_REPORT_SQL = f"""
+WITH ne AS ({CHECK_NON_EMPTY_SQL}), nc AS ({NULL_COUNTS_SQL}), dk AS ({DUPLICATE_KEYS_SQL})
+SELECT table_name, 'empty' AS check_name, NULL AS column_name, n_rows AS n,
+       table_name || ' is empty' AS message FROM ne WHERE NOT ok
+UNION ALL
+SELECT table_name, 'null', column_name, n_null,
+       table_name || '.' || column_name || ' has ' || n_null || ' null rows' FROM nc WHERE n_null > 0
+UNION ALL
+SELECT table_name, 'duplicate', key_columns, n_keys,
+       CASE table_name WHEN 'price_bars' THEN 'price_bars contains duplicate (ticker, date)'
+                       ELSE 'benchmark_bars contains duplicate (date)' END
+FROM dk WHERE n_keys > 0"""
+
+NOT_NULL_VIOLATIONS_SQL = "WITH" + _STAGED_PRICES + "," + _STAGED_CHANGES + """
+SELECT 'constituents' AS model, 'symbol' AS column_name,
+       count(*) FILTER (WHERE symbol IS NULL) AS n_failing FROM constituents
+UNION ALL SELECT 'price_bars', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM price_bars
+UNION ALL SELECT 'price_bars', 'bar_ts', count(*) FILTER (WHERE bar_ts IS NULL) FROM price_bars
+UNION ALL SELECT 'benchmark_bars', 'bar_ts', count(*) FILTER (WHERE bar_ts IS NULL) FROM benchmark_bars
+UNION ALL SELECT 'stage_members', 'ticker', count(*) FILTER (WHERE symbol IS NULL) FROM constituents
+UNION ALL SELECT 'stage_members', 'sector', count(*) FILTER (WHERE gics_sector IS NULL) FROM constituents
+UNION ALL SELECT 'stage_prices', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM staged_prices
+UNION ALL SELECT 'stage_prices', 'date', count(*) FILTER (WHERE date IS NULL) FROM staged_prices
+UNION ALL SELECT 'stage_benchmark', 'date', count(*) FILTER (WHERE bar_ts IS NULL) FROM benchmark_bars
+UNION ALL SELECT 'stage_changes', 'start_date', count(*) FILTER (WHERE start_date IS NULL)
+          FROM staged_changes"""
+
+UNIQUE_VIOLATIONS_SQL = """
+WITH bd AS (SELECT strftime(CAST(timezone('America/New_York', bar_ts) AS DATE), '%Y-%m-%d') AS v
+            FROM benchmark_bars)
+SELECT 'constituents' AS model, 'symbol' AS column_name, symbol AS value, count(*) AS n
+FROM constituents WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+UNION ALL
+SELECT 'benchmark_bars', 'date', v, count(*) FROM bd WHERE v IS NOT NULL GROUP BY v HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_members', 'ticker', symbol, count(*)
+FROM constituents WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_benchmark', 'date', v, count(*) FROM bd WHERE v IS NOT NULL GROUP BY v HAVING count(*) > 1"""
+
+STAGING_TESTS_SQL = f"""
+WITH nn AS ({NOT_NULL_VIOLATIONS_SQL}), uv AS ({UNIQUE_VIOLATIONS_SQL}),
+rules(model, column_name) AS (VALUES ('constituents', 'symbol'), ('benchmark_bars', 'date'),
+                                     ('stage_members', 'ticker'), ('stage_benchmark', 'date'))
+SELECT model, column_name, 'not_null' AS test, n_failing, n_failing = 0 AS passed FROM nn
+UNION ALL
+SELECT r.model, r.column_name, 'unique',
+       (SELECT count(*) FROM uv WHERE uv.model = r.model AND uv.column_name = r.column_name),
+       (SELECT count(*) FROM uv WHERE uv.model = r.model AND uv.column_name = r.column_name) = 0
+FROM rules r"""
+
+# --- loads ---------------------------------------------------------------------
+
+_UNIVERSE = """
+universe AS (
+    SELECT DISTINCT replace(t, '.', '-') AS ticker
+    FROM (SELECT symbol AS t FROM constituents
+          UNION ALL SELECT added_ticker FROM index_changes
+          UNION ALL SELECT removed_ticker FROM index_changes)
+    WHERE t IS NOT NULL)"""
+
+_CUTOFF = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+
+SYMBOL_UNIVERSE_SQL = "WITH" + _UNIVERSE + "\nSELECT ticker FROM universe"
+
+TICKER_WATERMARKS_SQL = "WITH" + _CONFORMED_PRICES + """
+SELECT ticker, max(date) AS last_date FROM conformed GROUP BY ticker"""
+
+BENCHMARK_WATERMARK_SQL = """
+SELECT max(CAST(timezone('America/New_York', bar_ts) AS DATE)) AS last_date FROM benchmark_bars"""
+
+_RANGES = "WITH" + _CONFORMED_PRICES + "," + _UNIVERSE + f""",
+marks AS (SELECT ticker, max(date) AS last_date FROM conformed
+          WHERE received_at < {_CUTOFF} GROUP BY ticker),
+ranges AS (
+    SELECT u.ticker, CASE WHEN m.last_date IS NULL THEN 'full' ELSE 'incremental' END AS mode,
+           CAST(m.last_date + INTERVAL 1 DAY AS DATE) AS start_date
+    FROM universe u LEFT JOIN marks m ON u.ticker = m.ticker)"""
+
+LOAD_RANGES_SQL = _RANGES + "\nSELECT * FROM ranges"
+
+INCREMENTAL_EXTRACT_SQL = _RANGES + f"""
+SELECT c.bar_id, c.ticker, c.date, c.adj AS adj_close, c.batch_id
+FROM conformed c JOIN universe u ON c.ticker = u.ticker
+LEFT JOIN marks m ON c.ticker = m.ticker
+WHERE c.received_at >= {_CUTOFF} AND (m.last_date IS NULL OR c.date > m.last_date)"""
+
+UNPRICED_TICKERS_SQL = "WITH" + _UNIVERSE + r"""
+SELECT ticker FROM universe u
+WHERE regexp_matches(ticker, '[^\s\p{Z}]')
+  AND NOT EXISTS (SELECT 1 FROM price_bars p WHERE p.ticker = u.ticker)"""
+
+_REPLAY = "WITH" + _CONFORMED_PRICES + """,
+load_seq AS (
+    SELECT batch_id, row_number() OVER (ORDER BY min(received_at), batch_id) AS k
+    FROM conformed GROUP BY batch_id),
+per_load AS (
+    SELECT c.ticker, c.batch_id, s.k, max(c.date) AS max_date
+    FROM conformed c JOIN load_seq s ON c.batch_id = s.batch_id GROUP BY ALL),
+load_marks AS (
+    SELECT ticker, batch_id,
+           max(max_date) OVER (PARTITION BY ticker ORDER BY k
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM per_load),
+taken AS (
+    SELECT c.* FROM conformed c JOIN load_marks m ON c.ticker = m.ticker AND c.batch_id = m.batch_id
+    WHERE m.mark IS NULL OR c.date > m.mark),
+stored AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                               ORDER BY received_at, bar_id) AS rn_stored
+                   FROM taken)
+    WHERE rn_stored = 1)"""
+
+PRICE_INCREMENTAL_LOAD_SQL = _REPLAY + """
+SELECT ticker, date, open, high, low, close, adj AS adj_close, volume, dividends, stock_splits,
+       batch_id, bar_id
+FROM stored"""
+
+_FAILURES = "WITH" + _CONFORMED_PRICES + "," + _UNIVERSE + """,
+run AS (SELECT max(CAST(timezone('UTC', received_at) AS DATE)) AS d FROM price_bars),
+prior AS (SELECT ticker, max(date) AS wm FROM conformed, run
+          WHERE CAST(timezone('UTC', received_at) AS DATE) < run.d GROUP BY ticker),
+succeeded AS (
+    SELECT DISTINCT c.ticker FROM conformed c CROSS JOIN run LEFT JOIN prior p ON c.ticker = p.ticker
+    WHERE CAST(timezone('UTC', c.received_at) AS DATE) = run.d AND (p.wm IS NULL OR c.date > p.wm)),
+first_error AS (
+    SELECT ticker, error FROM (
+        SELECT e.*, row_number() OVER (PARTITION BY ticker ORDER BY requested_at, error_id) AS rn
+        FROM fetch_errors e, run WHERE CAST(timezone('UTC', requested_at) AS DATE) = run.d)
+    WHERE rn = 1),
+failures AS (
+    SELECT u.ticker, coalesce(substr(f.error, 1, 100), 'no new data') AS error
+    FROM universe u LEFT JOIN first_error f ON u.ticker = f.ticker
+    WHERE u.ticker NOT IN (SELECT ticker FROM succeeded))"""
+
+LOAD_FAILURES_SQL = _FAILURES + "\nSELECT * FROM failures"
+
+LOAD_SUMMARY_SQL = _REPLAY.replace("WITH", "WITH run AS (SELECT max(CAST(timezone('UTC', "
+                                   "received_at) AS DATE)) AS d FROM price_bars),", 1) + """,
+failures_n AS (SELECT count(*) AS n FROM (""" + LOAD_FAILURES_SQL + """))
+SELECT (SELECT count(*) FROM stored, run WHERE CAST(timezone('UTC', received_at) AS DATE) = run.d)
+         AS inserted,
+       (SELECT count(*) FROM stored) AS total,
+       (SELECT n FROM failures_n) AS failed"""
+
+_BENCH_REPLAY = """
+WITH bc AS (
+    SELECT *, CAST(timezone('America/New_York', bar_ts) AS DATE) AS date,
+           CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj
+    FROM benchmark_bars),
+load_seq AS (
+    SELECT batch_id, max(date) AS max_date,
+           row_number() OVER (ORDER BY min(received_at), batch_id) AS k
+    FROM bc GROUP BY batch_id),
+load_marks AS (
+    SELECT batch_id, max(max_date) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING
+                                                     AND 1 PRECEDING) AS mark
+    FROM load_seq),
+taken AS (
+    SELECT c.* FROM bc c JOIN load_marks m ON c.batch_id = m.batch_id
+    WHERE m.mark IS NULL OR c.date > m.mark),
+stored AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date
+                                               ORDER BY received_at, bar_id) AS rn_stored
+                   FROM taken)
+    WHERE rn_stored = 1)"""
+
+BENCHMARK_INCREMENTAL_LOAD_SQL = _BENCH_REPLAY + """
+SELECT ticker, date, open, high, low, close, adj AS adj_close, volume, dividends, stock_splits,
+       capital_gains, batch_id, bar_id
+FROM stored"""
+
+COMPACT_PRICES_SQL = "WITH" + _CONFORMED_PRICES + """
+SELECT ticker, date, bar_id, batch_id, received_at, open, high, low, close, adj AS adj_close,
+       volume, dividends, stock_splits
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at, bar_id) AS rn
+      FROM conformed)
+WHERE rn = 1"""
+
+COMPACT_BENCHMARK_SQL = "WITH" + _BENCHMARK + """
+SELECT date, ticker, bar_id, adj AS adj_close, close, volume, dividends, capital_gains FROM bench"""
