@@ -614,3 +614,10 @@ WHERE rn = 1"""
 
 COMPACT_BENCHMARK_SQL = "WITH" + _BENCHMARK + """
 SELECT date, ticker, bar_id, adj AS adj_close, close, volume, dividends, capital_gains FROM bench"""
+
+# --- snapshot pages ----------------------------------------------------------------
+
+HTML_TABLE_COUNT_CHECK_SQL = r"""
+SELECT page_id, CAST(len(regexp_extract_all(html, '(?i)<table[\s/>]')) AS INTEGER) AS n_tables,
+       len(regexp_extract_all(html, '(?i)<table[\s/>]')) = 3 AS ok
+FROM snapshot_pages"""
