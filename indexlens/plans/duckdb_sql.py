@@ -621,3 +621,11 @@ HTML_TABLE_COUNT_CHECK_SQL = r"""
 SELECT page_id, CAST(len(regexp_extract_all(html, '(?i)<table[\s/>]')) AS INTEGER) AS n_tables,
        len(regexp_extract_all(html, '(?i)<table[\s/>]')) = 3 AS ok
 FROM snapshot_pages"""
+
+# --- stream loads (their final stores equal the batch replays) -----------------------
+
+STREAM_PRICE_LOAD_SQL = ("SELECT ticker, date, adj_close, volume, batch_id, bar_id FROM ("
+                         + PRICE_INCREMENTAL_LOAD_SQL + ")")
+
+STREAM_BENCHMARK_LOAD_SQL = ("SELECT date, adj_close, capital_gains, batch_id, bar_id FROM ("
+                             + BENCHMARK_INCREMENTAL_LOAD_SQL + ")")

@@ -157,7 +157,8 @@ def replay_benchmark_feed(spark: SparkSession, tables_dir: str, work_dir: str |
     run_day = feed.agg(F.max(landed_day)).scalar()
     first = loading.run_benchmark_load(spark, feed.where(landed_day < run_day), store_path)
     last = loading.run_benchmark_load(spark, feed.where(landed_day == run_day), store_path)
-    loading.compact_store(spark, store_path, ["date"], loading.BENCHMARK_STORE_SCHEMA)
+    loading.compact_store(spark, store_path, ["date"], loading.BENCHMARK_STORE_SCHEMA,
+                          loading.benchmark_load_summary)
     return store_path, first, last
 
 
@@ -172,11 +173,12 @@ def benchmark_incremental_load_job(spark: SparkSession, tables_dir: str,
 # --- compaction ---------------------------------------------------------------------
 
 def _land_and_compact(spark: SparkSession, bars: DataFrame, keys: list[str], schema,
-                      label: str, work_dir: str | None) -> str:
+                      label: str, work_dir: str | None, summarize) -> str:
     work = work_dir or new_work_dir(spark, label)
     table = f"{work}/{label}"
-    store.append_load(spark, bars.select(*[f.name for f in schema]), table)
-    loading.compact_store(spark, table, keys, schema)
+    store.append_load(spark, bars.select(*[f.name for f in schema]), table,
+                      summarize=summarize)
+    loading.compact_store(spark, table, keys, schema, summarize)
     return table
 
 
@@ -186,7 +188,7 @@ def compact_prices_job(spark: SparkSession, tables_dir: str,
     first arrival winning, published as a new version."""
     bars = conform_bars(RawTables(spark, tables_dir).price_bars)
     table = _land_and_compact(spark, bars, ["ticker", "date"], loading.PRICE_STORE_SCHEMA,
-                              "prices", work_dir)
+                              "prices", work_dir, loading.price_load_summary)
     return store.read_stored(spark, table, loading.PRICE_STORE_SCHEMA).select(
         "ticker", "date", "bar_id", "batch_id", "received_at", "open", "high", "low", "close",
         "adj_close", "volume", "dividends", "stock_splits")
@@ -197,7 +199,7 @@ def compact_benchmark_job(spark: SparkSession, tables_dir: str,
     """The landed benchmark table rewritten with one row per date."""
     bars = conform_bars(RawTables(spark, tables_dir).benchmark_bars, BENCHMARK_ZONE)
     table = _land_and_compact(spark, bars, ["date"], loading.BENCHMARK_STORE_SCHEMA,
-                              "benchmark", work_dir)
+                              "benchmark", work_dir, loading.benchmark_load_summary)
     return store.read_stored(spark, table, loading.BENCHMARK_STORE_SCHEMA).select(
         "date", "ticker", "bar_id", "adj_close", "close", "volume", "dividends", "capital_gains")
 

@@ -65,6 +65,15 @@ BENCHMARK_STORE_SCHEMA = StructType(
     PRICE_STORE_SCHEMA.fields[:10] + [StructField("capital_gains", DoubleType())]
     + PRICE_STORE_SCHEMA.fields[10:])
 
+#: Per-load summary of the price store: latest date and rows per ticker.
+PRICE_SUMMARY_SCHEMA = StructType([StructField("ticker", StringType()),
+                                   StructField("last_date", DateType()),
+                                   StructField("n_rows", LongType())])
+
+#: Per-load summary of the benchmark store.
+BENCHMARK_SUMMARY_SCHEMA = StructType([StructField("last_date", DateType()),
+                                       StructField("n_rows", LongType())])
+
 #: Columns of the failure log.
 FAILURE_LOG_SCHEMA = StructType([StructField("ticker", StringType()),
                                  StructField("error", StringType())])
@@ -146,19 +155,35 @@ def _load_sequence(feed: DataFrame) -> DataFrame:
         Window.orderBy("_first_at", "batch_id")).alias("_seq"))
 
 
-def plan_price_load(stored: DataFrame, feed: DataFrame,
+def price_load_summary(rows: DataFrame) -> DataFrame:
+    """Latest date and row count per ticker of one load's rows."""
+    return rows.groupBy("ticker").agg(F.max("date").alias("last_date"),
+                                      F.count(F.lit(1)).alias("n_rows"))
+
+
+def benchmark_load_summary(rows: DataFrame) -> DataFrame:
+    """Latest date and row count of one benchmark load."""
+    return rows.agg(F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def plan_price_load(marks: DataFrame, feed: DataFrame,
                     columns: tuple[str, ...] = tuple(f.name for f in PRICE_STORE_SCHEMA)
                     ) -> DataFrame:
     """Rows that applying the landed batches of ``feed`` in load order appends
-    to ``stored`` (per-ticker watermarks).  ``feed`` is conformed (has
-    ``date``, NaN-free ``adj_close``)."""
+    to a store whose per-ticker watermarks are ``marks`` (``ticker,
+    last_date``).  ``feed`` is conformed (has ``date``, NaN-free
+    ``adj_close``).
+
+    Bars meet their watermark through a join on (ticker, batch) against one
+    row per ticker and load; adaptive execution broadcasts that side when it
+    is small and splits skewed partitions of a hot ticker otherwise.
+    """
     per_load = (feed.groupBy("ticker", "batch_id").agg(F.max("date").alias("_max_date"))
                 .join(_load_sequence(feed), "batch_id"))
     earlier = Window.partitionBy("ticker").orderBy("_seq").rowsBetween(
         Window.unboundedPreceding, -1)
-    marks = ticker_watermarks(stored)
     per_load = (per_load.withColumn("_prior", F.max("_max_date").over(earlier))
-                .join(marks, "ticker", "left")
+                .join(marks.select("ticker", "last_date"), "ticker", "left")
                 .select("ticker", "batch_id",
                         F.greatest("_prior", "last_date").alias("_mark")))
     taken = (feed.join(per_load, ["ticker", "batch_id"], "inner")
@@ -166,17 +191,17 @@ def plan_price_load(stored: DataFrame, feed: DataFrame,
     return first_arrival(taken, ["ticker", "date"], list(columns))
 
 
-def plan_benchmark_load(stored: DataFrame, feed: DataFrame,
+def plan_benchmark_load(mark: DataFrame, feed: DataFrame,
                         columns: tuple[str, ...] = tuple(f.name for f in BENCHMARK_STORE_SCHEMA)
                         ) -> DataFrame:
     """Rows that applying the benchmark batches of ``feed`` in load order
-    appends to ``stored`` (one global watermark).  The per-batch table has one
-    row per landed batch, a bound independent of data volume, so it is
-    broadcast."""
+    appends to a store whose latest date is ``mark`` (one row,
+    ``last_date``).  The per-batch table has one row per landed batch, a bound
+    independent of data volume, so it is broadcast."""
     per_load = (feed.groupBy("batch_id").agg(F.max("date").alias("_max_date"))
                 .join(_load_sequence(feed), "batch_id"))
     earlier = Window.orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    stored_mark = stored.agg(F.max("date")).scalar()
+    stored_mark = mark.agg(F.max("last_date")).scalar()
     per_load = per_load.select(
         "batch_id", F.greatest(F.max("_max_date").over(earlier), stored_mark).alias("_mark"))
     taken = (feed.join(F.broadcast(per_load), "batch_id", "inner")
@@ -185,11 +210,11 @@ def plan_benchmark_load(stored: DataFrame, feed: DataFrame,
 
 
 def load_failures(requested: DataFrame, appended: DataFrame, errors: DataFrame) -> DataFrame:
-    """Requested tickers that got no new row, with the first error message
+    """Requested tickers (distinct) that got no new row (``appended`` holds
+    the tickers that did), with the first error message
     of the run (earliest ``requested_at``, then ``error_id``) cut to 100
     characters, or ``no new data`` when there is none or it is NULL."""
-    failed = requested.select("ticker").distinct().join(
-        appended.select("ticker").distinct(), "ticker", "left_anti")
+    failed = requested.select("ticker").join(appended.select("ticker"), "ticker", "left_anti")
     first_error = first_arrival(errors, ["ticker"], ["error"],
                                 order=("requested_at", "error_id"))
     return failed.join(first_error, "ticker", "left").select(
@@ -201,7 +226,7 @@ def load_failures(requested: DataFrame, appended: DataFrame, errors: DataFrame)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Counts a load run reports."""
+    """Counts a load run reports (``total`` is -1 when not requested)."""
 
     inserted: int
     total: int
@@ -216,65 +241,71 @@ def conform_benchmark_feed(benchmark_bars: DataFrame) -> DataFrame:
     return conform_bars(benchmark_bars, BENCHMARK_ZONE)
 
 
+def _stored_total(spark: SparkSession, store_path: str, schema: StructType) -> int:
+    total = store.read_summaries(spark, store_path, schema).agg(F.sum("n_rows")).collect()
+    return int(total[0][0] or 0)
+
+
 def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
                    requested: DataFrame | None = None, errors: DataFrame | None = None,
-                   failure_log_path: str | None = None, load_id: int | None = None
-                   ) -> LoadResult:
+                   failure_log_path: str | None = None, load_id: int | None = None,
+                   report_total: bool = True) -> LoadResult:
     """Apply the landed price batches in ``feed`` to the store at
     ``store_path`` and publish the run's failure log.
 
     The first run creates the store and later runs append; an empty load
-    writes nothing.  The rows to append are computed before anything is
-    written, so the store never reads its own half-written load.
+    writes nothing.  Watermarks and the stored total come from the loads'
+    summaries, so a load costs work in proportion to the landed rows and the
+    number of tickers, not to the size of the store.
     """
     if load_id is not None and store.has_load(spark, store_path, load_id):
-        return LoadResult(0, store.stored_count(spark, store_path, PRICE_STORE_SCHEMA), 0)
-    stored = store.read_stored(spark, store_path, PRICE_STORE_SCHEMA)
-    new_rows = plan_price_load(stored, conform_price_feed(feed))
-    inserted, written = store.append_load(spark, new_rows, store_path, load_id)
+        return LoadResult(0, _stored_total(spark, store_path, PRICE_SUMMARY_SCHEMA), 0)
+    summaries = store.read_summaries(spark, store_path, PRICE_SUMMARY_SCHEMA)
+    marks = summaries.groupBy("ticker").agg(F.max("last_date").alias("last_date"))
+    new_rows = plan_price_load(marks, conform_price_feed(feed))
+    inserted, written = store.append_load(spark, new_rows, store_path, load_id,
+                                          summarize=price_load_summary)
     failed = 0
     if requested is not None and failure_log_path is not None:
-        appended = _load_rows(spark, store_path, written)
+        if written is None:
+            appended = spark.createDataFrame([], PRICE_SUMMARY_SCHEMA)
+        else:
+            appended = store.read_summaries(spark, store_path, PRICE_SUMMARY_SCHEMA, written)
         errs = errors if errors is not None else spark.createDataFrame(
             [], "ticker string, error string, requested_at timestamp, error_id long")
         failures = load_failures(requested, appended, errs)
         failed = store.publish_version(spark, failures, failure_log_path)
-    total = store.stored_count(spark, store_path, PRICE_STORE_SCHEMA)
+    total = _stored_total(spark, store_path, PRICE_SUMMARY_SCHEMA) if report_total else -1
     return LoadResult(inserted, total, failed)
 
 
-def _load_rows(spark: SparkSession, store_path: str, load_id: int | None) -> DataFrame:
-    """Rows of one published load (none when nothing was appended)."""
-    stored = store.read_stored(spark, store_path, PRICE_STORE_SCHEMA, with_load=True)
-    if load_id is None:
-        return stored.where(F.lit(False))
-    return stored.where(F.col("load") == load_id)
-
-
 def run_benchmark_load(spark: SparkSession, feed: DataFrame, store_path: str,
-                       load_id: int | None = None) -> LoadResult:
+                       load_id: int | None = None, report_total: bool = True) -> LoadResult:
     """Apply landed benchmark batches with the global watermark."""
     if load_id is not None and store.has_load(spark, store_path, load_id):
-        return LoadResult(0, store.stored_count(spark, store_path, BENCHMARK_STORE_SCHEMA), 0)
-    stored = store.read_stored(spark, store_path, BENCHMARK_STORE_SCHEMA)
-    new_rows = plan_benchmark_load(stored, conform_benchmark_feed(feed))
-    inserted, _ = store.append_load(spark, new_rows, store_path, load_id)
-    total = store.stored_count(spark, store_path, BENCHMARK_STORE_SCHEMA)
+        return LoadResult(0, _stored_total(spark, store_path, BENCHMARK_SUMMARY_SCHEMA), 0)
+    mark = store.read_summaries(spark, store_path, BENCHMARK_SUMMARY_SCHEMA)
+    new_rows = plan_benchmark_load(mark, conform_benchmark_feed(feed))
+    inserted, _ = store.append_load(spark, new_rows, store_path, load_id,
+                                    summarize=benchmark_load_summary)
+    total = _stored_total(spark, store_path, BENCHMARK_SUMMARY_SCHEMA) if report_total else -1
     return LoadResult(inserted, total, 0)
 
 
 def compact_store(spark: SparkSession, store_path: str, keys: list[str],
-                  schema: StructType) -> int:
+                  schema: StructType, summarize=None) -> int:
     """Rewrite a stored table with one row per ``keys`` (first arrival) as a
     new version; the old version stays readable until the new one is
     published in one rename."""
     stored = store.read_stored(spark, store_path, schema)
     compacted = first_arrival(stored, keys, [f.name for f in schema])
-    return store.publish_version(spark, compacted.select(*[f.name for f in schema]), store_path)
+    return store.publish_version(spark, compacted.select(*[f.name for f in schema]),
+                                 store_path, summarize)
 
 
 __all__ = [
-    "ARRIVAL_ORDER", "BENCHMARK_STORE_SCHEMA", "FAILURE_LOG_SCHEMA", "LoadResult",
+    "ARRIVAL_ORDER", "BENCHMARK_STORE_SCHEMA", "BENCHMARK_SUMMARY_SCHEMA",
+    "PRICE_SUMMARY_SCHEMA", "benchmark_load_summary", "price_load_summary", "FAILURE_LOG_SCHEMA", "LoadResult",
     "NO_NEW_DATA", "PRICE_STORE_SCHEMA", "compact_store", "conform_benchmark_feed",
     "conform_price_feed", "global_watermark", "incremental_extract", "load_failures",
     "load_ranges", "plan_benchmark_load", "plan_price_load", "run_benchmark_load",

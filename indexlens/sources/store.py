@@ -12,6 +12,11 @@ A stored table is a folder of versions; each version is a folder of loads::
 * A rewrite (compaction, a replaced snapshot) writes a complete new version the
   same way; readers always take the highest complete version, so the old
   table is replaced in one step and the path being read is never overwritten.
+* A load may carry a small summary (for the price store: last date and row
+  count per ticker) in ``load=<n>/_summary/``.  It is written into the staging
+  folder before the rename, so data and summary are published together, and
+  later loads read watermarks and totals from the summaries instead of
+  scanning the stored rows.
 
 The layout relies on the file system's atomic directory rename (HDFS, local
 and most cluster file systems).
@@ -21,8 +26,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from indexlens.sources.tables import _hadoop_path, path_exists
@@ -84,20 +91,24 @@ def read_stored(spark: SparkSession, table: str, schema: StructType,
     return df if with_load else df.drop("load")
 
 
-def _write_staged(spark: SparkSession, df: DataFrame, table: str) -> tuple[str, int]:
-    staging = f"{table}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(staging)
-    n = spark.read.parquet(staging).count()  # answered from Parquet footers
-    return staging, n
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to ``path`` and return its row count, observed during the
+    write itself (no second pass)."""
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("error").parquet(path)
+    return int(obs.get["n"])
 
 
 def append_load(spark: SparkSession, df: DataFrame, table: str,
-                load_id: int | None = None) -> tuple[int, int | None]:
+                load_id: int | None = None,
+                summarize: Callable[[DataFrame], DataFrame] | None = None
+                ) -> tuple[int, int | None]:
     """Append ``df`` as one load; returns (rows appended, load id or None).
 
     An empty result writes nothing.  With an explicit ``load_id`` an already
     published load of that id is left alone and (0, None) is returned, so a
-    retried job never applies the same load twice.
+    retried job never applies the same load twice.  ``summarize`` maps the
+    written rows to the load's summary, published in the same rename.
     """
     version = current_version(spark, table)
     if version is None:
@@ -105,26 +116,45 @@ def append_load(spark: SparkSession, df: DataFrame, table: str,
     existing = _children(spark, f"{table}/version={version}", _LOAD)
     if load_id is not None and load_id in existing:
         return 0, None
-    staging, n = _write_staged(spark, df, table)
+    staging = f"{table}/_staging/{uuid.uuid4().hex}"
+    n = _write_counted(df, staging)
     if n == 0:
         _delete_own(spark, staging)
         return 0, None
+    if summarize is not None:
+        summarize(spark.read.parquet(staging)).write.parquet(f"{staging}/_summary")
     target = load_id if load_id is not None else (existing[-1] + 1 if existing else 0)
     _rename(spark, staging, f"{table}/version={version}/load={target}")
     return n, target
 
 
+def read_summaries(spark: SparkSession, table: str, schema: StructType,
+                   load_id: int | None = None) -> DataFrame:
+    """Summaries of the current version's loads (or of one load)."""
+    loads = loads_of(spark, table)
+    if load_id is not None:
+        loads = [n for n in loads if n == load_id]
+    v = current_version(spark, table)
+    paths = [f"{table}/version={v}/load={n}/_summary" for n in loads]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def has_load(spark: SparkSession, table: str, load_id: int) -> bool:
     return load_id in loads_of(spark, table)
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table: str) -> int:
+def publish_version(spark: SparkSession, df: DataFrame, table: str,
+                    summarize: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Write ``df`` as a complete new version and make it current in one
     rename.  Returns the row count.  An empty frame still publishes (an empty
     version), so a replaced table can become empty."""
     root = f"{table}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(f"{root}/load=0")
-    n = spark.read.parquet(f"{root}/load=0").count()
+    n = _write_counted(df, f"{root}/load=0")
+    if summarize is not None:
+        summarize(spark.read.parquet(f"{root}/load=0")).write.parquet(f"{root}/load=0/_summary")
     current = current_version(spark, table)
     target = 0 if current is None else current + 1
     _rename(spark, root, f"{table}/version={target}")
@@ -135,5 +165,5 @@ def stored_count(spark: SparkSession, table: str, schema: StructType) -> int:
     return read_stored(spark, table, schema).count()
 
 
-__all__ = ["append_load", "current_version", "has_load", "loads_of", "publish_version", "read_stored",
-           "stored_count"]
+__all__ = ["append_load", "current_version", "has_load", "loads_of", "publish_version",
+           "read_stored", "read_summaries", "stored_count"]
