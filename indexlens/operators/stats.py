@@ -1,15 +1,26 @@
 """Order statistics shared by the cross-sectional analytics.
 
-* :func:`equal_width_histogram` – fixed number of equal-width bins between the
+* :func:`equal_width_histogram` - fixed number of equal-width bins between the
   minimum and the maximum, the last bin closed, empty bins kept.
-* :func:`box_stats` – interpolated quartiles, 1.5 x IQR whiskers and outlier
-  counts per group.
-* :func:`average_rank` – rank within a group where ties share the mean of the
+* :func:`exact_quantiles` / :func:`exact_median` - interpolated quantiles
+  (position p * (n - 1) of the sorted values), exact.
+* :func:`box_stats` - quartiles, 1.5 x IQR whiskers and outlier counts.
+* :func:`average_rank` - rank within a group where ties share the mean of the
   positions they occupy.
-* :func:`exact_median` / :func:`approx_quantiles` – medians and quantiles.
-
-The histogram takes its bounds from a scalar subquery (one row, computed once)
-instead of joining a one-row frame to every value.
+* :func:`approx_quantiles` - sketch-based quantiles for very large groups.
+
+None of them gathers a whole group in one task.  A group (a sector, a year)
+can hold a large share of all rows, so exact statistics first collapse equal
+values into (value, count) rows with a map-side combine, and then:
+
+* quantiles use a mergeable sketch (``percentile_approx``) to find, per group
+  and wanted position, a narrow value window that must contain the exact
+  answer; only the values inside that window are sorted.  Should the window
+  ever miss, that group alone is recomputed with Spark's exact
+  ``percentile``;
+* ranks split each group into value buckets at sketch quantiles; a bucket's
+  offset is a running sum over one row per bucket, and only the values of one
+  bucket are sorted together.
 """
 
 from __future__ import annotations
@@ -23,6 +34,13 @@ from pyspark.sql import functions as F
 #: n / APPROX_ACCURACY of the exact rank.
 APPROX_ACCURACY = 10000
 
+#: Half-width, in quantile terms, of the candidate window around a wanted
+#: position; four times the sketch's rank error.
+WINDOW_MARGIN = 4.0 / APPROX_ACCURACY
+
+#: Value buckets per group for distributed ranking.
+RANK_BUCKETS = 32
+
 
 def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
     """Counts of non-NULL ``value_col`` in ``bins`` equal-width bins.
@@ -33,11 +51,11 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) ->
     there are no values.
     """
     v = values.select(F.col(value_col).alias("v")).where(F.col("v").isNotNull())
-    bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo_s = bounds.select(F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5)
-                         .otherwise(F.col("lo"))).scalar()
-    hi_s = bounds.select(F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5)
-                         .otherwise(F.col("hi"))).scalar()
+    bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(F.struct(
+        F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
+        F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi")))
+    edges = bounds.scalar()
+    lo_s, hi_s = edges.getField("lo"), edges.getField("hi")
     width = (hi_s - lo_s) / F.lit(float(bins))
 
     def edge(i: Column) -> Column:
@@ -59,14 +77,88 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) ->
             .where(F.col("lo").isNotNull()))
 
 
+def _grouped(values: DataFrame, value_col: str, groups: Sequence[str]
+             ) -> tuple[DataFrame, list[str]]:
+    """Non-NULL values as ``(*groups, _v)``; a constant key stands in for
+    "no groups" so that every step below is an equi-join on the group."""
+    keys = list(groups) or ["_all"]
+    cols = [F.col(g) for g in groups] or [F.lit(0).alias("_all")]
+    v = values.select(*cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    return v, keys
+
+
+def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
+                    names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles by linear interpolation at p * (n - 1) of the sorted
+    non-NULL values (as NumPy's default), one row per group with at least one
+    value.  See the module notes for how large groups stay distributed."""
+    v, keys = _grouped(values, value_col, groups)
+    counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    k = len(probs)
+    lo_ps = [max(p - WINDOW_MARGIN, 0.0) for p in probs]
+    hi_ps = [min(p + WINDOW_MARGIN, 1.0) for p in probs]
+    sketch = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", lo_ps + hi_ps, APPROX_ACCURACY).alias("_b"))
+    tcols = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.col("_min") if lo_ps[i] == 0.0 else F.col("_b")[i]
+        hi = F.col("_max") if hi_ps[i] == 1.0 else F.col("_b")[k + i]
+        tcols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"),
+                  F.floor(pos).alias(f"_kf{i}"), F.ceil(pos).alias(f"_kc{i}"),
+                  (pos - F.floor(pos)).alias(f"_fr{i}")]
+    targets = sketch.select(*keys, *tcols)
+
+    # One row per group and distinct value meets its group's windows; the
+    # targets side has one row per group, so Spark broadcasts it when small.
+    joined = counts.join(targets, keys, "inner")
+    offsets = joined.groupBy(*keys).agg(*[
+        F.coalesce(F.sum(F.when(F.col("_v") < F.col(f"_lo{i}"), F.col("_c"))), F.lit(0))
+        .alias(f"_off{i}") for i in range(k)])
+    cands = None
+    for i in range(k):
+        part = joined.where((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))
+                            ).select(*keys, F.lit(i).alias("_i"), "_v", "_c",
+                                     F.col(f"_kf{i}").alias("_kf"), F.col(f"_kc{i}").alias("_kc"),
+                                     F.col(f"_fr{i}").alias("_fr"))
+        cands = part if cands is None else cands.unionByName(part)
+    before = F.coalesce(F.sum("_c").over(Window.partitionBy(*keys, "_i").orderBy("_v")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    off = F.element_at(F.array(*[F.col(f"_off{i}") for i in range(k)]), F.col("_i") + 1)
+    placed = cands.withColumn("_before", before).join(offsets, keys).withColumn(
+        "_start", off + F.col("_before"))
+
+    def covers(pos: str) -> Column:
+        return (F.col("_start") <= F.col(pos)) & (F.col(pos) < F.col("_start") + F.col("_c"))
+
+    per_target = placed.groupBy(*keys, "_i").agg(
+        F.max(F.when(covers("_kf"), F.col("_v"))).alias("_vf"),
+        F.max(F.when(covers("_kc"), F.col("_v"))).alias("_vc"),
+        F.first("_fr").alias("_fr"))
+    value = F.col("_vf") + F.col("_fr") * (F.col("_vc") - F.col("_vf"))
+    fast = per_target.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_i") == i, value)).alias(n) for i, n in enumerate(names)])
+    fast = targets.select(*keys).join(fast, keys, "left")
+    missed = F.lit(False)
+    for n in names:
+        missed = missed | F.col(n).isNull()
+    exact = (v.join(fast.where(missed).select(*keys), keys, "left_semi")
+             .groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
+             .select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+    out = fast.where(~missed).select(*keys, *names).unionByName(exact)
+    return out.drop("_all") if not groups else out
+
+
 def exact_median(values: DataFrame, value_col: str, groups: Sequence[str] = (),
                  alias: str = "median") -> DataFrame:
-    """Middle value, or mean of the two middle values, of non-NULL values."""
-    v = values.where(F.col(value_col).isNotNull())
-    agg = F.median(value_col).alias(alias)
-    if not groups:
-        return values.agg(F.median(F.col(value_col)).alias(alias))
-    return v.groupBy(*groups).agg(agg)
+    """Middle value, or mean of the two middle values, of the non-NULL values;
+    without groups exactly one row (NULL when there are no values)."""
+    med = exact_quantiles(values, value_col, [0.5], [alias], groups)
+    if groups:
+        return med
+    one = values.sparkSession.range(1).select(F.lit(0).alias("_k"))
+    return one.join(med.withColumn("_k", F.lit(0)), "_k", "left").select(alias)
 
 
 def approx_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
@@ -96,9 +188,7 @@ def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """
     v = values.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull())
-    quart = v.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("_q")).select(
-        "g", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+    quart = exact_quantiles(v, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["g"])
     iqr = F.col("q3") - F.col("q1")
     fenced = quart.select("g", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
@@ -119,9 +209,30 @@ def average_rank(df: DataFrame, partition_cols: Sequence[str], value_col: str,
                  descending: bool = False, alias: str = "rank") -> DataFrame:
     """Rank within ``partition_cols`` by ``value_col``; tied values share the
     mean of the positions they occupy (0.5, 0.2, 0.2, 0.1 descending gives
-    1, 2.5, 2.5, 4)."""
-    order = F.col(value_col).desc() if descending else F.col(value_col).asc()
-    w = Window.partitionBy(*partition_cols).orderBy(order)
-    ties = Window.partitionBy(*partition_cols, value_col)
-    first = F.rank().over(w)
-    return df.withColumn(alias, first.cast("double") + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+    1, 2.5, 2.5, 4).  Rows with a NULL value get a NULL rank."""
+    groups = list(partition_cols)
+    keys = groups or ["_all"]
+    base = df if groups else df.withColumn("_all", F.lit(0))
+    vals = base.where(F.col(value_col).isNotNull())
+    counts = vals.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
+    bounds = vals.groupBy(*keys).agg(
+        F.percentile_approx(value_col, probs, APPROX_ACCURACY).alias("_bounds"))
+    x = F.col(value_col)
+    bucket = F.size(F.filter("_bounds", lambda b: b < x))
+    bucketed = counts.join(bounds, keys).select(*keys, value_col, "_c", bucket.alias("_bucket"))
+    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    value_order = x.desc() if descending else x.asc()
+    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_t").over(
+        Window.partitionBy(*keys).orderBy(bucket_order)
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    inside = F.coalesce(F.sum("_c").over(
+        Window.partitionBy(*keys, "_bucket").orderBy(value_order)
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = (bucketed.withColumn("_in", inside).join(offsets, keys + ["_bucket"])
+             .select(*keys, value_col,
+                     (F.col("_off") + F.col("_in") + (F.col("_c") + 1) / 2.0).cast("double")
+                     .alias(alias)))
+    out = base.join(ranks, keys + [value_col], "left")
+    return out.drop("_all") if not groups else out

@@ -91,3 +91,39 @@ def test_approx_median_rank_is_within_tolerance(spark):
     ranks = [i + 1 for i, v in enumerate(sorted(vals)) if v == got.m]
     assert got.n_values == n
     assert any(abs(r - (n + 1) / 2) <= 0.01 * n for r in ranks)
+
+
+def _skewed(seed, n):
+    """Values for two groups; one value holds a third of group 'hot'."""
+    rng = random.Random(seed)
+    rows = [("hot", 0.25) for _ in range(n // 3)]
+    rows += [("hot", round(rng.gauss(0, 1), 4)) for _ in range(n - n // 3)]
+    rows += [("cold", round(rng.random(), 2)) for _ in range(n // 10)]
+    return rows
+
+
+@pytest.mark.parametrize("margin", [None, 0.0])
+def test_exact_quantiles_on_large_skewed_groups(spark, monkeypatch, margin):
+    if margin is not None:
+        # a zero-width window misses most positions and exercises the fallback
+        monkeypatch.setattr(stats, "WINDOW_MARGIN", margin)
+    rows = _skewed(11, 30000)
+    df = spark.createDataFrame(rows, "sector string, x double")
+    probs = [0.1, 0.25, 0.5, 0.75, 0.99]
+    got = {r.sector: [r[n] for n in ("a", "b", "c", "d", "e")] for r in
+           stats.exact_quantiles(df, "x", probs, ["a", "b", "c", "d", "e"], ["sector"]).collect()}
+    for g in ("hot", "cold"):
+        want = np.percentile([v for k, v in rows if k == g], [p * 100 for p in probs])
+        assert got[g] == pytest.approx(list(want), abs=1e-12)
+
+
+def test_average_rank_on_large_skewed_groups(spark):
+    import pandas as pd
+
+    rows = _skewed(5, 20000)
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)],
+                               "sector string, x double, id long")
+    got = {r.id: r.rank for r in stats.average_rank(df, ["sector"], "x", descending=True).collect()}
+    pdf = pd.DataFrame(rows, columns=["sector", "x"])
+    want = pdf.groupby("sector")["x"].rank(method="average", ascending=False)
+    assert [got[i] for i in range(len(rows))] == list(want)
