@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from indexlens.functions import round_half_up
 from indexlens.operators import stats
+from indexlens.session import materialize
 
 #: Decimals to which aggregated doubles are rounded before ranking or binning,
 #: so that summation order cannot move a value across a tie or an edge.
@@ -45,7 +46,8 @@ def sector_volatility_rank(vol: DataFrame) -> DataFrame:
     ties sharing the mean rank.  Medians are rounded to 6 decimals first."""
     med = sector_volatility_median(vol).select(
         "year", "sector", round_half_up("median_volatility", RANK_DECIMALS).alias("m"))
-    return stats.average_rank(med, ["year"], "m").select("year", "sector", "rank")
+    # one row per (year, sector), read three times by the ranking: store it once
+    return stats.average_rank(materialize(med), ["year"], "m").select("year", "sector", "rank")
 
 
 def tenure_histogram(tenure: DataFrame, bins: int = 30) -> DataFrame:

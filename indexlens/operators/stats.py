@@ -79,14 +79,27 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) ->
 
 def _grouped(values: DataFrame, value_col: str, groups: Sequence[str]
              ) -> tuple[DataFrame, list[str]]:
-    """Non-NULL values as ``(*groups, _v)``; a constant key stands in for
-    "no groups" so that every step below is an equi-join on the group."""
+    """Non-NULL values as ``(*groups, _v)``; ``_all`` stands in for "no
+    groups"."""
     keys = list(groups) or ["_all"]
     cols = [F.col(g) for g in groups] or [F.lit(0).alias("_all")]
     v = values.select(*cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     return v, keys
 
 
+def _attach(df: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner"
+            ) -> DataFrame:
+    """Attach per-group columns.  With real groups this is an equi-join (the
+    per-group side is small and broadcast when its measured size allows);
+    without groups the single row is attached as a scalar subquery, which
+    runs once and needs no join."""
+    if keys != ["_all"]:
+        return df.join(per_group, keys, how)
+    cols = [c for c in per_group.columns if c != "_all"]
+    row = per_group.select(F.struct(*cols)).scalar()
+    return df.select("*", *[row.getField(c).alias(c) for c in cols])
+
+
 def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
                     names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles by linear interpolation at p * (n - 1) of the sorted
@@ -112,7 +125,7 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
 
     # One row per group and distinct value meets its group's windows; the
     # targets side has one row per group, so Spark broadcasts it when small.
-    joined = counts.join(targets, keys, "inner")
+    joined = _attach(counts, targets, keys)
     offsets = joined.groupBy(*keys).agg(*[
         F.coalesce(F.sum(F.when(F.col("_v") < F.col(f"_lo{i}"), F.col("_c"))), F.lit(0))
         .alias(f"_off{i}") for i in range(k)])
@@ -126,7 +139,7 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     before = F.coalesce(F.sum("_c").over(Window.partitionBy(*keys, "_i").orderBy("_v")
                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     off = F.element_at(F.array(*[F.col(f"_off{i}") for i in range(k)]), F.col("_i") + 1)
-    placed = cands.withColumn("_before", before).join(offsets, keys).withColumn(
+    placed = _attach(cands.withColumn("_before", before), offsets, keys).withColumn(
         "_start", off + F.col("_before"))
 
     def covers(pos: str) -> Column:
@@ -139,12 +152,16 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     value = F.col("_vf") + F.col("_fr") * (F.col("_vc") - F.col("_vf"))
     fast = per_target.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_i") == i, value)).alias(n) for i, n in enumerate(names)])
-    fast = targets.select(*keys).join(fast, keys, "left")
+    if keys != ["_all"]:
+        fast = targets.select(*keys).join(fast, keys, "left")
     missed = F.lit(False)
     for n in names:
         missed = missed | F.col(n).isNull()
-    exact = (v.join(fast.where(missed).select(*keys), keys, "left_semi")
-             .groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
+    if keys != ["_all"]:
+        redo = v.join(fast.where(missed).select(*keys), keys, "left_semi")
+    else:
+        redo = v.where(F.coalesce(fast.select(missed).scalar(), F.lit(False)))
+    exact = (redo.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
              .select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
     out = fast.where(~missed).select(*keys, *names).unionByName(exact)
     return out.drop("_all") if not groups else out
@@ -157,8 +174,8 @@ def exact_median(values: DataFrame, value_col: str, groups: Sequence[str] = (),
     med = exact_quantiles(values, value_col, [0.5], [alias], groups)
     if groups:
         return med
-    one = values.sparkSession.range(1).select(F.lit(0).alias("_k"))
-    return one.join(med.withColumn("_k", F.lit(0)), "_k", "left").select(alias)
+    value = med.select(F.col(alias)).scalar()
+    return values.sparkSession.range(1).select(value.alias(alias))
 
 
 def approx_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
@@ -220,7 +237,8 @@ def average_rank(df: DataFrame, partition_cols: Sequence[str], value_col: str,
         F.percentile_approx(value_col, probs, APPROX_ACCURACY).alias("_bounds"))
     x = F.col(value_col)
     bucket = F.size(F.filter("_bounds", lambda b: b < x))
-    bucketed = counts.join(bounds, keys).select(*keys, value_col, "_c", bucket.alias("_bucket"))
+    bucketed = _attach(counts, bounds, keys).select(*keys, value_col, "_c",
+                                                    bucket.alias("_bucket"))
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     value_order = x.desc() if descending else x.asc()
     totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_t"))

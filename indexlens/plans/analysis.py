@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from indexlens.operators import analytics, marts, membership, returns, staging
+from indexlens.session import materialize
 from indexlens.sources.tables import RawTables
 
 #: Date the current member snapshot describes; open spans end here.
@@ -253,7 +254,7 @@ def member_tenure_adjacent_job(spark: SparkSession, tables_dir: str) -> DataFram
 # --- cross-sectional analytics ---------------------------------------------
 
 def sector_volatility_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.sector_volatility_median(volatility_of(spark, tables_dir))
+    return analytics.sector_volatility_median(materialize(volatility_of(spark, tables_dir)))
 
 
 def sector_volatility_median_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,15 +266,15 @@ def sector_volatility_dispersion_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def sector_volatility_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.sector_volatility_rank(volatility_of(spark, tables_dir))
+    return analytics.sector_volatility_rank(materialize(volatility_of(spark, tables_dir)))
 
 
 def tenure_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.tenure_histogram(tenure_of(spark, tables_dir))
+    return analytics.tenure_histogram(materialize(tenure_of(spark, tables_dir)))
 
 
 def tenure_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.tenure_median(tenure_of(spark, tables_dir))
+    return analytics.tenure_median(materialize(tenure_of(spark, tables_dir)))
 
 
 def tenure_median_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,15 +282,18 @@ def tenure_median_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gain_loss_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.gain_loss_histogram(marts.gain_loss_ratio(daily_returns_of(spark, tables_dir)))
+    return analytics.gain_loss_histogram(materialize(marts.gain_loss_ratio(
+        daily_returns_of(spark, tables_dir))))
 
 
 def gain_loss_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.gain_loss_median(marts.gain_loss_ratio(daily_returns_of(spark, tables_dir)))
+    return analytics.gain_loss_median(materialize(marts.gain_loss_ratio(
+        daily_returns_of(spark, tables_dir))))
 
 
 def gain_loss_box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.gain_loss_box_stats(marts.gain_loss_ratio(daily_returns_of(spark, tables_dir)))
+    return analytics.gain_loss_box_stats(materialize(marts.gain_loss_ratio(
+        daily_returns_of(spark, tables_dir))))
 
 
 def gain_loss_box_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,16 +302,16 @@ def gain_loss_box_stats_approx_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def win_rate_box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.win_rate_box_stats(marts.win_rate(daily_returns_of(spark, tables_dir)))
+    return analytics.win_rate_box_stats(materialize(marts.win_rate(daily_returns_of(spark, tables_dir))))
 
 
 def positive_return_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.positive_return_rank(concentration_of(spark, tables_dir))
+    return analytics.positive_return_rank(materialize(concentration_of(spark, tables_dir)))
 
 
 def top_n_return_share_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return analytics.top_n_return_share(
-        analytics.positive_return_rank(concentration_of(spark, tables_dir)), n)
+        analytics.positive_return_rank(materialize(concentration_of(spark, tables_dir))), n)
 
 
 def benchmark_beat_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,8 +324,9 @@ def sector_share_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annual_performance_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.annual_performance_report(benchmark_annual_of(spark, tables_dir),
-                                               concentration_of(spark, tables_dir))
+    return analytics.annual_performance_report(
+        materialize(benchmark_annual_of(spark, tables_dir)),
+        materialize(concentration_of(spark, tables_dir)))
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["SNAPSHOT_AS_OF"]

@@ -70,6 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where several branches of a plan read the same expensive input: the
+    input is computed once, the branches read the stored copy, and a lost
+    executor does not send recomputation back through the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique sub-folder of :func:`shared_dir` for one run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
