@@ -21,6 +21,11 @@ values into (value, count) rows with a map-side combine, and then:
 * ranks split each group into value buckets at sketch quantiles; a bucket's
   offset is a running sum over one row per bucket, and only the values of one
   bucket are sorted together.
+
+When the whole input has at most ``IN_TASK_MAX_ROWS`` rows, no group can be
+larger than that, and the simpler plans (Spark's ``percentile`` and window
+ranks, which sort each group in one task) are used instead.  The row count is
+one action; on a stored input it is read from file footers.
 """
 
 from __future__ import annotations
@@ -41,6 +46,20 @@ WINDOW_MARGIN = 4.0 / APPROX_ACCURACY
 #: Value buckets per group for distributed ranking.
 RANK_BUCKETS = 32
 
+#: Inputs up to this many rows are small enough for any one group to be
+#: sorted within one task.
+IN_TASK_MAX_ROWS = 2_000_000
+
+
+def _in_task(values: DataFrame, strategy: str) -> bool:
+    """Choose the plan: ``"in_task"``, ``"distributed"`` or ``"auto"`` (by the
+    input's row count)."""
+    if strategy not in ("auto", "in_task", "distributed"):
+        raise ValueError("strategy must be 'auto', 'in_task' or 'distributed'")
+    if strategy != "auto":
+        return strategy == "in_task"
+    return values.count() <= IN_TASK_MAX_ROWS
+
 
 def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
     """Counts of non-NULL ``value_col`` in ``bins`` equal-width bins.
@@ -101,11 +120,16 @@ def _attach(df: DataFrame, per_group: DataFrame, keys: list[str], how: str = "in
 
 
 def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
-                    names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+                    names: Sequence[str], groups: Sequence[str] = (),
+                    strategy: str = "auto") -> DataFrame:
     """Exact quantiles by linear interpolation at p * (n - 1) of the sorted
     non-NULL values (as NumPy's default), one row per group with at least one
     value.  See the module notes for how large groups stay distributed."""
     v, keys = _grouped(values, value_col, groups)
+    if _in_task(values, strategy):
+        out = v.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
+        out = out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+        return out.drop("_all") if not groups else out
     counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     k = len(probs)
     lo_ps = [max(p - WINDOW_MARGIN, 0.0) for p in probs]
@@ -168,10 +192,10 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
 
 
 def exact_median(values: DataFrame, value_col: str, groups: Sequence[str] = (),
-                 alias: str = "median") -> DataFrame:
+                 alias: str = "median", strategy: str = "auto") -> DataFrame:
     """Middle value, or mean of the two middle values, of the non-NULL values;
     without groups exactly one row (NULL when there are no values)."""
-    med = exact_quantiles(values, value_col, [0.5], [alias], groups)
+    med = exact_quantiles(values, value_col, [0.5], [alias], groups, strategy)
     if groups:
         return med
     value = med.select(F.col(alias)).scalar()
@@ -199,13 +223,14 @@ def approx_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     return out.select(*cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
+def box_stats(values: DataFrame, group_col: str, value_col: str,
+              strategy: str = "auto") -> DataFrame:
     """Quartiles (linear interpolation at p*(n-1)), whiskers at the furthest
     values within 1.5 x IQR of the quartiles, and the outlier count, per group.
     """
     v = values.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull())
-    quart = exact_quantiles(v, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["g"])
+    quart = exact_quantiles(v, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["g"], strategy)
     iqr = F.col("q3") - F.col("q1")
     fenced = quart.select("g", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
@@ -223,10 +248,18 @@ def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 
 def average_rank(df: DataFrame, partition_cols: Sequence[str], value_col: str,
-                 descending: bool = False, alias: str = "rank") -> DataFrame:
+                 descending: bool = False, alias: str = "rank",
+                 strategy: str = "auto") -> DataFrame:
     """Rank within ``partition_cols`` by ``value_col``; tied values share the
     mean of the positions they occupy (0.5, 0.2, 0.2, 0.1 descending gives
     1, 2.5, 2.5, 4).  Rows with a NULL value get a NULL rank."""
+    if _in_task(df, strategy):
+        x = F.col(value_col)
+        order = x.desc_nulls_last() if descending else x.asc_nulls_last()
+        first = F.rank().over(Window.partitionBy(*partition_cols).orderBy(order))
+        ties = F.count(F.lit(1)).over(Window.partitionBy(*partition_cols, value_col))
+        return df.withColumn(alias, F.when(x.isNotNull(),
+                                           first.cast("double") + (ties - 1) / 2.0))
     groups = list(partition_cols)
     keys = groups or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))

@@ -71,14 +71,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` as a Parquet table in the shared folder and continue from
+    the stored copy.
 
     Used where several branches of a plan read the same expensive input: the
-    input is computed once, the branches read the stored copy, and a lost
-    executor does not send recomputation back through the whole lineage.
+    input is computed once, the branches read the stored copy (its row count
+    comes from the file footers), and a lost executor does not send
+    recomputation back through the whole lineage.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stored")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

@@ -1,0 +1,24 @@
+"""The distributed statistics give the same results as the in-task ones on the
+sf0.01 tables (the tables are small, so the automatic choice would always take
+the in-task plans)."""
+
+from __future__ import annotations
+
+import pytest
+
+from indexlens.operators import stats
+from indexlens.plans import analysis
+from tests.compare import rows_match, spark_rows
+
+JOBS = ["sector_volatility_median", "sector_volatility_rank", "tenure_median",
+        "gain_loss_median", "gain_loss_box_stats", "win_rate_box_stats",
+        "positive_return_rank", "top_n_return_share", "annual_performance_report"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_distributed_equals_in_task(spark, sf001, monkeypatch, name):
+    job = getattr(analysis, f"{name}_job")
+    in_task = spark_rows(job(spark, sf001))
+    monkeypatch.setattr(stats, "IN_TASK_MAX_ROWS", -1)
+    distributed = spark_rows(job(spark, sf001))
+    assert rows_match(distributed, in_task) is None, rows_match(distributed, in_task)
