@@ -107,3 +107,20 @@ def member_annual_return(member_year_end: DataFrame, bench_annual: DataFrame) ->
     years = F.broadcast(bench_annual.select("year").distinct())
     return (changed.join(years, "year", "left_semi")
             .select("ticker", "sector", "year", "pct_change_in_adj_close"))
+
+
+def prices_within_spans(member_px: DataFrame, spans: DataFrame) -> DataFrame:
+    """Member prices only on dates inside one of the ticker's membership spans
+    (``start_date <= date < end_date``), which removes the history a ticker
+    had before it joined or after it left.
+
+    A semi-join on ticker with the date range as a residual condition keeps
+    each price row at most once however many spans overlap; a ticker with a
+    long history is split across tasks by adaptive skew handling.
+    """
+    s = spans.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
+        F.col("ticker").alias("_s_ticker"), F.col("start_date").alias("_s_start"),
+        F.col("end_date").alias("_s_end"))
+    cond = ((F.col("ticker") == F.col("_s_ticker")) & (F.col("date") >= F.col("_s_start"))
+            & (F.col("date") < F.col("_s_end")))
+    return member_px.join(s, cond, "left_semi")

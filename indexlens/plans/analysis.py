@@ -50,14 +50,16 @@ def member_year_end_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ticker", "sector", "year", "date", "adj_close")
 
 
-def member_annual_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return returns.member_annual_return(member_year_end_of(spark, tables_dir),
-                                        benchmark_annual_of(spark, tables_dir))
+def member_annual_of(spark: SparkSession, tables_dir: str,
+                     bench_annual: DataFrame | None = None) -> DataFrame:
+    bench = bench_annual if bench_annual is not None else benchmark_annual_of(spark, tables_dir)
+    return returns.member_annual_return(member_year_end_of(spark, tables_dir), bench)
 
 
-def concentration_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.return_concentration(member_annual_of(spark, tables_dir),
-                                      benchmark_annual_of(spark, tables_dir))
+def concentration_of(spark: SparkSession, tables_dir: str,
+                     bench_annual: DataFrame | None = None) -> DataFrame:
+    bench = bench_annual if bench_annual is not None else benchmark_annual_of(spark, tables_dir)
+    return marts.return_concentration(member_annual_of(spark, tables_dir, bench), bench)
 
 
 def volatility_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +159,18 @@ def member_annual_return_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_annual_of(spark, tables_dir)
 
 
+def member_prices_in_index_job(spark: SparkSession, tables_dir: str,
+                               as_of: _dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    """Current members' daily closes on the dates they were index members:
+    adjacent entry-to-exit spans, inception spans and the open span from the
+    date added to the snapshot date."""
+    t = RawTables(spark, tables_dir)
+    closed = membership.historical_spans(sequenced_of(spark, tables_dir), "adjacent")
+    open_ = membership.open_spans(staging.stage_members(t.constituents), as_of)
+    spans = closed.unionByName(open_.select("ticker", "start_date", "end_date"))
+    return returns.prices_within_spans(member_prices_of(spark, tables_dir), spans)
+
+
 # --- marts ------------------------------------------------------------------
 
 def annualised_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,9 +338,9 @@ def sector_share_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annual_performance_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bench = materialize(benchmark_annual_of(spark, tables_dir))
     return analytics.annual_performance_report(
-        materialize(benchmark_annual_of(spark, tables_dir)),
-        materialize(concentration_of(spark, tables_dir)))
+        bench, materialize(concentration_of(spark, tables_dir, bench)))
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["SNAPSHOT_AS_OF"]

@@ -629,3 +629,15 @@ STREAM_PRICE_LOAD_SQL = ("SELECT ticker, date, adj_close, volume, batch_id, bar_
 
 STREAM_BENCHMARK_LOAD_SQL = ("SELECT date, adj_close, capital_gains, batch_id, bar_id FROM ("
                              + BENCHMARK_INCREMENTAL_LOAD_SQL + ")")
+
+
+# --- membership-aware prices ------------------------------------------------------
+
+MEMBER_PRICES_IN_INDEX_SQL = "WITH" + _MEMBER_PRICES + "," + _SEQUENCED + "," + _OPEN_SPANS + """,
+in_index AS (
+    SELECT ticker, start_date, end_date FROM pairs_adjacent
+    UNION ALL SELECT ticker, start_date, end_date FROM leading_exit
+    UNION ALL SELECT ticker, start_date, end_date FROM open_spans)
+SELECT * FROM member_prices p
+WHERE EXISTS (SELECT 1 FROM in_index s
+              WHERE s.ticker = p.ticker AND p.date >= s.start_date AND p.date < s.end_date)"""

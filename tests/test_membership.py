@@ -94,3 +94,19 @@ def test_tenure_drops_zero_length_and_non_members(spark):
                      (D(2010, 1, 1), D(2015, 1, 1), round(1826 / 365.25, 4)),
                      (D(2020, 1, 1), D(2026, 7, 1), round(2373 / 365.25, 4)),
                      (D(2020, 1, 1), D(2026, 7, 1), round(2373 / 365.25, 4))]
+
+
+def test_prices_within_spans_keep_each_day_once(spark):
+    from indexlens.operators import returns
+
+    prices = spark.createDataFrame(
+        [("AAA", D(2000, 1, d), float(d), "Tech") for d in range(1, 11)]
+        + [("BBB", D(2000, 1, 5), 1.0, "Tech")],
+        "ticker string, date date, adj_close double, sector string")
+    spans = spark.createDataFrame(
+        [("AAA", D(2000, 1, 2), D(2000, 1, 5)), ("AAA", D(2000, 1, 4), D(2000, 1, 7)),
+         ("AAA", None, D(2000, 1, 10)), ("BBB", D(2000, 1, 5), D(2000, 1, 5))],
+        "ticker string, start_date date, end_date date")
+    kept = sorted((r.ticker, r.date.day) for r in
+                  returns.prices_within_spans(prices, spans).collect())
+    assert kept == [("AAA", d) for d in range(2, 7)]
