@@ -51,9 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for intermediate tables and stream checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``, which must be a shared file
-    system on a real cluster.  Only when the setting is absent (a local run or a
-    test) a private folder under the system temp directory is chosen and
-    registered as the checkpoint directory.
+    system on a real cluster.  Only in local mode, when the setting is absent,
+    a private folder under the system temp directory is chosen and registered
+    as the checkpoint directory; on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get(
@@ -63,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="indexlens-")
