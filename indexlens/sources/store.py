@@ -130,16 +130,16 @@ def append_load(spark: SparkSession, df: DataFrame, table: str,
 
 def read_summaries(spark: SparkSession, table: str, schema: StructType,
                    load_id: int | None = None) -> DataFrame:
-    """Summaries of the current version's loads (or of one load)."""
+    """Summaries of the current version's loads (or of one load), read with
+    one glob so the cost does not grow with a listing call per load."""
     loads = loads_of(spark, table)
     if load_id is not None:
         loads = [n for n in loads if n == load_id]
-    v = current_version(spark, table)
-    paths = [f"{table}/version={v}/load={n}/_summary" for n in loads]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
+    if not loads:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    v = current_version(spark, table)
+    which = "*" if load_id is None else str(load_id)
+    return spark.read.schema(schema).parquet(f"{table}/version={v}/load={which}/_summary")
 
 
 def has_load(spark: SparkSession, table: str, load_id: int) -> bool:
