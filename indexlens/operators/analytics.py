@@ -28,6 +28,15 @@ def sector_volatility_median(vol: DataFrame) -> DataFrame:
                               ["sector", "year"], alias="median_volatility")
 
 
+def as_matrix(long: DataFrame, row: str, column: str, value: str,
+              column_values: list) -> DataFrame:
+    """Chart-shaped matrix of a long result: one row per ``row`` value and one
+    column per entry of ``column_values`` (given explicitly, so the schema
+    does not depend on the data).  For example sector rows by year columns of
+    the median volatility, or year rows by sector columns of the dispersion."""
+    return long.groupBy(row).pivot(column, column_values).agg(F.first(value))
+
+
 def sector_volatility_median_approx(vol: DataFrame) -> DataFrame:
     """Sketch-based median volatility per (sector, year) with the exact count."""
     return stats.approx_quantiles(_volatility_values(vol), "annualised_volatility", [0.5],

@@ -91,6 +91,15 @@ def utc_day(c: Column | str) -> Column:
     return local_date(c, "UTC")
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack landed batches by column name; a column missing from a batch
+    (an older feed layout) is NULL there."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 # --- what to request ------------------------------------------------------------
 
 def symbol_universe(constituents: DataFrame, changes: DataFrame,
@@ -309,6 +318,6 @@ __all__ = [
     "NO_NEW_DATA", "PRICE_STORE_SCHEMA", "compact_store", "conform_benchmark_feed",
     "conform_price_feed", "global_watermark", "incremental_extract", "load_failures",
     "load_ranges", "plan_benchmark_load", "plan_price_load", "run_benchmark_load",
-    "run_price_load", "symbol_universe", "ticker_watermarks", "unpriced_tickers",
+    "run_price_load", "symbol_universe", "union_batches", "ticker_watermarks", "unpriced_tickers",
     "utc_day", "utc_instant",
 ]

@@ -154,3 +154,10 @@ def test_compaction_publishes_a_new_version(spark, scratch_dir):
     keys = [(r.ticker, r.date) for r in
             store.read_stored(spark, path, loading.PRICE_STORE_SCHEMA).collect()]
     assert n == len(keys) == len(set(keys))
+
+
+def test_union_batches_fills_missing_columns(spark):
+    a = spark.createDataFrame([(1, "AAA", 1.0)], "bar_id long, ticker string, close double")
+    b = spark.createDataFrame([(2, "BBB")], "bar_id long, ticker string")
+    rows = sorted(tuple(r) for r in loading.union_batches(a, b).collect())
+    assert rows == [(1, "AAA", 1.0), (2, "BBB", None)]

@@ -146,3 +146,14 @@ def test_box_stats_strategies_agree(spark):
     a = sorted(tuple(r) for r in stats.box_stats(df, "sector", "x", "distributed").collect())
     b = sorted(tuple(r) for r in stats.box_stats(df, "sector", "x", "in_task").collect())
     assert a == b
+
+
+def test_matrix_has_the_requested_columns(spark):
+    from indexlens.operators.analytics import as_matrix
+
+    long = spark.createDataFrame([("Tech", 2020, 0.2), ("Tech", 2021, 0.3), ("Energy", 2021, 0.4)],
+                                 "sector string, year long, m double")
+    wide = as_matrix(long, "sector", "year", "m", [2020, 2021, 2022])
+    assert wide.columns == ["sector", "2020", "2021", "2022"]
+    got = {r.sector: (r["2020"], r["2021"], r["2022"]) for r in wide.collect()}
+    assert got == {"Tech": (0.2, 0.3, None), "Energy": (None, 0.4, None)}
