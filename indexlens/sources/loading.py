@@ -150,8 +150,11 @@ def incremental_extract(feed: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def unpriced_tickers(universe: DataFrame, price_bars: DataFrame) -> DataFrame:
-    """Universe tickers with no row at all in the price feed."""
-    return universe.join(price_bars.select("ticker"), "ticker", "left_anti")
+    """Universe tickers with no row at all in the price feed.  The feed's
+    tickers are made distinct first (a map-side combine), so a ticker with a
+    huge history sends one row per task to the anti-join, not its bars."""
+    priced = price_bars.select("ticker").distinct()
+    return universe.join(priced, "ticker", "left_anti")
 
 
 # --- planning a load --------------------------------------------------------------
