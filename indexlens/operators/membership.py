@@ -44,12 +44,25 @@ def membership_events(staged_changes: DataFrame) -> DataFrame:
 
 def sequence_events(events: DataFrame) -> DataFrame:
     """Number each ticker's events by (event_date, event) and add the ticker's
-    highest number.  An entry precedes an exit on the same day."""
-    ordered = Window.partitionBy("ticker").orderBy("event_date", "event")
+    highest number.  An entry precedes an exit on the same day; identical
+    repeated events take consecutive numbers.
+
+    Identical events are first counted (a map-side combine), so the window
+    orders one row per (ticker, date, event) - at most two per calendar day -
+    and each count is expanded back into its consecutive numbers.
+    """
+    per_key = events.groupBy("ticker", "event_date", "event").agg(
+        F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy("ticker").orderBy("event_date", "event").rowsBetween(
+        Window.unboundedPreceding, -1)
     whole = Window.partitionBy("ticker")
-    return (events
-            .withColumn("event_order", F.row_number().over(ordered).cast("long"))
-            .withColumn("max_event_order", F.max("event_order").over(whole)))
+    keyed = per_key.select(
+        "ticker", "event_date", "event", "_c",
+        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).cast("long").alias("_before"),
+        F.sum("_c").over(whole).cast("long").alias("max_event_order"))
+    numbers = F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_c"))
+    return keyed.select("event_date", "ticker", "event",
+                        F.explode(numbers).alias("event_order"), "max_event_order")
 
 
 def exclude_events(sequenced: DataFrame, rules: DataFrame) -> DataFrame:
