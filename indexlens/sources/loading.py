@@ -46,9 +46,6 @@ from indexlens.sources import store
 NO_NEW_DATA = "no new data"
 ERROR_TEXT_LIMIT = 100
 
-_PRICE_VALUES = ("open", "high", "low", "close", "adj_close", "volume", "dividends",
-                 "stock_splits")
-
 #: Columns of the stored price table.
 PRICE_STORE_SCHEMA = StructType([
     StructField("ticker", StringType()), StructField("date", DateType()),
@@ -179,8 +176,8 @@ def benchmark_load_summary(rows: DataFrame) -> DataFrame:
 
 
 def plan_price_load(marks: DataFrame, feed: DataFrame,
-                    columns: tuple[str, ...] = tuple(f.name for f in PRICE_STORE_SCHEMA)
-                    ) -> DataFrame:
+                    columns: tuple[str, ...] = tuple(f.name for f in PRICE_STORE_SCHEMA),
+                    single_load: bool = False) -> DataFrame:
     """Rows that applying the landed batches of ``feed`` in load order appends
     to a store whose per-ticker watermarks are ``marks`` (``ticker,
     last_date``).  ``feed`` is conformed (has ``date``, NaN-free
@@ -188,8 +185,15 @@ def plan_price_load(marks: DataFrame, feed: DataFrame,
 
     Bars meet their watermark through a join on (ticker, batch) against one
     row per ticker and load; adaptive execution broadcasts that side when it
-    is small and splits skewed partitions of a hot ticker otherwise.
+    is small and splits skewed partitions of a hot ticker otherwise.  With
+    ``single_load`` the caller states that ``feed`` holds one landed batch,
+    and the stored watermarks apply directly.
     """
+    if single_load:
+        taken = (feed.join(marks.select("ticker", F.col("last_date").alias("_mark")),
+                           "ticker", "left")
+                 .where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))))
+        return first_arrival(taken, ["ticker", "date"], list(columns))
     per_load = (feed.groupBy("ticker", "batch_id").agg(F.max("date").alias("_max_date"))
                 .join(_load_sequence(feed), "batch_id"))
     earlier = Window.partitionBy("ticker").orderBy("_seq").rowsBetween(
@@ -204,16 +208,19 @@ def plan_price_load(marks: DataFrame, feed: DataFrame,
 
 
 def plan_benchmark_load(mark: DataFrame, feed: DataFrame,
-                        columns: tuple[str, ...] = tuple(f.name for f in BENCHMARK_STORE_SCHEMA)
-                        ) -> DataFrame:
+                        columns: tuple[str, ...] = tuple(f.name for f in BENCHMARK_STORE_SCHEMA),
+                        single_load: bool = False) -> DataFrame:
     """Rows that applying the benchmark batches of ``feed`` in load order
     appends to a store whose latest date is ``mark`` (one row,
     ``last_date``).  The per-batch table has one row per landed batch, a bound
     independent of data volume, so it is broadcast."""
+    stored_mark = mark.agg(F.max("last_date")).scalar()
+    if single_load:
+        taken = feed.where(stored_mark.isNull() | (F.col("date") > stored_mark))
+        return first_arrival(taken, ["date"], list(columns))
     per_load = (feed.groupBy("batch_id").agg(F.max("date").alias("_max_date"))
                 .join(_load_sequence(feed), "batch_id"))
     earlier = Window.orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    stored_mark = mark.agg(F.max("last_date")).scalar()
     per_load = per_load.select(
         "batch_id", F.greatest(F.max("_max_date").over(earlier), stored_mark).alias("_mark"))
     taken = (feed.join(F.broadcast(per_load), "batch_id", "inner")
@@ -261,7 +268,7 @@ def _stored_total(spark: SparkSession, store_path: str, schema: StructType) -> i
 def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
                    requested: DataFrame | None = None, errors: DataFrame | None = None,
                    failure_log_path: str | None = None, load_id: int | None = None,
-                   report_total: bool = True) -> LoadResult:
+                   report_total: bool = True, single_load: bool = False) -> LoadResult:
     """Apply the landed price batches in ``feed`` to the store at
     ``store_path`` and publish the run's failure log.
 
@@ -274,7 +281,7 @@ def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
         return LoadResult(0, _stored_total(spark, store_path, PRICE_SUMMARY_SCHEMA), 0)
     summaries = store.read_summaries(spark, store_path, PRICE_SUMMARY_SCHEMA)
     marks = summaries.groupBy("ticker").agg(F.max("last_date").alias("last_date"))
-    new_rows = plan_price_load(marks, conform_price_feed(feed))
+    new_rows = plan_price_load(marks, conform_price_feed(feed), single_load=single_load)
     inserted, written = store.append_load(spark, new_rows, store_path, load_id,
                                           summarize=price_load_summary)
     failed = 0
@@ -292,12 +299,13 @@ def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
 
 
 def run_benchmark_load(spark: SparkSession, feed: DataFrame, store_path: str,
-                       load_id: int | None = None, report_total: bool = True) -> LoadResult:
+                       load_id: int | None = None, report_total: bool = True,
+                       single_load: bool = False) -> LoadResult:
     """Apply landed benchmark batches with the global watermark."""
     if load_id is not None and store.has_load(spark, store_path, load_id):
         return LoadResult(0, _stored_total(spark, store_path, BENCHMARK_SUMMARY_SCHEMA), 0)
     mark = store.read_summaries(spark, store_path, BENCHMARK_SUMMARY_SCHEMA)
-    new_rows = plan_benchmark_load(mark, conform_benchmark_feed(feed))
+    new_rows = plan_benchmark_load(mark, conform_benchmark_feed(feed), single_load=single_load)
     inserted, _ = store.append_load(spark, new_rows, store_path, load_id,
                                     summarize=benchmark_load_summary)
     total = _stored_total(spark, store_path, BENCHMARK_SUMMARY_SCHEMA) if report_total else -1

@@ -161,3 +161,13 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([(2, "BBB")], "bar_id long, ticker string")
     rows = sorted(tuple(r) for r in loading.union_batches(a, b).collect())
     assert rows == [(1, "AAA", 1.0), (2, "BBB", None)]
+
+
+def test_single_load_plan_equals_the_general_plan(spark):
+    feed = loading.conform_price_feed(_feed(spark))
+    marks = spark.createDataFrame([("AAA", dt.date(2025, 1, 7))], "ticker string, last_date date")
+    for batch in LOAD_ORDER:
+        one = feed.where(F.col("batch_id") == batch)
+        a = sorted(tuple(r) for r in loading.plan_price_load(marks, one).collect())
+        b = sorted(tuple(r) for r in loading.plan_price_load(marks, one, single_load=True).collect())
+        assert a == b
