@@ -116,7 +116,8 @@ def replay_price_feed(spark: SparkSession, tables_dir: str, work_dir: str | None
     errors = t.fetch_errors
     asked_day = loading.utc_day("requested_at")
     first = loading.run_price_load(spark, feed.where(landed_day < run_day), store_path,
-                                   requested, errors.where(asked_day < run_day), failure_path)
+                                   requested, errors.where(asked_day < run_day), failure_path,
+                                   report_total=False)
     last = loading.run_price_load(spark, feed.where(landed_day == run_day), store_path,
                                   requested, errors.where(asked_day == run_day), failure_path)
     return Replay(store_path, failure_path, first, last)
@@ -155,7 +156,8 @@ def replay_benchmark_feed(spark: SparkSession, tables_dir: str, work_dir: str |
     feed = t.benchmark_bars
     landed_day = loading.utc_day("received_at")
     run_day = feed.agg(F.max(landed_day)).scalar()
-    first = loading.run_benchmark_load(spark, feed.where(landed_day < run_day), store_path)
+    first = loading.run_benchmark_load(spark, feed.where(landed_day < run_day), store_path,
+                                       report_total=False)
     last = loading.run_benchmark_load(spark, feed.where(landed_day == run_day), store_path)
     loading.compact_store(spark, store_path, ["date"], loading.BENCHMARK_STORE_SCHEMA,
                           loading.benchmark_load_summary)
