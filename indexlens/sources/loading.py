@@ -278,12 +278,15 @@ def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
     number of tickers, not to the size of the store.
     """
     if load_id is not None and store.has_load(spark, store_path, load_id):
-        return LoadResult(0, _stored_total(spark, store_path, PRICE_SUMMARY_SCHEMA), 0)
-    summaries = store.read_summaries(spark, store_path, PRICE_SUMMARY_SCHEMA)
-    marks = summaries.groupBy("ticker").agg(F.max("last_date").alias("last_date"))
-    new_rows = plan_price_load(marks, conform_price_feed(feed), single_load=single_load)
-    inserted, written = store.append_load(spark, new_rows, store_path, load_id,
-                                          summarize=price_load_summary)
+        # A retry of a load that was already published: append nothing, but
+        # still publish its failure log from the load's stored summary.
+        inserted, written = 0, load_id
+    else:
+        summaries = store.read_summaries(spark, store_path, PRICE_SUMMARY_SCHEMA)
+        marks = summaries.groupBy("ticker").agg(F.max("last_date").alias("last_date"))
+        new_rows = plan_price_load(marks, conform_price_feed(feed), single_load=single_load)
+        inserted, written = store.append_load(spark, new_rows, store_path, load_id,
+                                              summarize=price_load_summary)
     failed = 0
     if requested is not None and failure_log_path is not None:
         if written is None:

@@ -123,6 +123,12 @@ def test_failure_log_lists_tickers_without_new_rows(spark, scratch_dir):
            store.read_stored(spark, log, loading.FAILURE_LOG_SCHEMA).collect()}
     assert got == {"AAA": loading.NO_NEW_DATA, "ZZZ": loading.NO_NEW_DATA, "ZZ-B": ""}
     assert res.failed == 3 and res.inserted == 1
+    # a retried load id appends nothing but publishes the same failure log again
+    last = store.loads_of(spark, path)[-1]
+    retry = loading.run_price_load(spark, feed.where(F.col("batch_id") == 12), path,
+                                   requested, errors, log, load_id=last)
+    assert retry.inserted == 0 and retry.failed == 3
+    assert store.current_version(spark, log) == 1
 
 
 def test_benchmark_uses_one_global_watermark(spark, scratch_dir):
