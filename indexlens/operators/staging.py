@@ -89,11 +89,6 @@ def first_arrival(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in keep_order + payload])
 
 
-def conformed_prices(price_bars: DataFrame) -> DataFrame:
-    """Price bars with trading date and NaN-free adjusted close."""
-    return conform_bars(price_bars)
-
-
 def stage_prices(price_bars: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """One row per (ticker, trading date): the first arrival's prices."""
     cols = list(columns)
@@ -122,6 +117,6 @@ def dedup_batch(price_bars: DataFrame) -> DataFrame:
 
 __all__ = [
     "ARRIVAL_ORDER", "CHANGE_DATE_REGEX", "PRICE_COLUMNS", "change_date_parse_failures",
-    "conform_bars", "conformed_prices", "dedup_batch", "dedup_benchmark", "first_arrival",
+    "conform_bars", "dedup_batch", "dedup_benchmark", "first_arrival",
     "stage_benchmark", "stage_changes", "stage_members", "stage_prices",
 ]
