@@ -53,10 +53,16 @@ def sector_volatility_dispersion(vol: DataFrame) -> DataFrame:
 def sector_volatility_rank(vol: DataFrame) -> DataFrame:
     """Sectors ranked by median volatility within each year, 1 the calmest,
     ties sharing the mean rank.  Medians are rounded to 6 decimals first."""
-    med = sector_volatility_median(vol).select(
-        "year", "sector", round_half_up("median_volatility", RANK_DECIMALS).alias("m"))
-    # one row per (year, sector), read three times by the ranking: store it once
-    return stats.average_rank(materialize(med), ["year"], "m").select("year", "sector", "rank")
+    strategy = "in_task" if stats.fits_in_task(vol) else "distributed"
+    med = stats.exact_median(_volatility_values(vol), "annualised_volatility",
+                             ["sector", "year"], alias="median_volatility", strategy=strategy)
+    med = med.select("year", "sector",
+                     round_half_up("median_volatility", RANK_DECIMALS).alias("m"))
+    if strategy == "distributed":
+        # one row per (year, sector), read three times by the ranking: store it once
+        med = materialize(med)
+    return stats.average_rank(med, ["year"], "m", strategy=strategy).select(
+        "year", "sector", "rank")
 
 
 def tenure_histogram(tenure: DataFrame, bins: int = 30) -> DataFrame:

@@ -51,6 +51,12 @@ RANK_BUCKETS = 32
 IN_TASK_MAX_ROWS = 2_000_000
 
 
+def fits_in_task(values: DataFrame) -> bool:
+    """Whether ``values`` is small enough (at most ``IN_TASK_MAX_ROWS`` rows)
+    for any one group to be sorted within one task."""
+    return values.count() <= IN_TASK_MAX_ROWS
+
+
 def _in_task(values: DataFrame, strategy: str) -> bool:
     """Choose the plan: ``"in_task"``, ``"distributed"`` or ``"auto"`` (by the
     input's row count)."""
@@ -58,7 +64,7 @@ def _in_task(values: DataFrame, strategy: str) -> bool:
         raise ValueError("strategy must be 'auto', 'in_task' or 'distributed'")
     if strategy != "auto":
         return strategy == "in_task"
-    return values.count() <= IN_TASK_MAX_ROWS
+    return fits_in_task(values)
 
 
 def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
