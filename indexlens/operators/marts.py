@@ -107,3 +107,31 @@ def sector_composition(constituents: DataFrame) -> DataFrame:
         "sector", "number_of_companies_in_sector",
         round_half_up(F.col("number_of_companies_in_sector") / total, 2)
         .alias("percentage_of_companies"))
+
+
+def rolling_volatility(daily: DataFrame, window: int = 63,
+                       periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Annualised volatility over each member's last ``window`` daily returns,
+    one row per return that closes a full window.
+
+    A bounded row frame over one member's deduplicated returns, so a task
+    holds at most one row per trading day of that member.
+    """
+    frame = (Window.partitionBy("ticker", "sector").orderBy("date")
+             .rowsBetween(-(window - 1), 0))
+    r = _r()
+    return (daily
+            .select("ticker", "sector", "date",
+                    (F.stddev_samp(r).over(frame) * F.lit(math.sqrt(periods)))
+                    .alias("rolling_volatility"),
+                    F.count(r).over(frame).alias("_n"))
+            .where(F.col("_n") == window)
+            .drop("_n"))
+
+
+def sector_equal_weight_return(daily: DataFrame) -> DataFrame:
+    """Equal-weighted daily log return of each sector: the mean of its
+    members' returns on each date, with the number of members averaged."""
+    return daily.groupBy("sector", "date").agg(
+        F.avg("daily_return").alias("sector_return"),
+        F.count(F.lit(1)).alias("n_members"))

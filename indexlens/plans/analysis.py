@@ -198,6 +198,16 @@ def member_return_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return marts.member_return_profile(daily_returns_of(spark, tables_dir))
 
 
+def rolling_volatility_job(spark: SparkSession, tables_dir: str, window: int = 63) -> DataFrame:
+    """63-day rolling annualised volatility per member."""
+    return marts.rolling_volatility(daily_returns_of(spark, tables_dir), window)
+
+
+def sector_equal_weight_return_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-weighted daily return per sector."""
+    return marts.sector_equal_weight_return(daily_returns_of(spark, tables_dir))
+
+
 def return_concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member-year returns against the benchmark."""
     return concentration_of(spark, tables_dir)

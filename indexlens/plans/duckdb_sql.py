@@ -641,3 +641,15 @@ in_index AS (
 SELECT * FROM member_prices p
 WHERE EXISTS (SELECT 1 FROM in_index s
               WHERE s.ticker = p.ticker AND p.date >= s.start_date AND p.date < s.end_date)"""
+
+ROLLING_VOLATILITY_SQL = "WITH" + _DAILY + """
+SELECT ticker, sector, date, vol AS rolling_volatility FROM (
+    SELECT ticker, sector, date,
+           stddev_samp(daily_return) OVER w * sqrt(252) AS vol, count(*) OVER w AS n
+    FROM daily
+    WINDOW w AS (PARTITION BY ticker, sector ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW))
+WHERE n = 63"""
+
+SECTOR_EQUAL_WEIGHT_RETURN_SQL = "WITH" + _DAILY + """
+SELECT sector, date, avg(daily_return) AS sector_return, count(*) AS n_members
+FROM daily GROUP BY sector, date"""
