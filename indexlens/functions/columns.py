@@ -33,6 +33,9 @@ ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 VISIBLE_CHAR_REGEX = r"[^\s\p{Z}]"
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,14 +43,16 @@ def _col(c: Column | str) -> Column:
 def local_date(ts: Column | str, zone: Column | str) -> Column:
     """Calendar date of an instant in an IANA zone.
 
-    The instant is first rendered as a wall-clock time in the session zone and
-    then converted to ``zone``, so the result does not depend on the session's
-    time-zone setting.  ``zone`` is a column (one zone per row, such as
-    ``F.col("exchange_tz")``) or a zone name.
+    ``from_utc_timestamp`` shifts the instant's microseconds by the zone's
+    offset at that instant; the shifted count divided by a day's microseconds
+    is the local day number.  Both steps are plain arithmetic on the instant,
+    so the result does not depend on the session's time-zone setting.
+    ``zone`` is a column (one zone per row, such as ``F.col("exchange_tz")``)
+    or a zone name, which Spark resolves once.
     """
-    zone_col = F.lit(zone) if isinstance(zone, str) else zone
-    wall = F.convert_timezone(None, zone_col, _col(ts).cast("timestamp_ntz"))
-    return F.to_date(wall)
+    shifted = F.from_utc_timestamp(_col(ts), zone)
+    day = F.floor(F.unix_micros(shifted) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(day)
 
 
 def nan_to_null(c: Column | str) -> Column:

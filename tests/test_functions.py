@@ -22,10 +22,11 @@ def test_local_date_uses_the_exchange_zone_not_the_session_zone(spark):
     rows = [(dt.datetime(2020, 12, 23, 5, 0, tzinfo=utc), "America/New_York"),
             (dt.datetime(2020, 7, 6, 4, 0, tzinfo=utc), "America/New_York"),
             (dt.datetime(2020, 7, 6, 3, 59, tzinfo=utc), "America/New_York"),
-            (dt.datetime(2020, 7, 6, 23, 30, tzinfo=utc), "Asia/Tokyo")]
+            (dt.datetime(2020, 7, 6, 23, 30, tzinfo=utc), "Asia/Tokyo"),
+            (dt.datetime(1960, 1, 1, 3, 0, tzinfo=utc), "America/New_York")]
     df = spark.createDataFrame(rows, "ts timestamp, tz string")
     expected = [dt.date(2020, 12, 23), dt.date(2020, 7, 6), dt.date(2020, 7, 5),
-                dt.date(2020, 7, 7)]
+                dt.date(2020, 7, 7), dt.date(1959, 12, 31)]
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
