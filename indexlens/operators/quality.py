@@ -41,6 +41,12 @@ def null_counts(df: DataFrame, table_name: str, columns: Sequence[str | tuple[st
                                          F.col(count_col).cast("long"))
 
 
+def not_null_rows(df: DataFrame, column: str | Column) -> DataFrame:
+    """The rows that break a not-null rule on ``column``."""
+    value = F.col(column) if isinstance(column, str) else column
+    return df.where(value.isNull())
+
+
 def duplicate_key_count(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """One row, ``n_keys``: key values carried by more than one row.  NULL
     keys form a group like any other value."""

@@ -104,9 +104,15 @@ def member_annual_return(member_year_end: DataFrame, bench_annual: DataFrame) ->
     so it is broadcast.
     """
     changed = _annual_change(member_year_end, ["ticker", "sector"])
+    return restrict_to_benchmark_years(changed, bench_annual).select(
+        "ticker", "sector", "year", "pct_change_in_adj_close")
+
+
+def restrict_to_benchmark_years(annual: DataFrame, bench_annual: DataFrame) -> DataFrame:
+    """Keep the rows of years that have a benchmark return (a semi-join on
+    one row per calendar year, broadcast)."""
     years = F.broadcast(bench_annual.select("year").distinct())
-    return (changed.join(years, "year", "left_semi")
-            .select("ticker", "sector", "year", "pct_change_in_adj_close"))
+    return annual.join(years, "year", "left_semi")
 
 
 def prices_within_spans(member_px: DataFrame, spans: DataFrame) -> DataFrame:

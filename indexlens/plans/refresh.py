@@ -27,6 +27,17 @@ from indexlens.sources.tables import RawTables
 REPORT_SCHEMA = "step string, item string, n_rows long, detail string"
 
 
+def publish_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
+                 as_view: bool = False) -> tuple[str, int, str]:
+    """Publish one mart: a new version of the stored table ``out_dir/name``
+    (replacing the old one in one rename), or a temporary view ``name``."""
+    if as_view:
+        df.createOrReplaceTempView(name)
+        return name, df.count(), f"view {name}"
+    n = store.publish_version(spark, df, f"{out_dir}/{name}")
+    return name, n, f"{out_dir}/{name}"
+
+
 def build_marts(spark: SparkSession, prices: DataFrame, benchmark: DataFrame,
                 constituents: DataFrame, changes: DataFrame, exclusions: DataFrame,
                 out_dir: str, as_of: _dt.date = SNAPSHOT_AS_OF,
@@ -57,13 +68,10 @@ def build_marts(spark: SparkSession, prices: DataFrame, benchmark: DataFrame,
         "return_concentration": marts.return_concentration(member_annual, bench_annual),
         "member_tenure": tenure,
     }
-    report = []
-    for name, df in tables.items():
-        n = store.publish_version(spark, df, f"{out_dir}/{name}")
-        report.append((name, n, f"{out_dir}/{name}"))
-    composition = marts.sector_composition(constituents)
-    composition.createOrReplaceTempView(composition_view)
-    report.append(("sector_composition", composition.count(), f"view {composition_view}"))
+    report = [publish_mart(spark, df, out_dir, name) for name, df in tables.items()]
+    _, n, where = publish_mart(spark, marts.sector_composition(constituents), out_dir,
+                               composition_view, as_view=True)
+    report.append(("sector_composition", n, where))
     return report
 
 

@@ -29,3 +29,10 @@ def test_index_refresh_reports_every_step(spark, sf0001, scratch_dir):
     assert steps >= {"snapshot", "price_load", "benchmark_load", "mart", "test"}
     assert len([r for r in rows if r.step == "test"]) == 14
     assert len([r for r in rows if r.step == "mart"]) == 6
+
+
+def test_not_null_rows_are_the_failing_rows(spark):
+    from indexlens.operators import quality
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, None)], "id long, s string")
+    assert sorted(r.id for r in quality.not_null_rows(df, "s").collect()) == [2, 3]
