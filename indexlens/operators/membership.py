@@ -122,9 +122,16 @@ def paired_spans_all(interior: DataFrame) -> DataFrame:
 
 def paired_spans_adjacent(interior: DataFrame) -> DataFrame:
     """Each entry paired with the next event of the same ticker when that is
-    an exit; order is (event_date, event, event_order)."""
-    w = Window.partitionBy("ticker").orderBy("event_date", "event", "event_order")
-    nxt = interior.select(
+    an exit; order is (event_date, event, event_order).
+
+    Identical repeated events sit next to each other in that order, and only
+    the last of them can be followed by a different event, so the pairing runs
+    over distinct (ticker, event_date, event) keys: at most two rows per
+    calendar day of one ticker reach the window.
+    """
+    keys = interior.select("ticker", "event_date", "event").distinct()
+    w = Window.partitionBy("ticker").orderBy("event_date", "event")
+    nxt = keys.select(
         "ticker", "event", "event_date",
         F.lead("event").over(w).alias("next_event"),
         F.lead("event_date").over(w).alias("next_date"))

@@ -110,3 +110,12 @@ def test_prices_within_spans_keep_each_day_once(spark):
     kept = sorted((r.ticker, r.date.day) for r in
                   returns.prices_within_spans(prices, spans).collect())
     assert kept == [("AAA", d) for d in range(2, 7)]
+
+
+def test_adjacent_pairing_with_repeated_entries(spark):
+    rows = [("January 1, 2000", "AAA", None), ("January 1, 2000", "AAA", None),
+            ("January 1, 2005", None, "AAA"), ("January 1, 2010", "AAA", None)]
+    interior = membership.interior_events(_sequenced(spark, rows))
+    # entry, entry, exit: only the second entry is followed by the exit
+    assert _spans(membership.paired_spans_adjacent(interior)) == [
+        ("AAA", D(2000, 1, 1), D(2005, 1, 1))]
