@@ -131,6 +131,32 @@ def top_n_return_share(ranked: DataFrame, n: int = 10) -> DataFrame:
         (F.sum(F.when(F.col("rank") <= n, r)) / F.sum(r)).alias("share"))
 
 
+def top_n_share(conc: DataFrame, n: int = 10) -> DataFrame:
+    """The same result as :func:`top_n_return_share` over
+    :func:`positive_return_rank`, computed without ranking every return.
+
+    Positive returns are collapsed to (year, value, count) on the map side;
+    ``row_number() <= n`` over the distinct values lets Spark keep only each
+    partition's n best values before the shuffle; the tie-averaged rank of a
+    value is then the count of better returns plus (count + 1) / 2.  Only
+    values whose first position is within the top n can qualify, and there are
+    at most n of them per year.
+    """
+    r = F.col("pct_change_in_adj_close")
+    pos = conc.where(r > 0).select("year", r.alias("_r"))
+    totals = pos.groupBy("year").agg(F.sum("_r").alias("_total"))
+    values = pos.groupBy("year", "_r").agg(F.count(F.lit(1)).alias("_c"))
+    best = Window.partitionBy("year").orderBy(F.col("_r").desc())
+    top = values.withColumn("_pos", F.row_number().over(best)).where(F.col("_pos") <= n)
+    before = F.coalesce(F.sum("_c").over(best.rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    ranked = top.select("year", "_r", "_c", (before + (F.col("_c") + 1) / 2.0).alias("_rank"))
+    kept = ranked.groupBy("year").agg(
+        F.sum(F.when(F.col("_rank") <= n, F.col("_r") * F.col("_c"))).alias("_top"))
+    return totals.join(kept, "year", "left").select(
+        "year", (F.col("_top") / F.col("_total")).alias("share"))
+
+
 def benchmark_beat_rate(conc: DataFrame) -> DataFrame:
     """Fraction of member rows that beat the benchmark, per year."""
     return conc.groupBy("year").agg(F.avg("beat_benchmark_flag").alias("beat_rate"))
@@ -153,8 +179,7 @@ def annual_performance_report(bench_annual: DataFrame, conc: DataFrame,
     per_year = conc.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_members"),
         F.avg("beat_benchmark_flag").alias("beat_rate"))
-    top = top_n_return_share(positive_return_rank(conc), n).withColumnRenamed(
-        "share", f"top{n}_share")
+    top = top_n_share(conc, n).withColumnRenamed("share", f"top{n}_share")
     return (bench_annual.select("year", F.col("pct_change_in_adj_close").alias("benchmark_return"))
             .join(per_year, "year", "left")
             .join(top, "year", "left")

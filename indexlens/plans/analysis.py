@@ -334,8 +334,7 @@ def positive_return_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_n_return_share_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return analytics.top_n_return_share(
-        analytics.positive_return_rank(materialize(concentration_of(spark, tables_dir))), n)
+    return analytics.top_n_share(concentration_of(spark, tables_dir), n)
 
 
 def benchmark_beat_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

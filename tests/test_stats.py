@@ -157,3 +157,20 @@ def test_matrix_has_the_requested_columns(spark):
     assert wide.columns == ["sector", "2020", "2021", "2022"]
     got = {r.sector: (r["2020"], r["2021"], r["2022"]) for r in wide.collect()}
     assert got == {"Tech": (0.2, 0.3, None), "Energy": (None, 0.4, None)}
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 10])
+def test_top_n_share_equals_the_full_ranking(spark, n):
+    rng = random.Random(n)
+    rows = [("t%d" % i, "s", 2000 + i % 3, rng.choice([0.5, 0.2, 0.2, 0.1, 0.3, -0.1, 0.05]))
+            for i in range(60)]
+    conc = spark.createDataFrame(rows, "ticker string, sector string, year long, "
+                                       "pct_change_in_adj_close double")
+    full = {r.year: r.share for r in
+            analytics.top_n_return_share(analytics.positive_return_rank(conc), n).collect()}
+    fast = {r.year: r.share for r in analytics.top_n_share(conc, n).collect()}
+    assert fast.keys() == full.keys()
+    for y in full:
+        assert (fast[y] is None) == (full[y] is None)
+        if full[y] is not None:
+            assert fast[y] == pytest.approx(full[y], rel=1e-12)
