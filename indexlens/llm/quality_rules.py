@@ -23,14 +23,15 @@ MAX_LOST = 40
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Words that carry shouting or stuttering punctuation.
-BROKEN_PUNCTUATION = r"[!?]{2,}|[.,;:]{4,}"
-#: Separators between the entries of a menu, standing as words of their own.
-NAVIGATION = r"(?<!\S)[|»›>•·/]+(?!\S)"
+#: Marks of shouting or stuttering punctuation, of menus and of symbol noise.
+MARKS = r"[!?]{2,}|[.,;:]{4,}|[|»›•·#*$%&<>]+"
+#: A line fails with more than one mark per so many characters.
+CHARS_PER_MARK = 30
 #: Phrases of page furniture and legal notices, in lower case.
-BOILERPLATE = ("all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|uses? cookies"
+BOILERPLATE = (r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|uses? cookies"
                "|enable javascript|click here|sign up for|subscribe to our|log ?in to|share this|lorem ipsum"
-               "|skip to (?:main )?content|add to cart")
+               "|skip to (?:main )?content|add to cart)")
+NOTICE_CHARS = 200
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,13 +42,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def failed_line(line: Column) -> Column:
     """Whether a line breaks a rule.
 
-    A rule on marks fails a line with more than one mark per five words;
-    boilerplate phrases fail lines of up to 40 words, so that prose which
-    mentions one survives.  Lines without words pass.
+    Boilerplate phrases fail lines of up to ``NOTICE_CHARS`` characters, so that
+    prose which mentions one survives.
     """
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-    marks = F.greatest(*(F.regexp_count(line, F.lit(rule)) for rule in (BROKEN_PUNCTUATION, NAVIGATION, SYMBOLS)))
-    return (5 * marks > words) | ((words <= 40) & F.lower(line).rlike(BOILERPLATE))
+    length = F.length(line)
+    return ((CHARS_PER_MARK * F.regexp_count(line, F.lit(MARKS)) > length)
+            | ((length <= NOTICE_CHARS) & F.lower(line).rlike(BOILERPLATE)))
 
 
 def _repeated_words(words: Column) -> Column:
