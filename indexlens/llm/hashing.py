@@ -77,20 +77,20 @@ class Words(NamedTuple):
 
     bounds: np.ndarray
     hashes: np.ndarray
-    prefixes: list[np.ndarray]
+    parts: list[np.ndarray]
 
 
-def hash_words(texts: list[str | None], lower: bool = True, prefix_bytes: tuple[int, ...] = ()) -> Words:
+def hash_words(texts: list[str | None], lower: bool = True, parts: tuple[int, ...] = ()) -> Words:
     """Hash every word of every text; a null text has none.
 
-    ``lower`` folds A-Z.  For each length in ``prefix_bytes`` the result also
-    holds the hashes of the words' first so many bytes.
+    ``lower`` folds A-Z.  For each length in ``parts`` the result also holds the
+    hashes of the words' first so many bytes, or last ones if it is negative.
     """
     data = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
     buffer = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
     firsts = np.cumsum([0] + [len(x) + 1 for x in data])
     starts_all, hashes_all = [], []
-    prefixes_all: list[list[np.ndarray]] = [[] for _ in prefix_bytes]
+    parts_all: list[list[np.ndarray]] = [[] for _ in parts]
     at = 0
     while at < len(buffer):
         end = _window_end(buffer, at)
@@ -102,11 +102,12 @@ def hash_words(texts: list[str | None], lower: bool = True, prefix_bytes: tuple[
         sums = _HASHER.sums(window)
         starts_all.append(starts + at)
         hashes_all.append(_HASHER.spans(sums, starts, ends))
-        for found, size in zip(prefixes_all, prefix_bytes):
-            found.append(_HASHER.spans(sums, starts, np.minimum(ends, starts + size)))
+        for found, size in zip(parts_all, parts):
+            found.append(_HASHER.spans(sums, starts, np.minimum(ends, starts + size)) if size > 0
+                         else _HASHER.spans(sums, np.maximum(starts, ends + size), ends))
         at = end
     bounds = np.searchsorted(np.concatenate(starts_all), firsts)
-    return Words(bounds, np.concatenate(hashes_all), [np.concatenate(x) for x in prefixes_all])
+    return Words(bounds, np.concatenate(hashes_all), [np.concatenate(x) for x in parts_all])
 
 
 def _window_end(buffer: np.ndarray, at: int) -> int:
