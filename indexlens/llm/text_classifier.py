@@ -102,9 +102,9 @@ def sample_labelled(labelled: DataFrame, id_col: str, limit: int = FIT_ROWS) ->
 def fit_on_table(sample: DataFrame, classes: int, restore=None) -> TextClassifier:
     """Fit on a bounded sample with the columns ``text`` and ``label``.
 
-    ``restore`` is applied to each text first.
+    ``restore`` is applied to the texts first.
     """
     table: pa.Table = sample.select("text", F.col("label").cast("int")).toArrow()
     texts = table.column(0).to_pylist()
-    return fit_classifier(text_features([restore(x or "") for x in texts] if restore else texts),
+    return fit_classifier(text_features(restore(texts) if restore else texts),
                           table.column(1).to_numpy().astype(np.int64), classes)

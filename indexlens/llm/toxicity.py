@@ -12,10 +12,9 @@ the language at hand.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,17 +35,38 @@ DISGUISE_COST = -1.0
 
 #: Mixed letters and look-alikes, letters repeated three times or more, and single letters in a row.
 DISGUISED = re.compile(
-    r"[^\W\d_]+(?:[0-9@$!|+]+[^\W\d_]+)+|(?<![\w@$])[0-9@$]{1,3}[^\W\d_]{2,}(?:[0-9@$!|+]+[^\W\d_]+)*"
-    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*|(?<!\w)(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w)")
-
-_SYMBOLS = "^abcdefghijklmnopqrstuvwxyz?$"
-_CODES = {x: i for i, x in enumerate(_SYMBOLS)}
-_SIZE = len(_SYMBOLS)
-_OTHER = _CODES["?"]
-
-
-def _codes(word: str) -> list[int]:
-    return [0, 0, *(_CODES.get(x, _OTHER) if "a" <= x <= "z" else _OTHER for x in word), _SIZE - 1]
+    r"(?<!\w)(?:[^\W\d_]++(?:[0-9@$!|+]+[^\W\d_]++)+|[0-9@$]{1,3}[^\W\d_]++(?:[0-9@$!|+]+[^\W\d_]++)+"
+    r"|[0-9@$]{1,3}[^\W\d_]{2,}|(?=[^\W\d_]*?([^\W\d_])\1\1)[^\W\d_]++"
+    r"|(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w))")
+
+#: Symbols of the language model: 0 for a word's edge, 1 to 26 for the letters, 27 for others.
+_SIZE = 28
+_OTHER = 27
+_CODES = {chr(96 + code): code for code in range(1, _OTHER)}
+_BYTE_CODES = np.full(256, _OTHER, np.int64)
+_BYTE_CODES[97:123] = np.arange(1, _OTHER)
+_BYTE_CODES[10] = 0
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_LOOKALIKE = np.zeros(256, bool)
+_LOOKALIKE[list(b"0123456789@$!|+")] = True
+_SEPARATOR = np.zeros(256, bool)
+_SEPARATOR[list(b" .*_-")] = True
+
+
+def maybe_disguised(texts: list[str]) -> np.ndarray:
+    """Which texts can hold a disguised spelling; the others need no search."""
+    joined = np.frombuffer(("\n".join(texts) + "\n" * 8).encode("utf-8", "replace"), np.uint8)
+    joined = joined[(joined & 0xC0) != 0x80]  # one byte per character
+    letter, gap, size = _LETTER[joined], _SEPARATOR[joined], len(joined) - 7
+    at = lambda flags, k: flags[k:size + k]
+    hits = at(_LOOKALIKE[joined], 0) & at(letter, 1)
+    hits |= at(letter, 0) & (at(joined, 0) == at(joined, 1)) & (at(joined, 1) == at(joined, 2))
+    hits |= at(letter, 0) & at(gap, 1) & at(letter, 2) & at(gap, 3) & at(letter, 4) & at(gap, 5)
+    before = np.concatenate([[0], np.cumsum(hits)])
+    bounds = np.minimum(np.cumsum([0] + [len(text) + 1 for text in texts]), size)
+    return before[bounds[1:]] > before[bounds[:-1]]
 
 
 class Restorer:
@@ -84,10 +104,14 @@ class Restorer:
                     if (x, y) not in following or total > following[x, y][0]:
                         following[x, y] = (total, read + text)
             states = following
-        return max((score + self._scores[a][b][_SIZE - 1], read) for (a, b), (score, read) in states.items())[1]
+        return max((score + self._scores[a][b][0], read) for (a, b), (score, read) in states.items())[1]
+
+    def restore_all(self, texts: list[str | None]) -> list[str]:
+        """The texts with each disguised spelling replaced by its reading."""
+        texts = [text or "" for text in texts]
+        return [self.restore(text) if maybe else text for text, maybe in zip(texts, maybe_disguised(texts))]
 
     def restore(self, text: str) -> str:
-        """The text with each disguised spelling replaced by its reading."""
         return DISGUISED.sub(lambda m: self._read(re.sub(r"[ .*_-]", "", m[0].lower())), text)
 
 
@@ -102,12 +126,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum over the words' trigrams of a weight that grows with the logarithm of a word's count."""
     total = np.zeros(_SIZE**3)
     for batch in batches:
-        for word, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            codes, weight = _codes(word.strip(".,;:!?\"'()")), 1 + math.log(times)
-            for a, b, c in zip(codes, codes[1:], codes[2:]):
-                total[(a * _SIZE + b) * _SIZE + c] += weight
+        data = [word.encode("utf-8", "replace") + b"\n\n" for word in batch.column(0).to_pylist()]
+        codes = _BYTE_CODES[np.frombuffer(b"\n\n" + b"".join(data), np.uint8)]
+        weights = np.repeat(1 + np.log(batch.column(1).to_numpy()), [len(x) for x in data])
+        trigrams = (codes[:-2] * _SIZE + codes[1:-1]) * _SIZE + codes[2:]
+        total += np.bincount(trigrams, weights, _SIZE**3)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["trigram", "weight"])
 
@@ -115,7 +141,7 @@ def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Trigram weights over all words that a corpus uses at least twice.
 
-    The alphabet has 29 symbols, so at most 24,389 numbers reach the driver.
+    The model has 28 symbols, so at most 21,952 numbers reach the driver.
     """
     words = (docs.select(text_col).mapInArrow(_word_counts, "word string, times long")
              .groupBy("word").agg(F.sum("times").alias("times")).where("times > 1"))
@@ -136,16 +162,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     ship_package(spark)
     trigrams = character_model(docs, text_col)
-    model = spark.sparkContext.broadcast(
-        (trigrams, fit_on_table(sample_labelled(labelled.where("label IS NOT NULL"), id_col), 2, Restorer(trigrams).restore)))
+    sample = sample_labelled(labelled.where("label IS NOT NULL"), id_col)
+    model = spark.sparkContext.broadcast((trigrams, fit_on_table(sample, 2, Restorer(trigrams).restore_all)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams, classifier = model.value
-        restore: Callable[[str], str] = Restorer(trigrams).restore
+        restorer = Restorer(trigrams)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                restored = [restore(x or "") for x in part.column(1).to_pylist()]
+                restored = restorer.restore_all(part.column(1).to_pylist())
                 scores = classifier.predict(text_features(restored))[:, 1]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
