@@ -75,33 +75,34 @@ def quality_report(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     New columns, which replace existing ones of the same names: ``n_words``,
     ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines
-    with a word that equal an earlier line), ``n_repeat_words``, ``base_failed``,
-    ``lost_chars`` (code points of words in failed lines) and ``kept``.  A null
+    with a word that equal an earlier line), ``n_repeat_words``, ``clean_text`` (the
+    text without failed lines), ``base_failed``, ``lost_chars`` (code points of words
+    in failed lines) and ``kept``.  A null
     text counts as empty, and is rejected for its length.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    report = docs.withColumns({"_words": F.array_remove(F.split(text, WORD_BREAK), ""), "_lines": lines})
-    failed = F.filter("_lines", failed_line)
-    report = report.withColumns({
+    measures = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_words")).cast("long"),
-        "lost_chars": F.length(F.regexp_replace(F.array_join(failed, ""), WORD_BREAK, "")).cast("long"),
-    }).drop("_words", "_lines")
+        "clean_text": F.array_join(F.filter(F.split(text, "\n"), lambda line: ~failed_line(line)), "\n"),
+    }
+    # A generator of one row keeps later filters from computing the measures again.
+    measured = F.explode(F.array(F.struct(*(value.alias(name) for name, value in measures.items())))).alias("_measured")
+    report = (docs.withColumns({"_words": F.array_remove(F.split(text, WORD_BREAK), ""), "_lines": lines})
+              .select(*docs.columns, measured).withColumns({name: F.col(f"_measured.{name}") for name in measures})
+              .drop("_measured"))
+    report = report.withColumn(
+        "lost_chars", F.col("word_chars") - F.length(F.regexp_replace("clean_text", WORD_BREAK, "")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return report.withColumn("base_failed", base_failed).withColumn(
         "kept", ~F.col("base_failed") & (100 * F.col("lost_chars") <= MAX_LOST * F.col("word_chars")))
 
 
-def clean_lines(text: Column) -> Column:
-    """The text without its failed lines."""
-    return F.array_join(F.filter(F.split(text, "\n"), lambda line: ~failed_line(line)), "\n")
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every row of ``documents``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return quality_report(docs).drop("text")
+    return quality_report(docs).drop("text", "clean_text")
