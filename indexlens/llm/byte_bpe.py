@@ -186,7 +186,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
         for texts in batches:
             ids = [x for run in slices(texts.to_pylist()) for x in load_bpe(path).encode_batch(run)]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)))
 
     tokens = F.arrow_udf(encode, "array<int>")
     return docs.withColumn(ids_col, tokens(F.coalesce(F.col(text_col), F.lit(""))))
