@@ -81,6 +81,17 @@ def year_end_close(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
                  F.max_by("adj_close", "date").alias("adj_close")))
 
 
+def benchmark_year_end_close(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's last row of each calendar year, with the ticker it had then.
+
+    A series that changes its ticker within a year still gives one row.
+    """
+    return (benchmark.groupBy(F.year("date").cast("long").alias("year"))
+            .agg(F.max_by("ticker", "date").alias("ticker"), F.max("date").alias("date"),
+                 F.max_by("adj_close", "date").alias("adj_close"))
+            .select("ticker", "year", "date", "adj_close"))
+
+
 def _annual_change(year_end: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("date") if keys else Window.orderBy("date")
     pct = F.try_divide(F.col("adj_close"), F.lag("adj_close").over(w)) - F.lit(1.0)

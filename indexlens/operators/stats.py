@@ -218,7 +218,9 @@ def approx_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     sketch, so this suits groups of any size.
     """
     v = values.where(F.col(value_col).isNotNull())
-    q = F.percentile_approx(value_col, list(probs), APPROX_ACCURACY)
+    # Where p * n is whole, the sketch returns that rank, but the nearest rank to
+    # (n - 1) * p + 1 lies one higher for p below one half.
+    q = F.percentile_approx(value_col, [p + 1e-9 if p < 0.5 else p for p in probs], APPROX_ACCURACY)
     aggs = [q.alias("_q")]
     if count_alias:
         aggs.append(F.count(F.lit(1)).alias(count_alias))

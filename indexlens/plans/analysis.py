@@ -38,7 +38,7 @@ def daily_returns_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_year_end_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     bench = staging.dedup_benchmark(RawTables(spark, tables_dir).benchmark_bars,
                                     ["ticker", "adj_close"])
-    return returns.year_end_close(bench, ["ticker"]).select("ticker", "year", "date", "adj_close")
+    return returns.benchmark_year_end_close(bench)
 
 
 def benchmark_annual_of(spark: SparkSession, tables_dir: str) -> DataFrame:

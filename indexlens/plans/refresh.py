@@ -53,7 +53,7 @@ def build_marts(spark: SparkSession, prices: DataFrame, benchmark: DataFrame,
     daily = spark.read.parquet(daily_path)
 
     bench_annual = returns.benchmark_annual_return(
-        returns.year_end_close(benchmark, ["ticker"]))
+        returns.benchmark_year_end_close(benchmark))
     member_annual = returns.member_annual_return(
         returns.year_end_close(member_px, ["ticker", "sector"]), bench_annual)
     sequenced = membership.sequenced_events(staging.stage_changes(changes), exclusions)
