@@ -10,22 +10,11 @@
 * :func:`approx_quantiles` - sketch-based quantiles for very large groups.
 
 None of them gathers a whole group in one task.  A group (a sector, a year)
-can hold a large share of all rows, so exact statistics first collapse equal
-values into (value, count) rows with a map-side combine, and then:
-
-* quantiles use a mergeable sketch (``percentile_approx``) to find, per group
-  and wanted position, a narrow value window that must contain the exact
-  answer; only the values inside that window are sorted.  Should the window
-  ever miss, that group alone is recomputed with Spark's exact
-  ``percentile``;
-* ranks split each group into value buckets at sketch quantiles; a bucket's
-  offset is a running sum over one row per bucket, and only the values of one
-  bucket are sorted together.
-
-When the whole input has at most ``IN_TASK_MAX_ROWS`` rows, no group can be
-larger than that, and the simpler plans (Spark's ``percentile`` and window
-ranks, which sort each group in one task) are used instead.  The row count is
-one action; on a stored input it is read from file footers.
+can hold a large share of all rows, so the exact statistics share one plan
+(:func:`_positions`) for inputs of every size: equal values collapse into
+(value, count) rows with a map-side combine, these are dealt into sorted slices
+by range, and each slice starts at the total of the slices before it.  A large
+group spreads over as many slices as it needs.
 """
 
 from __future__ import annotations
@@ -35,37 +24,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexlens.session import materialize
+
 #: Rank accuracy of approximate quantiles: the returned value's rank is within
 #: n / APPROX_ACCURACY of the exact rank.
 APPROX_ACCURACY = 10000
 
-#: Half-width, in quantile terms, of the candidate window around a wanted
-#: position; four times the sketch's rank error.
-WINDOW_MARGIN = 4.0 / APPROX_ACCURACY
-
-#: Value buckets per group for distributed ranking.
-RANK_BUCKETS = 32
-
-#: Inputs up to this many rows are small enough for any one group to be
-#: sorted within one task.
-IN_TASK_MAX_ROWS = 2_000_000
-
-
-def fits_in_task(values: DataFrame) -> bool:
-    """Whether ``values`` is small enough (at most ``IN_TASK_MAX_ROWS`` rows)
-    for any one group to be sorted within one task."""
-    return values.count() <= IN_TASK_MAX_ROWS
-
-
-def _in_task(values: DataFrame, strategy: str) -> bool:
-    """Choose the plan: ``"in_task"``, ``"distributed"`` or ``"auto"`` (by the
-    input's row count)."""
-    if strategy not in ("auto", "in_task", "distributed"):
-        raise ValueError("strategy must be 'auto', 'in_task' or 'distributed'")
-    if strategy != "auto":
-        return strategy == "in_task"
-    return fits_in_task(values)
-
 
 def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
     """Counts of non-NULL ``value_col`` in ``bins`` equal-width bins.
@@ -102,106 +66,65 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) ->
             .where(F.col("lo").isNotNull()))
 
 
-def _grouped(values: DataFrame, value_col: str, groups: Sequence[str]
-             ) -> tuple[DataFrame, list[str]]:
-    """Non-NULL values as ``(*groups, _v)``; ``_all`` stands in for "no
-    groups"."""
-    keys = list(groups) or ["_all"]
-    cols = [F.col(g) for g in groups] or [F.lit(0).alias("_all")]
-    v = values.select(*cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    return v, keys
+def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner"
+                 ) -> DataFrame:
+    """Join on ``cols``, where a NULL group matches itself."""
+    renamed = right.withColumnsRenamed({c: f"_r_{c}" for c in cols})
+    same = F.lit(True)
+    for c in cols:
+        same = same & left[c].eqNullSafe(renamed[f"_r_{c}"])
+    return left.join(renamed, same, how).drop(*[f"_r_{c}" for c in cols])
+
 
+def _positions(values: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
+    """One row per group and distinct non-NULL value: ``(*keys, value_col, _c,
+    _start, _n)``, with the value's count, the number of smaller values in its
+    group and the group's size.
 
-def _attach(df: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner"
-            ) -> DataFrame:
-    """Attach per-group columns.  With real groups this is an equi-join (the
-    per-group side is small and broadcast when its measured size allows);
-    without groups the single row is attached as a scalar subquery, which
-    runs once and needs no join."""
-    if keys != ["_all"]:
-        return df.join(per_group, keys, how)
-    cols = [c for c in per_group.columns if c != "_all"]
-    row = per_group.select(F.struct(*cols)).scalar()
-    return df.select("*", *[row.getField(c).alias(c) for c in cols])
+    The slices are stored, because range bounds come from a sample and every
+    reader must see the same ones.
+    """
+    counts = (values.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    slices = materialize(counts.repartitionByRange(*keys, value_col)
+                         .withColumn("_slice", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    totals = slices.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select(
+        *keys, "_slice", F.sum("_t").over(group).alias("_n"),
+        (F.sum("_t").over(group.orderBy("_slice")) - F.col("_t")).alias("_offset"))
+    inside = F.sum("_c").over(Window.partitionBy(*keys, "_slice").orderBy(value_col)) - F.col("_c")
+    return _join_groups(slices.withColumn("_inside", inside), offsets, [*keys, "_slice"]).select(
+        *keys, value_col, "_c", (F.col("_offset") + F.col("_inside")).alias("_start"), "_n")
 
 
 def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
-                    names: Sequence[str], groups: Sequence[str] = (),
-                    strategy: str = "auto") -> DataFrame:
+                    names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles by linear interpolation at p * (n - 1) of the sorted
     non-NULL values (as NumPy's default), one row per group with at least one
-    value.  See the module notes for how large groups stay distributed."""
-    v, keys = _grouped(values, value_col, groups)
-    if _in_task(values, strategy):
-        out = v.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-        out = out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-        return out.drop("_all") if not groups else out
-    counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    k = len(probs)
-    lo_ps = [max(p - WINDOW_MARGIN, 0.0) for p in probs]
-    hi_ps = [min(p + WINDOW_MARGIN, 1.0) for p in probs]
-    sketch = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lo_ps + hi_ps, APPROX_ACCURACY).alias("_b"))
-    tcols = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.col("_min") if lo_ps[i] == 0.0 else F.col("_b")[i]
-        hi = F.col("_max") if hi_ps[i] == 1.0 else F.col("_b")[k + i]
-        tcols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"),
-                  F.floor(pos).alias(f"_kf{i}"), F.ceil(pos).alias(f"_kc{i}"),
-                  (pos - F.floor(pos)).alias(f"_fr{i}")]
-    targets = sketch.select(*keys, *tcols)
-
-    # One row per group and distinct value meets its group's windows; the
-    # targets side has one row per group, so Spark broadcasts it when small.
-    joined = _attach(counts, targets, keys)
-    offsets = joined.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col(f"_lo{i}"), F.col("_c"))), F.lit(0))
-        .alias(f"_off{i}") for i in range(k)])
-    cands = None
-    for i in range(k):
-        part = joined.where((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))
-                            ).select(*keys, F.lit(i).alias("_i"), "_v", "_c",
-                                     F.col(f"_kf{i}").alias("_kf"), F.col(f"_kc{i}").alias("_kc"),
-                                     F.col(f"_fr{i}").alias("_fr"))
-        cands = part if cands is None else cands.unionByName(part)
-    before = F.coalesce(F.sum("_c").over(Window.partitionBy(*keys, "_i").orderBy("_v")
-                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    off = F.element_at(F.array(*[F.col(f"_off{i}") for i in range(k)]), F.col("_i") + 1)
-    placed = _attach(cands.withColumn("_before", before), offsets, keys).withColumn(
-        "_start", off + F.col("_before"))
+    value."""
+    keys = list(groups) or ["_all"]
+    cols = [F.col(g) for g in groups] or [F.lit(0).alias("_all")]
+    placed = _positions(values.select(*cols, F.col(value_col).alias("_v")), keys, "_v")
 
-    def covers(pos: str) -> Column:
-        return (F.col("_start") <= F.col(pos)) & (F.col(pos) < F.col("_start") + F.col("_c"))
+    def value_at(position: Column) -> Column:
+        held = (F.col("_start") <= position) & (position < F.col("_start") + F.col("_c"))
+        return F.max(F.when(held, F.col("_v")))
 
-    per_target = placed.groupBy(*keys, "_i").agg(
-        F.max(F.when(covers("_kf"), F.col("_v"))).alias("_vf"),
-        F.max(F.when(covers("_kc"), F.col("_v"))).alias("_vc"),
-        F.first("_fr").alias("_fr"))
-    value = F.col("_vf") + F.col("_fr") * (F.col("_vc") - F.col("_vf"))
-    fast = per_target.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_i") == i, value)).alias(n) for i, n in enumerate(names)])
-    if keys != ["_all"]:
-        fast = targets.select(*keys).join(fast, keys, "left")
-    missed = F.lit(False)
-    for n in names:
-        missed = missed | F.col(n).isNull()
-    if keys != ["_all"]:
-        redo = v.join(fast.where(missed).select(*keys), keys, "left_semi")
-    else:
-        redo = v.where(F.coalesce(fast.select(missed).scalar(), F.lit(False)))
-    exact = (redo.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-             .select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
-    out = fast.where(~missed).select(*keys, *names).unionByName(exact)
-    return out.drop("_all") if not groups else out
+    wanted = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    found = placed.groupBy(*keys, "_n").agg(
+        *[value_at(F.floor(w)).alias(f"_lo{i}") for i, w in enumerate(wanted)],
+        *[value_at(F.ceil(w)).alias(f"_hi{i}") for i, w in enumerate(wanted)])
+    return found.select(*groups, *[
+        (F.col(f"_lo{i}") + (w - F.floor(w)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+        for i, (w, name) in enumerate(zip(wanted, names))])
 
 
 def exact_median(values: DataFrame, value_col: str, groups: Sequence[str] = (),
-                 alias: str = "median", strategy: str = "auto") -> DataFrame:
+                 alias: str = "median") -> DataFrame:
     """Middle value, or mean of the two middle values, of the non-NULL values;
     without groups exactly one row (NULL when there are no values)."""
-    med = exact_quantiles(values, value_col, [0.5], [alias], groups, strategy)
+    med = exact_quantiles(values, value_col, [0.5], [alias], groups)
     if groups:
         return med
     value = med.select(F.col(alias)).scalar()
@@ -231,14 +154,13 @@ def approx_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
     return out.select(*cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def box_stats(values: DataFrame, group_col: str, value_col: str,
-              strategy: str = "auto") -> DataFrame:
+def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Quartiles (linear interpolation at p*(n-1)), whiskers at the furthest
     values within 1.5 x IQR of the quartiles, and the outlier count, per group.
     """
     v = values.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull())
-    quart = exact_quantiles(v, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["g"], strategy)
+    quart = exact_quantiles(v, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["g"])
     iqr = F.col("q3") - F.col("q1")
     fenced = quart.select("g", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
@@ -256,42 +178,12 @@ def box_stats(values: DataFrame, group_col: str, value_col: str,
 
 
 def average_rank(df: DataFrame, partition_cols: Sequence[str], value_col: str,
-                 descending: bool = False, alias: str = "rank",
-                 strategy: str = "auto") -> DataFrame:
+                 descending: bool = False, alias: str = "rank") -> DataFrame:
     """Rank within ``partition_cols`` by ``value_col``; tied values share the
     mean of the positions they occupy (0.5, 0.2, 0.2, 0.1 descending gives
     1, 2.5, 2.5, 4).  Rows with a NULL value get a NULL rank."""
-    if _in_task(df, strategy):
-        x = F.col(value_col)
-        order = x.desc_nulls_last() if descending else x.asc_nulls_last()
-        first = F.rank().over(Window.partitionBy(*partition_cols).orderBy(order))
-        ties = F.count(F.lit(1)).over(Window.partitionBy(*partition_cols, value_col))
-        return df.withColumn(alias, F.when(x.isNotNull(),
-                                           first.cast("double") + (ties - 1) / 2.0))
-    groups = list(partition_cols)
-    keys = groups or ["_all"]
-    base = df if groups else df.withColumn("_all", F.lit(0))
-    vals = base.where(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
-    bounds = vals.groupBy(*keys).agg(
-        F.percentile_approx(value_col, probs, APPROX_ACCURACY).alias("_bounds"))
-    x = F.col(value_col)
-    bucket = F.size(F.filter("_bounds", lambda b: b < x))
-    bucketed = _attach(counts, bounds, keys).select(*keys, value_col, "_c",
-                                                    bucket.alias("_bucket"))
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    value_order = x.desc() if descending else x.asc()
-    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_t"))
-    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_t").over(
-        Window.partitionBy(*keys).orderBy(bucket_order)
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    inside = F.coalesce(F.sum("_c").over(
-        Window.partitionBy(*keys, "_bucket").orderBy(value_order)
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = (bucketed.withColumn("_in", inside).join(offsets, keys + ["_bucket"])
-             .select(*keys, value_col,
-                     (F.col("_off") + F.col("_in") + (F.col("_c") + 1) / 2.0).cast("double")
-                     .alias(alias)))
-    out = base.join(ranks, keys + [value_col], "left")
-    return out.drop("_all") if not groups else out
+    keys = list(partition_cols)
+    before = F.col("_n") - F.col("_start") - F.col("_c") if descending else F.col("_start")
+    ranks = _positions(df, keys, value_col).select(
+        *keys, value_col, (before + (F.col("_c") + 1) / 2.0).cast("double").alias(alias))
+    return _join_groups(df, ranks, [*keys, value_col], "left")

@@ -102,31 +102,24 @@ def _skewed(seed, n):
     return rows
 
 
-@pytest.mark.parametrize("strategy,margin", [("distributed", None), ("distributed", 0.0),
-                                             ("in_task", None)])
-def test_exact_quantiles_on_large_skewed_groups(spark, monkeypatch, strategy, margin):
-    if margin is not None:
-        # a zero-width window misses most positions and exercises the fallback
-        monkeypatch.setattr(stats, "WINDOW_MARGIN", margin)
+def test_exact_quantiles_on_large_skewed_groups(spark):
     rows = _skewed(11, 30000)
     df = spark.createDataFrame(rows, "sector string, x double")
     probs = [0.1, 0.25, 0.5, 0.75, 0.99]
     got = {r.sector: [r[n] for n in ("a", "b", "c", "d", "e")] for r in
-           stats.exact_quantiles(df, "x", probs, ["a", "b", "c", "d", "e"], ["sector"],
-                                 strategy).collect()}
+           stats.exact_quantiles(df, "x", probs, ["a", "b", "c", "d", "e"], ["sector"]).collect()}
     for g in ("hot", "cold"):
         want = np.percentile([v for k, v in rows if k == g], [p * 100 for p in probs])
         assert got[g] == pytest.approx(list(want), abs=1e-12)
 
 
-@pytest.mark.parametrize("strategy", ["distributed", "in_task"])
-def test_average_rank_on_large_skewed_groups(spark, strategy):
+def test_average_rank_on_large_skewed_groups(spark):
     import pandas as pd
 
     rows = _skewed(5, 20000)
     df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)],
                                "sector string, x double, id long")
-    ranked = stats.average_rank(df, ["sector"], "x", descending=True, strategy=strategy)
+    ranked = stats.average_rank(df, ["sector"], "x", descending=True)
     got = {r.id: r.rank for r in ranked.collect()}
     pdf = pd.DataFrame(rows, columns=["sector", "x"])
     want = pdf.groupby("sector")["x"].rank(method="average", ascending=False)
@@ -135,17 +128,15 @@ def test_average_rank_on_large_skewed_groups(spark, strategy):
 
 def test_global_median_of_nothing_is_one_null_row(spark):
     empty = spark.createDataFrame([], "sector string, x double")
-    for strategy in ("distributed", "in_task"):
-        rows = stats.exact_median(empty, "x", strategy=strategy).collect()
-        assert [r.median for r in rows] == [None]
+    assert [r.median for r in stats.exact_median(empty, "x").collect()] == [None]
 
 
-def test_box_stats_strategies_agree(spark):
-    rows = _skewed(3, 9000)
-    df = spark.createDataFrame(rows, "sector string, x double")
-    a = sorted(tuple(r) for r in stats.box_stats(df, "sector", "x", "distributed").collect())
-    b = sorted(tuple(r) for r in stats.box_stats(df, "sector", "x", "in_task").collect())
-    assert a == b
+def test_null_groups_and_null_values_keep_their_rows(spark):
+    df = spark.createDataFrame([(None, 3.0), (None, 1.0), ("a", None), ("a", 2.0)], "g string, x double")
+    medians = {r.g: r.median for r in stats.exact_median(df, "x", ["g"]).collect()}
+    assert medians == {None: 2.0, "a": 2.0}
+    ranks = {(r.g, r.x): r["rank"] for r in stats.average_rank(df, ["g"], "x").collect()}
+    assert ranks == {(None, 3.0): 2.0, (None, 1.0): 1.0, ("a", None): None, ("a", 2.0): 1.0}
 
 
 def test_matrix_has_the_requested_columns(spark):
