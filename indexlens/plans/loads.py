@@ -5,11 +5,11 @@ Jobs that write keep their tables in a fresh folder under the session's shared
 folder (``spark.checkpoint.dir``) unless ``work_dir`` is given, and return the
 published result read back from storage.
 
-A replay splits the landed feed into two runs by landing day: a catch-up run
-over everything received before the last landing day (it creates the store)
-and the last day's run (it appends).  :func:`indexlens.sources.loading.
-plan_price_load` makes the catch-up run produce exactly what applying each of
-its loads in turn would produce.
+A replay splits the landed batches into two runs by the day on which a batch
+began to arrive: a catch-up run over all batches before the last such day (it
+creates the store) and the last day's run (it appends).  A batch is never split.
+:func:`indexlens.sources.loading.plan_price_load` makes the catch-up run produce
+exactly what applying each of its loads in turn would produce.
 """
 
 from __future__ import annotations
@@ -83,6 +83,12 @@ def incremental_extract_job(spark: SparkSession, tables_dir: str,
         "bar_id", "ticker", "date", "adj_close", "batch_id")
 
 
+def combined_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share and benchmark bars as delivered, stacked into one table."""
+    t = RawTables(spark, tables_dir)
+    return loading.union_batches(t.price_bars, t.benchmark_bars)
+
+
 def unpriced_tickers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickers ever in the index with no price history in the feed."""
     t = RawTables(spark, tables_dir)
@@ -101,25 +107,32 @@ class Replay:
     last: loading.LoadResult
 
 
+def _catch_up_and_last(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Whole batches that began to arrive before the last landing day, and the
+    others.  The last day's few batch ids become a filter that reaches the scan."""
+    batches = loading.load_sequence(feed).withColumn("_day", loading.utc_day("first_at"))
+    newest = batches.agg(F.max("_day")).scalar()
+    last_ids = [r.batch_id for r in batches.where(F.col("_day") == newest).collect()]
+    is_last = F.coalesce(F.col("batch_id").isin(last_ids), F.lit(False))
+    return feed.where(~is_last), feed.where(F.col("batch_id").isin(last_ids))
+
+
 def replay_price_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None
                       ) -> Replay:
-    """Load the landed price feed into an empty store in two runs: the
-    catch-up run over everything received before the last landing day, then
-    that day's run.  Each run writes its failure log."""
+    """Load the landed price feed into an empty store in a catch-up run and a
+    last-day run, and publish the failure log of each load (``run`` is the
+    load's position)."""
     t = RawTables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "price-load")
     store_path, failure_path = f"{work}/prices", f"{work}/load_failures"
-    feed = t.price_bars
-    run_day = feed.agg(F.max(loading.utc_day("received_at"))).scalar()
-    landed_day = loading.utc_day("received_at")
-    requested = _universe(t)
-    errors = t.fetch_errors
-    asked_day = loading.utc_day("requested_at")
-    first = loading.run_price_load(spark, feed.where(landed_day < run_day), store_path,
-                                   requested, errors.where(asked_day < run_day), failure_path,
-                                   report_total=False)
-    last = loading.run_price_load(spark, feed.where(landed_day == run_day), store_path,
-                                  requested, errors.where(asked_day == run_day), failure_path)
+    earlier, newest = _catch_up_and_last(t.price_bars)
+    first = loading.run_price_load(spark, earlier, store_path, report_total=False)
+    last = loading.run_price_load(spark, newest, store_path)
+    order = loading.load_sequence(t.price_bars).select("batch_id", F.col("seq").alias("run"))
+    history = loading.failure_history(
+        _universe(t), loading.conform_price_feed(t.price_bars).join(order, "batch_id"),
+        t.fetch_errors.join(order, "batch_id"))
+    store.publish_version(spark, history, failure_path)
     return Replay(store_path, failure_path, first, last)
 
 
@@ -131,18 +144,33 @@ def price_incremental_load_job(spark: SparkSession, tables_dir: str,
         *PRICE_LOAD_COLUMNS)
 
 
+def load_failure_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure log of every day on which prices were received or requested, to
+    tell tickers that always fail from passing trouble."""
+    t = RawTables(spark, tables_dir)
+    landed = loading.conform_price_feed(t.price_bars).withColumn("run", loading.utc_day("received_at"))
+    errors = t.fetch_errors.withColumn("run", loading.utc_day("requested_at"))
+    return loading.failure_history(_universe(t), landed, errors).withColumnRenamed("run", "run_date")
+
+
 def load_failures_job(spark: SparkSession, tables_dir: str,
                       work_dir: str | None = None) -> DataFrame:
-    """Failure log of the last load run (the last landing day)."""
-    replay = replay_price_feed(spark, tables_dir, work_dir)
-    return store.read_stored(spark, replay.failure_log_path, loading.FAILURE_LOG_SCHEMA)
+    """Failure log of the last day on which prices were received; it replaces
+    the stored log."""
+    log = f"{work_dir or new_work_dir(spark, 'load-failures')}/load_failures"
+    last_day = RawTables(spark, tables_dir).price_bars.agg(
+        F.max(loading.utc_day("received_at"))).scalar()
+    failures = load_failure_history_job(spark, tables_dir).where(F.col("run_date") == last_day)
+    store.publish_version(spark, failures.select("ticker", "error"), log)
+    return store.read_stored(spark, log, loading.FAILURE_LOG_SCHEMA)
 
 
 def load_summary_job(spark: SparkSession, tables_dir: str,
                      work_dir: str | None = None) -> DataFrame:
     """Rows inserted, rows stored and tickers failed in the last load run."""
     last = replay_price_feed(spark, tables_dir, work_dir).last
-    return spark.createDataFrame([(last.inserted, last.total, last.failed)],
+    failed = load_failures_job(spark, tables_dir, work_dir and f"{work_dir}/last_day").count()
+    return spark.createDataFrame([(last.inserted, last.total, failed)],
                                  "inserted long, total long, failed long")
 
 
@@ -153,12 +181,9 @@ def replay_benchmark_feed(spark: SparkSession, tables_dir: str, work_dir: str |
     t = RawTables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "benchmark-load")
     store_path = f"{work}/benchmark"
-    feed = t.benchmark_bars
-    landed_day = loading.utc_day("received_at")
-    run_day = feed.agg(F.max(landed_day)).scalar()
-    first = loading.run_benchmark_load(spark, feed.where(landed_day < run_day), store_path,
-                                       report_total=False)
-    last = loading.run_benchmark_load(spark, feed.where(landed_day == run_day), store_path)
+    earlier, newest = _catch_up_and_last(t.benchmark_bars)
+    first = loading.run_benchmark_load(spark, earlier, store_path, report_total=False)
+    last = loading.run_benchmark_load(spark, newest, store_path)
     loading.compact_store(spark, store_path, ["date"], loading.BENCHMARK_STORE_SCHEMA,
                           loading.benchmark_load_summary)
     return store_path, first, last

@@ -109,7 +109,8 @@ def index_refresh_job(spark: SparkSession, tables_dir: str, work_dir: str | None
     replay = loads.replay_price_feed(spark, tables_dir, f"{work}/prices")
     last = replay.last
     report.append(("price_load", "inserted", last.inserted, f"total {last.total}"))
-    report.append(("price_load", "failed", last.failed, replay.failure_log_path))
+    failed = loads.load_failures_job(spark, tables_dir, f"{work}/last_failures").count()
+    report.append(("price_load", "failed", failed, replay.failure_log_path))
     bench_path, _, bench_last = loads.replay_benchmark_feed(spark, tables_dir,
                                                             f"{work}/benchmark")
     report.append(("benchmark_load", "inserted", bench_last.inserted,

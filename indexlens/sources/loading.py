@@ -156,12 +156,12 @@ def unpriced_tickers(universe: DataFrame, price_bars: DataFrame) -> DataFrame:
 
 # --- planning a load --------------------------------------------------------------
 
-def _load_sequence(feed: DataFrame) -> DataFrame:
-    """One row per landed batch with its position in load order (earliest
-    receipt, then batch id).  The window sorts one row per batch."""
-    first = feed.groupBy("batch_id").agg(F.min("received_at").alias("_first_at"))
-    return first.select("batch_id", F.row_number().over(
-        Window.orderBy("_first_at", "batch_id")).alias("_seq"))
+def load_sequence(feed: DataFrame) -> DataFrame:
+    """One row per landed batch, ``(batch_id, first_at, seq)``: batches load in the
+    order of their earliest receipt, then batch id.  The window sorts one row
+    per batch."""
+    first = feed.groupBy("batch_id").agg(F.min("received_at").alias("first_at"))
+    return first.withColumn("seq", F.row_number().over(Window.orderBy("first_at", "batch_id")))
 
 
 def price_load_summary(rows: DataFrame) -> DataFrame:
@@ -176,8 +176,8 @@ def benchmark_load_summary(rows: DataFrame) -> DataFrame:
 
 
 def plan_price_load(marks: DataFrame, feed: DataFrame,
-                    columns: tuple[str, ...] = tuple(f.name for f in PRICE_STORE_SCHEMA),
-                    single_load: bool = False) -> DataFrame:
+                    columns: tuple[str, ...] = tuple(f.name for f in PRICE_STORE_SCHEMA)
+                    ) -> DataFrame:
     """Rows that applying the landed batches of ``feed`` in load order appends
     to a store whose per-ticker watermarks are ``marks`` (``ticker,
     last_date``).  ``feed`` is conformed (has ``date``, NaN-free
@@ -185,18 +185,12 @@ def plan_price_load(marks: DataFrame, feed: DataFrame,
 
     Bars meet their watermark through a join on (ticker, batch) against one
     row per ticker and load; adaptive execution broadcasts that side when it
-    is small and splits skewed partitions of a hot ticker otherwise.  With
-    ``single_load`` the caller states that ``feed`` holds one landed batch,
-    and the stored watermarks apply directly.
+    is small and splits skewed partitions of a hot ticker otherwise.
     """
-    if single_load:
-        taken = (feed.join(marks.select("ticker", F.col("last_date").alias("_mark")),
-                           "ticker", "left")
-                 .where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))))
-        return first_arrival(taken, ["ticker", "date"], list(columns))
-    per_load = (feed.groupBy("ticker", "batch_id").agg(F.max("date").alias("_max_date"))
-                .join(_load_sequence(feed), "batch_id"))
-    earlier = Window.partitionBy("ticker").orderBy("_seq").rowsBetween(
+    per_load = feed.groupBy("ticker", "batch_id").agg(F.max("date").alias("_max_date"),
+                                                      F.min("received_at").alias("_first_at"))
+    per_load = per_load.withColumn("_batch_at", F.min("_first_at").over(Window.partitionBy("batch_id")))
+    earlier = Window.partitionBy("ticker").orderBy("_batch_at", "batch_id").rowsBetween(
         Window.unboundedPreceding, -1)
     per_load = (per_load.withColumn("_prior", F.max("_max_date").over(earlier))
                 .join(marks.select("ticker", "last_date"), "ticker", "left")
@@ -208,22 +202,18 @@ def plan_price_load(marks: DataFrame, feed: DataFrame,
 
 
 def plan_benchmark_load(mark: DataFrame, feed: DataFrame,
-                        columns: tuple[str, ...] = tuple(f.name for f in BENCHMARK_STORE_SCHEMA),
-                        single_load: bool = False) -> DataFrame:
+                        columns: tuple[str, ...] = tuple(f.name for f in BENCHMARK_STORE_SCHEMA)
+                        ) -> DataFrame:
     """Rows that applying the benchmark batches of ``feed`` in load order
     appends to a store whose latest date is ``mark`` (one row,
-    ``last_date``).  The per-batch table has one row per landed batch, a bound
-    independent of data volume, so it is broadcast."""
+    ``last_date``)."""
     stored_mark = mark.agg(F.max("last_date")).scalar()
-    if single_load:
-        taken = feed.where(stored_mark.isNull() | (F.col("date") > stored_mark))
-        return first_arrival(taken, ["date"], list(columns))
-    per_load = (feed.groupBy("batch_id").agg(F.max("date").alias("_max_date"))
-                .join(_load_sequence(feed), "batch_id"))
-    earlier = Window.orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    per_load = feed.groupBy("batch_id").agg(F.max("date").alias("_max_date"),
+                                            F.min("received_at").alias("_first_at"))
+    earlier = Window.orderBy("_first_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
     per_load = per_load.select(
         "batch_id", F.greatest(F.max("_max_date").over(earlier), stored_mark).alias("_mark"))
-    taken = (feed.join(F.broadcast(per_load), "batch_id", "inner")
+    taken = (feed.join(per_load, "batch_id", "inner")
              .where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))))
     return first_arrival(taken, ["date"], list(columns))
 
@@ -241,6 +231,31 @@ def load_failures(requested: DataFrame, appended: DataFrame, errors: DataFrame)
                              F.lit(NO_NEW_DATA)).alias("error"))
 
 
+def failure_history(requested: DataFrame, landed: DataFrame, errors: DataFrame) -> DataFrame:
+    """The failure log of every load run: ``(run, ticker, error)``.
+
+    ``landed`` has the runs' bars (``run, ticker, date``) and ``errors`` their
+    fetch errors (``run, ticker, error, requested_at, error_id``); runs apply in
+    the order of ``run``.  A ticker succeeds in a run that delivers a date
+    after all dates of its earlier runs.  Every other requested ticker has one
+    row, with its error as in :func:`load_failures`.
+    """
+    latest = landed.groupBy("run", "ticker").agg(F.max("date").alias("_latest"))
+    earlier = Window.partitionBy("ticker").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    succeeded = latest.withColumn("_mark", F.max("_latest").over(earlier)).where(
+        F.col("_mark").isNull() | (F.col("_latest") > F.col("_mark"))).select("run", "ticker")
+    # one element per run, so the array stays small
+    runs = latest.select("run").union(errors.select("run")).agg(F.collect_set("run")).scalar()
+    asked = requested.select("ticker").distinct().withColumn("_runs", runs).select(
+        F.explode("_runs").alias("run"), "ticker")
+    first_error = first_arrival(errors, ["run", "ticker"], ["error"],
+                                order=("requested_at", "error_id"))
+    return (asked.join(succeeded, ["run", "ticker"], "left_anti")
+            .join(first_error, ["run", "ticker"], "left")
+            .select("run", "ticker", F.coalesce(F.substring("error", 1, ERROR_TEXT_LIMIT),
+                                                F.lit(NO_NEW_DATA)).alias("error")))
+
+
 # --- running a load -----------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -267,8 +282,8 @@ def _stored_total(spark: SparkSession, store_path: str, schema: StructType) -> i
 
 def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
                    requested: DataFrame | None = None, errors: DataFrame | None = None,
-                   failure_log_path: str | None = None, load_id: int | None = None,
-                   report_total: bool = True, single_load: bool = False) -> LoadResult:
+                   failure_log_path: str | None = None, load_id: str | None = None,
+                   report_total: bool = True) -> LoadResult:
     """Apply the landed price batches in ``feed`` to the store at
     ``store_path`` and publish the run's failure log.
 
@@ -284,7 +299,7 @@ def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
     else:
         summaries = store.read_summaries(spark, store_path, PRICE_SUMMARY_SCHEMA)
         marks = summaries.groupBy("ticker").agg(F.max("last_date").alias("last_date"))
-        new_rows = plan_price_load(marks, conform_price_feed(feed), single_load=single_load)
+        new_rows = plan_price_load(marks, conform_price_feed(feed))
         inserted, written = store.append_load(spark, new_rows, store_path, load_id,
                                               summarize=price_load_summary)
     failed = 0
@@ -302,13 +317,12 @@ def run_price_load(spark: SparkSession, feed: DataFrame, store_path: str,
 
 
 def run_benchmark_load(spark: SparkSession, feed: DataFrame, store_path: str,
-                       load_id: int | None = None, report_total: bool = True,
-                       single_load: bool = False) -> LoadResult:
+                       load_id: str | None = None, report_total: bool = True) -> LoadResult:
     """Apply landed benchmark batches with the global watermark."""
     if load_id is not None and store.has_load(spark, store_path, load_id):
         return LoadResult(0, _stored_total(spark, store_path, BENCHMARK_SUMMARY_SCHEMA), 0)
     mark = store.read_summaries(spark, store_path, BENCHMARK_SUMMARY_SCHEMA)
-    new_rows = plan_benchmark_load(mark, conform_benchmark_feed(feed), single_load=single_load)
+    new_rows = plan_benchmark_load(mark, conform_benchmark_feed(feed))
     inserted, _ = store.append_load(spark, new_rows, store_path, load_id,
                                     summarize=benchmark_load_summary)
     total = _stored_total(spark, store_path, BENCHMARK_SUMMARY_SCHEMA) if report_total else -1
@@ -328,7 +342,7 @@ def compact_store(spark: SparkSession, store_path: str, keys: list[str],
 
 __all__ = [
     "ARRIVAL_ORDER", "BENCHMARK_STORE_SCHEMA", "BENCHMARK_SUMMARY_SCHEMA",
-    "PRICE_SUMMARY_SCHEMA", "benchmark_load_summary", "price_load_summary", "FAILURE_LOG_SCHEMA", "LoadResult",
+    "PRICE_SUMMARY_SCHEMA", "benchmark_load_summary", "failure_history", "load_sequence", "price_load_summary", "FAILURE_LOG_SCHEMA", "LoadResult",
     "NO_NEW_DATA", "PRICE_STORE_SCHEMA", "compact_store", "conform_benchmark_feed",
     "conform_price_feed", "global_watermark", "incremental_extract", "load_failures",
     "load_ranges", "plan_benchmark_load", "plan_price_load", "run_benchmark_load",

@@ -12,6 +12,8 @@ A stored table is a folder of versions; each version is a folder of loads::
 * A rewrite (compaction, a replaced snapshot) writes a complete new version the
   same way; readers always take the highest complete version, so the old
   table is replaced in one step and the path being read is never overwritten.
+* Loads are numbered; a caller that may retry, such as a stream, names its loads
+  itself.  Publishing onto an existing name is an error.
 * A load may carry a small summary (for the price store: last date and row
   count per ticker) in ``load=<n>/_summary/``.  It is written into the staging
   folder before the rename, so data and summary are published together, and
@@ -30,15 +32,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from indexlens.sources.tables import _hadoop_path, path_exists
 
 _VERSION = re.compile(r"^version=(\d+)$")
-_LOAD = re.compile(r"^load=(\d+)$")
+_LOAD = re.compile(r"^load=([\w-]+)$")
 
 
-def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[int]:
+def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[str]:
     if not path_exists(spark, path):
         return []
     fs, hpath = _hadoop_path(spark, path)
@@ -46,8 +48,8 @@ def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[int]:
     for status in fs.listStatus(hpath):
         m = pattern.match(status.getPath().getName())
         if m and status.isDirectory():
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.append(m.group(1))
+    return sorted(out, key=lambda name: (name.isdigit(), int(name) if name.isdigit() else 0, name))
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -56,7 +58,8 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
     parent = hdst.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(hsrc, hdst):
+    # a rename onto an existing folder would move the source inside it
+    if fs.exists(hdst) or not fs.rename(hsrc, hdst):
         raise OSError(f"could not publish {src} as {dst}")
 
 
@@ -69,26 +72,21 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 def current_version(spark: SparkSession, table: str) -> int | None:
     versions = _children(spark, table, _VERSION)
-    return versions[-1] if versions else None
+    return int(versions[-1]) if versions else None
 
 
-def loads_of(spark: SparkSession, table: str) -> list[int]:
+def loads_of(spark: SparkSession, table: str) -> list[str]:
+    """Names of the current version's loads, numbered ones last and in order."""
     v = current_version(spark, table)
     return [] if v is None else _children(spark, f"{table}/version={v}", _LOAD)
 
 
-def read_stored(spark: SparkSession, table: str, schema: StructType,
-                with_load: bool = False) -> DataFrame:
+def read_stored(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The current version of a stored table; empty with ``schema`` if none."""
-    full = StructType(list(schema.fields) + [StructField("load", LongType(), True)])
     v = current_version(spark, table)
     if v is None or not loads_of(spark, table):
-        df = spark.createDataFrame([], full)
-    else:
-        df = (spark.read.schema(full)
-              .option("basePath", f"{table}/version={v}")
-              .parquet(f"{table}/version={v}"))
-    return df if with_load else df.drop("load")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/version={v}/load=*")
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -100,9 +98,9 @@ def _write_counted(df: DataFrame, path: str) -> int:
 
 
 def append_load(spark: SparkSession, df: DataFrame, table: str,
-                load_id: int | None = None,
+                load_id: str | None = None,
                 summarize: Callable[[DataFrame], DataFrame] | None = None
-                ) -> tuple[int, int | None]:
+                ) -> tuple[int, str | None]:
     """Append ``df`` as one load; returns (rows appended, load id or None).
 
     An empty result writes nothing.  With an explicit ``load_id`` an already
@@ -123,13 +121,14 @@ def append_load(spark: SparkSession, df: DataFrame, table: str,
         return 0, None
     if summarize is not None:
         summarize(spark.read.parquet(staging)).write.parquet(f"{staging}/_summary")
-    target = load_id if load_id is not None else (existing[-1] + 1 if existing else 0)
+    numbers = [int(name) for name in existing if name.isdigit()]
+    target = load_id if load_id is not None else str(max(numbers, default=-1) + 1)
     _rename(spark, staging, f"{table}/version={version}/load={target}")
     return n, target
 
 
 def read_summaries(spark: SparkSession, table: str, schema: StructType,
-                   load_id: int | None = None) -> DataFrame:
+                   load_id: str | None = None) -> DataFrame:
     """Summaries of the current version's loads (or of one load), read with
     one glob so the cost does not grow with a listing call per load."""
     loads = loads_of(spark, table)
@@ -138,11 +137,11 @@ def read_summaries(spark: SparkSession, table: str, schema: StructType,
     if not loads:
         return spark.createDataFrame([], schema)
     v = current_version(spark, table)
-    which = "*" if load_id is None else str(load_id)
+    which = "*" if load_id is None else load_id
     return spark.read.schema(schema).parquet(f"{table}/version={v}/load={which}/_summary")
 
 
-def has_load(spark: SparkSession, table: str, load_id: int) -> bool:
+def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
     return load_id in loads_of(spark, table)
 
 

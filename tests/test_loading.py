@@ -13,8 +13,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from indexlens.plans import loads
 from indexlens.sources import loading, store
 from indexlens.sources.schemas import BENCHMARK_BARS, PRICE_BARS
+from indexlens.streaming.feed_stream import start_price_stream
+from indexlens.streaming.landing import land_batches
 
 UTC = dt.timezone.utc
 NY = "America/New_York"
@@ -80,7 +83,7 @@ def test_catch_up_equals_one_by_one_and_simulation(spark, scratch_dir):
     one_by_one = f"{scratch_dir}/one"
     for i, batch in enumerate(LOAD_ORDER):
         loading.run_price_load(spark, feed.where(F.col("batch_id") == batch), one_by_one,
-                               load_id=i)
+                               load_id=f"run-{i}")
     catch_up = f"{scratch_dir}/all"
     result = loading.run_price_load(spark, feed, catch_up)
     assert _stored(spark, one_by_one) == expected
@@ -169,11 +172,38 @@ def test_union_batches_fills_missing_columns(spark):
     assert rows == [(1, "AAA", 1.0), (2, "BBB", None)]
 
 
-def test_single_load_plan_equals_the_general_plan(spark):
-    feed = loading.conform_price_feed(_feed(spark))
-    marks = spark.createDataFrame([("AAA", dt.date(2025, 1, 7))], "ticker string, last_date date")
-    for batch in LOAD_ORDER:
-        one = feed.where(F.col("batch_id") == batch)
-        a = sorted(tuple(r) for r in loading.plan_price_load(marks, one).collect())
-        b = sorted(tuple(r) for r in loading.plan_price_load(marks, one, single_load=True).collect())
-        assert a == b
+def test_a_batch_received_across_midnight_is_one_load(spark, scratch_dir):
+    # batch 2 begins before midnight UTC and ends after it, with an older date last
+    rows = [_bar(1, "AAA", 6, 1, 0, 10.0), _bar(2, "AAA", 8, 2, 23, 11.0),
+            _bar(3, "AAA", 7, 2, 25, 12.0)]
+    spark.createDataFrame(rows, PRICE_BARS).write.parquet(f"{scratch_dir}/t/price_bars.parquet")
+    got = loads.price_incremental_load_job(spark, f"{scratch_dir}/t", f"{scratch_dir}/work").collect()
+    assert sorted(r.bar_id for r in got) == [1, 2, 3]
+
+
+def test_failure_history_has_a_log_for_each_run(spark):
+    landed = spark.createDataFrame(
+        [(1, "AAA", dt.date(2025, 1, 6)), (2, "AAA", dt.date(2025, 1, 6)), (3, "AAA", dt.date(2025, 1, 7)),
+         (2, "BBB", dt.date(2025, 1, 2))], "run int, ticker string, date date")
+    # made-up fetch errors for the test
+    errors = spark.createDataFrame(
+        [(4, "AAA", "timeout", dt.datetime(2025, 2, 1), 1), (1, "BBB", "", dt.datetime(2025, 2, 1), 2)],
+        "run int, ticker string, error string, requested_at timestamp, error_id long")
+    asked = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
+    got = sorted(tuple(r) for r in loading.failure_history(asked, landed, errors).collect())
+    none = loading.NO_NEW_DATA
+    assert got == [(1, "BBB", ""), (2, "AAA", none), (3, "BBB", none), (4, "AAA", "timeout"), (4, "BBB", none)]
+
+
+def test_a_stream_continues_a_store_that_batch_loads_filled_and_compacted(spark, scratch_dir):
+    feed, path = _feed(spark), f"{scratch_dir}/store"
+    loading.run_price_load(spark, feed.where("batch_id = 10"), path)
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    land_batches(feed, landing, start=2, upto=2)
+    start_price_stream(spark, landing, path, checkpoint).awaitTermination()
+    loading.compact_store(spark, path, ["ticker", "date"], loading.PRICE_STORE_SCHEMA,
+                          loading.price_load_summary)
+    land_batches(feed, landing, start=3)
+    for _ in range(2):  # the second start finds nothing new
+        start_price_stream(spark, landing, path, checkpoint).awaitTermination()
+    assert _stored(spark, path) == simulate(ROWS)
