@@ -82,18 +82,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text with the end id after them."""
         words = text.replace("\n", " ").split(" ")
         known = self._known
-        new = [word for word in dict.fromkeys(words) if word not in known]
+        new = list(set(words).difference(known))
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = list(dict.fromkeys(words))
+            new = list(set(words))
         for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
+            known[word] = struct.pack(f"<{len(found)}I", *found.ids)
         return np.frombuffer(b"".join([*map(known.__getitem__, words), struct.pack("<I", END_ID)]), np.uint32)
 
 
