@@ -5,9 +5,10 @@ belonging to the domains.  Every document gets a rate, the expected number of
 times that it is used.  The rates are fitted by least squares so that the
 domains' expected token totals match the targets, and no rate is negative.
 
-The descent is distributed.  A step needs only the domains' totals at the
-current rates, one small aggregation, and a document's rate follows from its own
-probabilities and the steps so far.
+The descent is distributed.  Documents whose probabilities fall into the same
+cell of a fine grid share a rate, so their tokens are summed first.  A step needs
+only the domains' totals at the current rates, one small aggregation over the
+cells, and a document's rate follows from its cell and the steps so far.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexlens.llm.shipping import ship_package
-from indexlens.llm.text_classifier import fit_on_table, sample_labelled, text_features
+from indexlens.llm.text_classifier import fit_on_table, sample_labelled
 from indexlens.session import materialize
 
 #: Wanted share of tokens of each domain; the domains are the classes of the labelled table.
@@ -28,24 +29,26 @@ TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
 MAX_STEPS = 40
 #: Largest difference between a domain's share and its target at which the descent ends.
 TOLERANCE = 0.0005
+#: Probabilities are told apart in steps of one in so many; it bounds the number of cells.
+GRID = 128
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: int, id_col: str = "doc_id",
+def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``id_col``, ``tokens`` (words of the text) and ``posteriors``, one probability per domain.
 
-    ``labelled`` has the columns ``id_col``, ``text`` and ``label``, a number
-    below ``domains``.  Null texts count as empty.
+    ``labels`` has the columns ``id_col`` and ``label``, a number below ``domains``,
+    for some of the documents.  Null texts count as empty.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(
-        fit_on_table(sample_labelled(labelled.where("label IS NOT NULL"), id_col), domains))
+        fit_on_table(sample_labelled(docs, labels, id_col, text_col), domains))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                posteriors = model.value.predict(text_features(part.column(2).to_pylist()))
+                posteriors = model.value.predict(part.column(2).to_pylist())
                 offsets = np.arange(0, posteriors.size + 1, domains, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.ListArray.from_arrays(pa.array(offsets), pa.array(posteriors.ravel()))],
@@ -56,7 +59,6 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: int, id_col
         predict, f"`{id_col}` long, tokens long, posteriors array<double>")
 
 
-
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     """Add ``rate`` to the rows of ``domain_posteriors``.
 
@@ -64,11 +66,14 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     the one with the largest target.  An empty domain can't be filled; the rates
     then come as near to the targets as they can.
     """
-    wanted = np.array(targets) / sum(targets)
-    size, posteriors = len(targets), F.col("posteriors")
-    products = members.agg(*(F.sum(F.col("tokens") * F.get(posteriors, i) * F.get(posteriors, j)) for i in range(size)
-                             for j in range(size))).first()
+    wanted, size = np.array(targets) / sum(targets), len(targets)
+    cell = F.transform("posteriors", lambda p: F.round(p * GRID) / GRID)
+    cells = materialize(members.groupBy(cell.alias("cell")).agg(F.array(
+        *(F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))) for k in range(size))).alias("held")))
+    products = cells.agg(*(F.sum(F.get("cell", F.lit(i)) * F.get("held", F.lit(j))) for i in range(size)
+                           for j in range(size))).first()
     moments = np.array([x or 0.0 for x in products]).reshape(size, size)
+    moments = (moments + moments.T) / 2
     totals = moments.sum(1)
     if not totals.sum():
         return members.withColumn("rate", F.lit(1.0))
@@ -79,32 +84,31 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     step = 1 / np.linalg.eigvalsh(np.sqrt(np.outer(scale, scale)) * moments)[-1]
     moves: list[np.ndarray] = []
 
-    def rate() -> Column:
+    def rate(cell: Column) -> Column:
         if not moves:
             return F.lit(1.0)
         slopes = F.array(*(F.array(*(F.lit(float(x)) for x in move)) for move in moves))
-        dot = lambda move: sum((F.get(move, k) * F.get(posteriors, k) for k in range(size)), F.lit(0.0))
+        dot = lambda move: sum((F.get(move, F.lit(k)) * F.get(cell, F.lit(k)) for k in range(size)), F.lit(0.0))
         return F.aggregate(slopes, F.lit(1.0), lambda at, move: F.greatest(F.lit(0.0), at - dot(move)))
 
     for _ in range(MAX_STEPS):
-        reached = np.array(members.select(rate().alias("rate"), "tokens", "posteriors").agg(
-            *(F.sum(F.col("rate") * F.col("tokens") * F.get(posteriors, k)) for k in range(size))).first(), float)
+        reached = np.array(cells.select(rate(F.col("cell")).alias("rate"), "held").agg(
+            *(F.sum(F.col("rate") * F.get("held", F.lit(k))) for k in range(size))).first(), float)
         if np.abs(reached / max(reached.sum(), 1e-9) - wanted).max() <= TOLERANCE:
             break
         moves.append(step * scale * (reached - goal))
-    return members.withColumn("rate", rate())
+    return members.withColumn("rate", rate(cell))
 
 
-def labelled_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Labelled documents with their domain: 0 clean, 1 low quality, 2 toxic."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled ids with their domain: 0 clean, 1 low quality, 2 toxic."""
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("label")), "doc_id")
+    return spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", domain.alias("label"))
 
 
 def mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rates of documents for ``TARGETS``."""
-    members = materialize(domain_posteriors(docs, labelled_domains(spark, docs, tables_dir), len(TARGETS)))
+    members = materialize(domain_posteriors(docs, domain_labels(spark, tables_dir), len(TARGETS)))
     return fit_rates(members, list(TARGETS.values()))
 
 

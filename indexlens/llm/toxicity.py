@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexlens.llm.shipping import ship_package
-from indexlens.llm.text_classifier import fit_on_table, sample_labelled, text_features
+from indexlens.llm.text_classifier import fit_on_table, sample_labelled
 
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
@@ -152,17 +152,17 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return model
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text: ``id_col``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
-    ``labelled`` has the columns ``id_col``, ``text`` and ``label`` (1 = toxic);
-    the classifier is fitted on a bounded sample of it.  A null text counts as
+    ``labels`` has the columns ``id_col`` and ``label`` (1 = toxic) for some of the
+    documents; the classifier is fitted on a bounded sample of these.  A null text counts as
     empty.  With no labelled rows every text scores 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
     trigrams = character_model(docs, text_col)
-    sample = sample_labelled(labelled.where("label IS NOT NULL"), id_col)
+    sample = sample_labelled(docs, labels, id_col, text_col)
     model = spark.sparkContext.broadcast((trigrams, fit_on_table(sample, 2, Restorer(trigrams).restore_all)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +172,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 restored = restorer.restore_all(part.column(1).to_pylist())
-                scores = classifier.predict(text_features(restored))[:, 1]
+                scores = classifier.predict(restored)[:, 1]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
                     names=[id_col, "score", "predicted"])
@@ -186,5 +186,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
-    labelled = docs.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    return score_toxicity(docs, labelled).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return score_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label"))).select("doc_id", held_out.alias("held_out"), "score", "predicted")
