@@ -57,14 +57,14 @@ def sector_volatility_rank(vol: DataFrame) -> DataFrame:
     return stats.average_rank(med, ["year"], "m").select("year", "sector", "rank")
 
 
-def tenure_histogram(tenure: DataFrame, bins: int = 30) -> DataFrame:
-    """Equal-width bins of ``tenure_in_years`` over every span."""
-    return stats.equal_width_histogram(tenure, "tenure_in_years", bins)
+def tenure_histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
+    """Equal-width bins of tenure over every span, from the spans' counts per length."""
+    return stats.equal_width_histogram(counts, "tenure_in_years", bins, "n_spans")
 
 
-def tenure_median(tenure: DataFrame) -> DataFrame:
-    """Median tenure over all spans (duplicates kept)."""
-    return stats.exact_median(tenure, "tenure_in_years")
+def tenure_median(counts: DataFrame) -> DataFrame:
+    """Median tenure over all spans, from their counts per length."""
+    return stats.exact_median(counts, "tenure_in_years", count_col="n_spans")
 
 
 def tenure_median_approx(tenure: DataFrame) -> DataFrame:

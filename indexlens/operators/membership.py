@@ -102,13 +102,12 @@ def interior_events(sequenced: DataFrame) -> DataFrame:
     return sequenced.where(~(leading_exit | trailing_entry))
 
 
-def paired_spans_all(interior: DataFrame) -> DataFrame:
-    """Every ordered pair (a, b) of a ticker's interior events with
-    a.event_date <= b.event_date (a = b included) as a span.
+def paired_span_counts(interior: DataFrame) -> DataFrame:
+    """Distinct spans of :func:`paired_spans_all` with ``n_spans``, the number
+    of event pairs that each stands for.
 
-    Events are first counted per (ticker, date); the self-join then runs on
-    distinct dates only, and each date pair is repeated count_a * count_b
-    times, the number of event pairs it stands for.
+    Events are first counted per (ticker, date), so the self-join runs on
+    distinct dates only.
     """
     per_date = interior.groupBy("ticker", "event_date").agg(F.count(F.lit(1)).alias("n"))
     a = per_date.select("ticker", F.col("event_date").alias("start_date"), F.col("n").alias("n_a"))
@@ -116,8 +115,16 @@ def paired_spans_all(interior: DataFrame) -> DataFrame:
                         F.col("n").alias("n_b"))
     pairs = a.join(b, (F.col("ticker") == F.col("_b_ticker"))
                    & (F.col("start_date") <= F.col("end_date")), "inner")
-    copies = F.explode(F.array_repeat(F.lit(True), (F.col("n_a") * F.col("n_b")).cast("int")))
-    return pairs.select("ticker", "start_date", "end_date", copies.alias("_copy")).drop("_copy")
+    return pairs.select("ticker", "start_date", "end_date",
+                        (F.col("n_a") * F.col("n_b")).alias("n_spans"))
+
+
+def paired_spans_all(interior: DataFrame) -> DataFrame:
+    """Every ordered pair (a, b) of a ticker's interior events with
+    a.event_date <= b.event_date (a = b included) as a span."""
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("n_spans").cast("int")))
+    return paired_span_counts(interior).select(
+        "ticker", "start_date", "end_date", copies.alias("_copy")).drop("_copy")
 
 
 def paired_spans_adjacent(interior: DataFrame) -> DataFrame:
@@ -161,6 +168,26 @@ def open_spans(staged_members: DataFrame, as_of: _dt.date) -> DataFrame:
         F.lit(as_of).alias("end_date"))
 
 
+def _spans_of_members(spans: DataFrame, constituents: DataFrame) -> DataFrame:
+    """Add ``sector`` and ``tenure_in_years`` to the spans of current members."""
+    members = constituents.distinct().select(F.col("symbol").alias("ticker"),
+                                             F.col("gics_sector").alias("sector"))
+    kept = spans.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                       & (F.col("start_date") != F.col("end_date")))
+    years = F.datediff("end_date", "start_date") / F.lit(DAYS_PER_YEAR)
+    return kept.join(members, "ticker", "inner").withColumn("tenure_in_years", years)
+
+
+def tenure_counts(sequenced: DataFrame, open_: DataFrame, constituents: DataFrame) -> DataFrame:
+    """``tenure_in_years`` and ``n_spans``: how many spans of the all-pairs
+    :func:`member_tenure` have each length.  No span is repeated on the way."""
+    single = leading_exit_spans(sequenced).unionByName(open_.select("ticker", "start_date", "end_date"))
+    spans = paired_span_counts(interior_events(sequenced)).unionByName(
+        single.withColumn("n_spans", F.lit(1).cast("long")))
+    return (_spans_of_members(spans, constituents)
+            .groupBy("tenure_in_years").agg(F.sum("n_spans").alias("n_spans")))
+
+
 def member_tenure(historical: DataFrame, open_: DataFrame, constituents: DataFrame) -> DataFrame:
     """All spans of current members with ``tenure_in_years``.
 
@@ -169,10 +196,5 @@ def member_tenure(historical: DataFrame, open_: DataFrame, constituents: DataFra
     """
     spans = historical.select("ticker", "start_date", "end_date").unionByName(
         open_.select("ticker", "start_date", "end_date"))
-    members = constituents.distinct().select(F.col("symbol").alias("ticker"),
-                                             F.col("gics_sector").alias("sector"))
-    kept = spans.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                       & (F.col("start_date") != F.col("end_date")))
-    years = F.datediff("end_date", "start_date") / F.lit(DAYS_PER_YEAR)
-    return kept.join(members, "ticker", "inner").select(
-        "ticker", "sector", "start_date", "end_date", years.alias("tenure_in_years"))
+    return _spans_of_members(spans, constituents).select(
+        "ticker", "sector", "start_date", "end_date", "tenure_in_years")

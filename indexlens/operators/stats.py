@@ -31,15 +31,17 @@ from indexlens.session import materialize
 APPROX_ACCURACY = 10000
 
 
-def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
+def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30,
+                          count_col: str | None = None) -> DataFrame:
     """Counts of non-NULL ``value_col`` in ``bins`` equal-width bins.
 
     Bin i covers [lo + i*w, lo + (i+1)*w) with w = (hi - lo) / bins; the last
     bin also holds hi.  When all values are equal the range is widened by 0.5
     on each side.  Output: ``bin, lo, hi, n`` for every bin, or no rows when
-    there are no values.
+    there are no values.  With ``count_col`` a row stands for that many values.
     """
-    v = values.select(F.col(value_col).alias("v")).where(F.col("v").isNotNull())
+    times = F.col(count_col) if count_col else F.lit(1)
+    v = values.select(F.col(value_col).alias("v"), times.alias("times")).where(F.col("v").isNotNull())
     bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(F.struct(
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi")))
@@ -56,7 +58,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) ->
     settled = (F.when((guess > 0) & (F.col("v") < edge(guess)), guess - 1)
                .when((guess < bins - 1) & (F.col("v") >= edge(guess + 1)), guess + 1)
                .otherwise(guess))
-    counts = v.select(settled.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = v.select(settled.alias("bin"), "times").groupBy("bin").agg(F.sum("times").alias("n"))
     spark = values.sparkSession
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     hi_edge = F.when(F.col("bin") == bins - 1, hi_s).otherwise(edge(F.col("bin") + 1))
@@ -76,16 +78,17 @@ def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str], how: st
     return left.join(renamed, same, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def _positions(values: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
+def _positions(values: DataFrame, keys: Sequence[str], value_col: str,
+               times: Column | None = None) -> DataFrame:
     """One row per group and distinct non-NULL value: ``(*keys, value_col, _c,
     _start, _n)``, with the value's count, the number of smaller values in its
-    group and the group's size.
+    group and the group's size.  A row counts ``times`` times, once by default.
 
     The slices are stored, because range bounds come from a sample and every
     reader must see the same ones.
     """
     counts = (values.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col)
-              .agg(F.count(F.lit(1)).alias("_c")))
+              .agg(F.sum(F.lit(1) if times is None else times).alias("_c")))
     slices = materialize(counts.repartitionByRange(*keys, value_col)
                          .withColumn("_slice", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
@@ -99,13 +102,16 @@ def _positions(values: DataFrame, keys: Sequence[str], value_col: str) -> DataFr
 
 
 def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
-                    names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+                    names: Sequence[str], groups: Sequence[str] = (),
+                    count_col: str | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at p * (n - 1) of the sorted
     non-NULL values (as NumPy's default), one row per group with at least one
-    value."""
+    value.  With ``count_col`` a row stands for that many values."""
     keys = list(groups) or ["_all"]
     cols = [F.col(g) for g in groups] or [F.lit(0).alias("_all")]
-    placed = _positions(values.select(*cols, F.col(value_col).alias("_v")), keys, "_v")
+    times = F.col(count_col) if count_col else F.lit(1)
+    placed = _positions(values.select(*cols, F.col(value_col).alias("_v"), times.alias("_times")),
+                        keys, "_v", F.col("_times"))
 
     def value_at(position: Column) -> Column:
         held = (F.col("_start") <= position) & (position < F.col("_start") + F.col("_c"))
@@ -121,10 +127,10 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float],
 
 
 def exact_median(values: DataFrame, value_col: str, groups: Sequence[str] = (),
-                 alias: str = "median") -> DataFrame:
+                 alias: str = "median", count_col: str | None = None) -> DataFrame:
     """Middle value, or mean of the two middle values, of the non-NULL values;
     without groups exactly one row (NULL when there are no values)."""
-    med = exact_quantiles(values, value_col, [0.5], [alias], groups)
+    med = exact_quantiles(values, value_col, [0.5], [alias], groups, count_col)
     if groups:
         return med
     value = med.select(F.col(alias)).scalar()

@@ -79,6 +79,13 @@ def tenure_of(spark: SparkSession, tables_dir: str, pairing: str = "all_pairs",
     return membership.member_tenure(hist, open_, t.constituents)
 
 
+def tenure_counts_of(spark: SparkSession, tables_dir: str,
+                     as_of: _dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    open_ = membership.open_spans(staging.stage_members(t.constituents), as_of)
+    return membership.tenure_counts(sequenced_of(spark, tables_dir), open_, t.constituents)
+
+
 # --- staging ----------------------------------------------------------------
 
 def stage_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,8 +221,11 @@ def return_concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_composition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members per sector and their share."""
-    return marts.sector_composition(RawTables(spark, tables_dir).constituents)
+    """Members per sector and their share, published as the temporary view
+    ``sector_composition``."""
+    composition = marts.sector_composition(RawTables(spark, tables_dir).constituents)
+    composition.createOrReplaceTempView("sector_composition")
+    return spark.table("sector_composition")
 
 
 # --- membership -------------------------------------------------------------
@@ -294,11 +304,11 @@ def sector_volatility_rank_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def tenure_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.tenure_histogram(materialize(tenure_of(spark, tables_dir)))
+    return analytics.tenure_histogram(materialize(tenure_counts_of(spark, tables_dir)))
 
 
 def tenure_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.tenure_median(materialize(tenure_of(spark, tables_dir)))
+    return analytics.tenure_median(tenure_counts_of(spark, tables_dir))
 
 
 def tenure_median_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:

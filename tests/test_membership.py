@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
+from collections import Counter
 
-from indexlens.operators import membership, staging
+import pytest
+
+from indexlens.operators import analytics, membership, staging
 
 D = dt.date
 
@@ -119,3 +123,19 @@ def test_adjacent_pairing_with_repeated_entries(spark):
     # entry, entry, exit: only the second entry is followed by the exit
     assert _spans(membership.paired_spans_adjacent(interior)) == [
         ("AAA", D(2000, 1, 1), D(2005, 1, 1))]
+
+
+def test_tenure_counts_equal_the_repeated_spans(spark):
+    d = D
+    events = [("A", d(2001, 1, 1), 1)] * 3 + [("A", d(2004, 1, 1), 2)] * 2 + [
+        ("A", d(2009, 1, 1), 1), ("B", d(1990, 1, 1), 2), ("C", d(2000, 1, 1), 1), ("C", d(2002, 1, 1), 2)]
+    sequenced = membership.sequence_events(spark.createDataFrame(events, "ticker string, event_date date, event int"))
+    open_ = spark.createDataFrame([("A", "X", d(2009, 1, 1), d(2020, 1, 1)), ("B", "X", None, d(2020, 1, 1))],
+                                  "ticker string, sector string, start_date date, end_date date")
+    members = spark.createDataFrame([("A", "X"), ("B", "X")], "symbol string, gics_sector string")
+    spans = membership.member_tenure(membership.historical_spans(sequenced), open_, members)
+    counts = membership.tenure_counts(sequenced, open_, members)
+    expected = Counter(r.tenure_in_years for r in spans.collect())
+    assert {r.tenure_in_years: r.n_spans for r in counts.collect()} == expected
+    assert max(expected.values()) == 6
+    assert analytics.tenure_median(counts).first()["median"] == pytest.approx(statistics.median(expected.elements()))
