@@ -5,10 +5,11 @@ belonging to the domains.  Every document gets a rate, the expected number of
 times that it is used.  The rates are fitted by least squares so that the
 domains' expected token totals match the targets, and no rate is negative.
 
-The descent is distributed.  Documents whose probabilities fall into the same
-cell of a fine grid share a rate, so their tokens are summed first.  A step needs
-only the domains' totals at the current rates, one small aggregation over the
-cells, and a document's rate follows from its cell and the steps so far.
+The fit is distributed.  Besides the squared misses, changing a rate has a small
+price.  The best rate of a document is then 1 plus a weighted sum of its
+probabilities, or 0 if that is negative, with one weight per domain for the whole
+table.  Newton's method finds the weights; a step needs a few sums over the
+documents.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from indexlens.session import materialize
 
 #: Wanted share of tokens of each domain; the domains are the classes of the labelled table.
 TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
-MAX_STEPS = 40
-#: Largest difference between a domain's share and its target at which the descent ends.
+#: Largest difference between a domain's share and its target at which the targets count as reached.
 TOLERANCE = 0.0005
-#: Probabilities are told apart in steps of one in so many; it bounds the number of cells.
-GRID = 128
+#: Prices of changing rates, tried in turn until the targets are reached.
+PRICES = (1e-3, 1e-5, 1e-7)
+#: Sums over the documents that finding the best rates for one price may take; it takes about ten.
+MAX_SUMS = 200
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, id_col: str = "doc_id",
@@ -63,41 +65,58 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     """Add ``rate`` to the rows of ``domain_posteriors``.
 
     The wanted total is the largest that needs no repeats of the main domain,
-    the one with the largest target.  An empty domain can't be filled; the rates
-    then come as near to the targets as they can.
+    the one with the largest target.  If no rates reach the targets, as with an
+    empty domain, they come as near as they can, but documents aren't repeated to
+    gain less than ``TOLERANCE``.  An error is raised if the best rates aren't found.
     """
+    members = materialize(members)
     wanted, size = np.array(targets) / sum(targets), len(targets)
-    cell = F.transform("posteriors", lambda p: F.round(p * GRID) / GRID)
-    cells = materialize(members.groupBy(cell.alias("cell")).agg(F.array(
-        *(F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))) for k in range(size))).alias("held")))
-    products = cells.agg(*(F.sum(F.get("cell", F.lit(i)) * F.get("held", F.lit(j))) for i in range(size)
-                           for j in range(size))).first()
-    moments = np.array([x or 0.0 for x in products]).reshape(size, size)
-    moments = (moments + moments.T) / 2
-    totals = moments.sum(1)
-    if not totals.sum():
+    chance = [F.get("posteriors", F.lit(k)) for k in range(size)]
+    tokens, *held = members.agg(F.sum("tokens"), *(F.sum(F.col("tokens") * p) for p in chance)).first()
+    if not tokens:
         return members.withColumn("rate", F.lit(1.0))
     main = int(np.argmax(wanted))
-    goal = wanted * totals[main] / wanted[main]
-    # Errors count relative to each domain's goal; then no domain is too small to matter.
-    scale = 1 / np.maximum(goal, 1e-9)
-    step = 1 / np.linalg.eigvalsh(np.sqrt(np.outer(scale, scale)) * moments)[-1]
-    moves: list[np.ndarray] = []
-
-    def rate(cell: Column) -> Column:
-        if not moves:
-            return F.lit(1.0)
-        slopes = F.array(*(F.array(*(F.lit(float(x)) for x in move)) for move in moves))
-        dot = lambda move: sum((F.get(move, F.lit(k)) * F.get(cell, F.lit(k)) for k in range(size)), F.lit(0.0))
-        return F.aggregate(slopes, F.lit(1.0), lambda at, move: F.greatest(F.lit(0.0), at - dot(move)))
-
-    for _ in range(MAX_STEPS):
-        reached = np.array(cells.select(rate(F.col("cell")).alias("rate"), "held").agg(
-            *(F.sum(F.col("rate") * F.get("held", F.lit(k))) for k in range(size))).first(), float)
-        if np.abs(reached / max(reached.sum(), 1e-9) - wanted).max() <= TOLERANCE:
-            break
-        moves.append(step * scale * (reached - goal))
-    return members.withColumn("rate", rate(cell))
+    goal = wanted * (held[main] / tokens / wanted[main] or 1.0)
+    # Misses count relative to each domain's goal; then no domain is too small to matter.
+    scale = np.maximum(goal, TOLERANCE * goal.sum())
+
+    def rate(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((p * float(x) for p, x in zip(chance, weights)), F.lit(1.0)))
+
+    def measure(weights: np.ndarray, price: float) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Value, slope and curvature of the convex function that the best weights minimize, and the domains' totals."""
+        used = members.select((F.col("tokens") / float(tokens)).alias("part"), rate(weights).alias("rate"), "posteriors")
+        part, at = F.col("part"), F.col("rate")
+        found = used.where("rate > 0").agg(
+            F.sum(part * at * at), *(F.sum(part * at * p) for p in chance),
+            *(F.sum(part * p * q) for p in chance for q in chance)).first()
+        sums = np.array([x or 0.0 for x in found])
+        totals, curves = sums[1:size + 1], sums[size + 1:].reshape(size, size)
+        value = sums[0] / 2 - weights @ goal + price * (weights**2 @ scale) / 2
+        return value, totals - goal + price * weights * scale, curves + np.diag(price * scale), totals
+
+    weights = np.zeros(size)
+    tried: list[tuple[float, np.ndarray]] = []
+    for price in PRICES:
+        value, slope, curves, totals = measure(weights, price)
+        move, sums = -np.linalg.solve(curves, slope), 1
+        while np.abs(slope).max() > TOLERANCE / 1000 * goal.sum():
+            if sums == MAX_SUMS:
+                raise RuntimeError(f"no best rates found after {sums} sums over the documents")
+            found = measure(weights + move, price)
+            sums += 1
+            if found[0] > value + 1e-4 * (slope @ move) + 1e-12 * abs(value):
+                move = move / 2
+                continue
+            weights = weights + move
+            value, slope, curves, totals = found
+            move = -np.linalg.solve(curves, slope)
+        miss = np.abs(totals / max(totals.sum(), 1e-9) - wanted).max()
+        if miss <= TOLERANCE:
+            return members.withColumn("rate", rate(weights))
+        tried.append((miss, weights))
+    least = min(miss for miss, _ in tried)
+    return members.withColumn("rate", rate(next(found for miss, found in tried if miss <= least + TOLERANCE)))
 
 
 def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +127,7 @@ def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rates of documents for ``TARGETS``."""
-    members = materialize(domain_posteriors(docs, domain_labels(spark, tables_dir), len(TARGETS)))
+    members = domain_posteriors(docs, domain_labels(spark, tables_dir), len(TARGETS))
     return fit_rates(members, list(TARGETS.values()))
 
 
