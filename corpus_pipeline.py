@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept and returns those
 that go on, as they are to be used from then on.  The last stage returns tokens.
+
+Ids may be null or repeated, so the stages tell rows apart by a key of their own.
+The first stage adds it, and the mixing stage drops it.
 """
 
 from __future__ import annotations
@@ -18,17 +21,29 @@ from indexlens.session import materialize
 
 #: Text that takes the place of a secret.
 REDACTED = "[secret]"
+#: Column with a number that is unique among the rows of a stage.
+KEY = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a stored key."""
+    return docs if KEY in docs.columns else materialize(docs.withColumn(KEY, F.monotonically_increasing_id()))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop rejected documents, and the failed lines of the others."""
     kept = quality_report(docs).where("kept")
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
+        *docs.columns, F.monotonically_increasing_id().alias(KEY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, that with the smallest id."""
+    docs = _keyed(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
+    kept = (near_duplicate_groups(docs, KEY).join(docs.select(KEY, "doc_id"), KEY)
+            .groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{KEY}"))
+    return docs.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def _redact(text: Column, spans: Column) -> Column:
@@ -44,17 +59,19 @@ def _redact(text: Column, spans: Column) -> Column:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets; every document stays."""
-    spans = find_secrets(docs).where(F.size("spans") > 0)
+    docs = _keyed(docs)
+    spans = find_secrets(docs, KEY).where(F.size("spans") > 0)
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_redact(F.col("text"), F.col("spans")))
-    return (docs.join(spans, "doc_id", "left").withColumn("text", text)
+    return (docs.join(spans, KEY, "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each document with its rate as the probability, decided by a hash of its id."""
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    chosen = mixing_rates(spark, docs, tables_dir).where(chance < F.col("rate")).select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi")
+    """Keep each document with its rate as the probability, decided by a hash of its key."""
+    docs = _keyed(docs)
+    chance = F.pmod(F.xxhash64(KEY), F.lit(1 << 20)) / (1 << 20)
+    chosen = mixing_rates(spark, docs, tables_dir, KEY).where(chance < F.col("rate")).select(KEY)
+    return docs.join(chosen, KEY, "left_semi").drop(KEY)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

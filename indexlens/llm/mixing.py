@@ -36,12 +36,14 @@ MAX_SUMS = 200
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``id_col``, ``tokens`` (words of the text) and ``posteriors``, one probability per domain.
+                      text_col: str = "text", key_col: str | None = None) -> DataFrame:
+    """``key_col``, ``tokens`` (words of the text) and ``posteriors``, one probability per domain.
 
     ``labels`` has the columns ``id_col`` and ``label``, a number below ``domains``,
-    for some of the documents.  Null texts count as empty.
+    for some of the documents.  Null texts count as empty.  ``key_col`` is the number
+    that names a row in the result, ``id_col`` by default.
     """
+    key_col = key_col or id_col
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(
         fit_on_table(sample_labelled(docs, labels, id_col, text_col), domains))
@@ -54,11 +56,11 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, id_col:
                 offsets = np.arange(0, posteriors.size + 1, domains, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.ListArray.from_arrays(pa.array(offsets), pa.array(posteriors.ravel()))],
-                    names=[id_col, "tokens", "posteriors"])
+                    names=[key_col, "tokens", "posteriors"])
 
     tokens = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")).cast("long")
-    return docs.select(F.col(id_col).cast("long").alias(id_col), tokens.alias("tokens"), text_col).mapInArrow(
-        predict, f"`{id_col}` long, tokens long, posteriors array<double>")
+    return docs.select(F.col(key_col).cast("long").alias(key_col), tokens.alias("tokens"), text_col).mapInArrow(
+        predict, f"`{key_col}` long, tokens long, posteriors array<double>")
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
@@ -125,9 +127,9 @@ def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", domain.alias("label"))
 
 
-def mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Rates of documents for ``TARGETS``."""
-    members = domain_posteriors(docs, domain_labels(spark, tables_dir), len(TARGETS))
+def mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, key_col: str = "doc_id") -> DataFrame:
+    """Rates of documents for ``TARGETS``, with ``key_col`` to name the rows."""
+    members = domain_posteriors(docs, domain_labels(spark, tables_dir), len(TARGETS), key_col=key_col)
     return fit_rates(members, list(TARGETS.values()))
 
 
