@@ -4,7 +4,7 @@ Each stage takes the documents that the one before it kept and returns those
 that go on, as they are to be used from then on.  The last stage returns tokens.
 
 Ids may be null or repeated, so the stages tell rows apart by a key of their own.
-The first stage adds it, and the mixing stage drops it.
+The first stage adds it, and the mixing stage, which repeats rows, drops it.
 """
 
 from __future__ import annotations
@@ -67,11 +67,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each document with its rate as the probability, decided by a hash of its key."""
+    """Repeat or drop documents so that each is used as often as its rate says, on average.
+
+    A document is used once for each whole unit of its rate, and once more with the
+    rest as the probability, decided by a hash of its key.
+    """
     docs = _keyed(docs)
     chance = F.pmod(F.xxhash64(KEY), F.lit(1 << 20)) / (1 << 20)
-    chosen = mixing_rates(spark, docs, tables_dir, KEY).where(chance < F.col("rate")).select(KEY)
-    return docs.join(chosen, KEY, "left_semi").drop(KEY)
+    uses = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    used = mixing_rates(spark, docs, tables_dir, KEY).select(KEY, uses.alias("_uses")).where("_uses > 0")
+    return (docs.join(used, KEY).withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
+            .drop(KEY, "_uses", "_use"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
