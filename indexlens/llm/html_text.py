@@ -2,8 +2,10 @@
 
 Markup is stripped so that every block element gives a line.  Text lengths are
 summed over a sliding window of lines.  Text surges where the main content
-begins and dives where it ends; the lines in between are kept.  Links, and lines
-in elements that mark themselves as page furniture, have no length.
+begins and dives for the last time where it ends; all lines in between are kept.
+Links outside paragraphs and headings have no length.  Elements that mark
+themselves as page furniture give no lines.  If a page has an element for its
+main content, that element sets the borders.
 """
 
 from __future__ import annotations
@@ -19,11 +21,9 @@ from pyspark.sql import functions as F
 
 from indexlens.llm.shipping import ship_package
 
-#: Lines in a window, and the text that a window needs to open a region on a page without a content element.
+#: Lines in a window, and the text that a window needs to begin the content of a page without a content element.
 WINDOW = 3
 SURGE = 80
-#: A region is kept if it has this share of the largest region's text.
-KEPT_SHARE = 0.25
 
 #: Elements whose content is never text of the page.
 DROPPED = "script|style|noscript|template|svg|title|textarea|select|iframe|object|math"
@@ -35,6 +35,8 @@ FURNITURE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer"
     " header masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar"
     " social sponsored subscribe toolbar widget complementary contentinfo search".split())
+#: Blocks of running text, in which links count as text; menus use others.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "figcaption"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
              " strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -70,18 +72,18 @@ def _is_furniture(tag: str, attributes: str, content: bool) -> bool:
 
 
 def page_lines(html: str) -> list[Line]:
-    """One line per block with text, with its length outside links (0 for furniture)."""
+    """One line per block with text outside furniture; links have a length only in running text."""
     lines: list[Line] = []
     stack = [_Open("", False, False)]
     parts: list[str] = []
-    linked, in_link = 0, False
+    linked, in_link, block = 0, False, ""
 
     def close_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        if text:
-            length = 0 if stack[-1].furniture else max(0, len(text) - linked)
-            lines.append(Line("" if stack[-1].furniture else text, length, stack[-1].content))
+        if text and not stack[-1].furniture:
+            length = len(text) if block in PROSE else max(0, len(text) - linked)
+            lines.append(Line(text, length, stack[-1].content))
         parts.clear()
         linked = 0
 
@@ -100,6 +102,7 @@ def page_lines(html: str) -> list[Line]:
                 if closing or tag in VOID or not _is_furniture(tag, attributes, False):
                     continue
             close_line()
+            block = "" if closing else tag
             if tag in VOID or tag in LOOSE:
                 continue
             if closing:
@@ -117,22 +120,15 @@ def page_lines(html: str) -> list[Line]:
 def main_text(html: str | None) -> str:
     """Blocks of the main text joined by blank lines; empty if there is none."""
     lines = page_lines(html or "")
-    marked = any(line.content and line.length for line in lines)
-    lengths = [line.length if line.content or not marked else 0 for line in lines]
-    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
-    regions: list[tuple[int, int]] = []
-    begin = None
-    for i, total in enumerate([*sums, 0]):
-        if begin is None and i < len(lengths) and lengths[i] and total >= (1 if marked else SURGE):
-            begin = i
-        elif begin is not None and not total:
-            regions.append((begin, i))
-            begin = None
-    if not regions and any(lengths):
-        regions = [(0, len(lines))]
-    weights = [sum(lengths[a:b]) for a, b in regions]
-    kept = [region for region, weight in zip(regions, weights) if marked or weight >= KEPT_SHARE * max(weights)]
-    return "\n\n".join(line.text for a, b in kept for line in lines[a:b] if line.text and (line.content or not marked))
+    if any(line.content and line.length for line in lines):
+        kept = [line for line in lines if line.content]
+    else:
+        lengths = [line.length for line in lines]
+        texts = [i for i, length in enumerate(lengths) if length]
+        begin = next((i for i in texts if sum(lengths[i:i + WINDOW]) >= SURGE), None)
+        # A page with little text has no surge; all of it is kept.
+        kept = lines[begin:texts[-1] + 1] if begin is not None else lines if texts else []
+    return "\n\n".join(line.text for line in kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
