@@ -33,11 +33,12 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Log-probability that a writer put a look-alike for a letter, or repeated one.
 DISGUISE_COST = -1.0
 
-#: Mixed letters and look-alikes, letters repeated three times or more, and single letters in a row.
+_SIGN = r"(?:[^\W_]|[@$!|+])"
+#: Words that mix letters and look-alikes, letters repeated three times or more, and single characters in a row.
 DISGUISED = re.compile(
-    r"(?<!\w)(?:[^\W\d_]++(?:[0-9@$!|+]+[^\W\d_]++)+|[0-9@$]{1,3}[^\W\d_]++(?:[0-9@$!|+]+[^\W\d_]++)+"
-    r"|[0-9@$]{1,3}[^\W\d_]{2,}|(?=[^\W\d_]*?([^\W\d_])\1\1)[^\W\d_]++"
-    r"|(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w))")
+    rf"(?<![^\W_])(?<![@$!|+])(?:(?:[^\W\d_]++(?=[0-9@$!|+])|[0-9@$!|+]++(?=[^\W\d_])){_SIGN}++"
+    rf"|(?=[^\W\d_]*?([^\W\d_])\1\1)[^\W\d_]++"
+    rf"|(?P<spaced>(?:{_SIGN}[ .*_-]){{2,}}{_SIGN}(?!{_SIGN})))")
 
 #: Symbols of the language model: 0 for a word's edge, 1 to 26 for the letters, 27 for others.
 _SIZE = 28
@@ -61,9 +62,11 @@ def maybe_disguised(texts: list[str]) -> np.ndarray:
     joined = joined[(joined & 0xC0) != 0x80]  # one byte per character
     letter, gap, size = _LETTER[joined], _SEPARATOR[joined], len(joined) - 7
     at = lambda flags, k: flags[k:size + k]
-    hits = at(_LOOKALIKE[joined], 0) & at(letter, 1)
+    lookalike = _LOOKALIKE[joined]
+    sign = letter | lookalike
+    hits = (at(lookalike, 0) & at(letter, 1)) | (at(letter, 0) & at(lookalike, 1))
     hits |= at(letter, 0) & (at(joined, 0) == at(joined, 1)) & (at(joined, 1) == at(joined, 2))
-    hits |= at(letter, 0) & at(gap, 1) & at(letter, 2) & at(gap, 3) & at(letter, 4) & at(gap, 5)
+    hits |= at(sign, 0) & at(gap, 1) & at(sign, 2) & at(gap, 3) & at(sign, 4) & ~at(sign, 5)
     before = np.concatenate([[0], np.cumsum(hits)])
     bounds = np.minimum(np.cumsum([0] + [len(text) + 1 for text in texts]), size)
     return before[bounds[1:]] > before[bounds[:-1]]
@@ -77,8 +80,8 @@ class Restorer:
         self._scores = np.log(counts / counts.sum(2, keepdims=True)).tolist()
         self._read = lru_cache(1 << 16)(self._viterbi)
 
-    def _viterbi(self, word: str) -> str:
-        """Likeliest reading of a lower-case word without separators.
+    def _viterbi(self, word: str) -> tuple[float, str]:
+        """Score and text of the likeliest reading of a lower-case word without separators.
 
         A state is the last two symbols and the last character read.  It keeps
         its best score and reading.
@@ -86,8 +89,8 @@ class Restorer:
         runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", word)]
         states = {(0, 0): (0.0, "")}
         for char, times in runs:
-            letters = [(char, 0.0)] if char.isalpha() else [(x, DISGUISE_COST) for x in LOOKALIKES.get(char, char)]
-            options = []
+            letters = [(char, 0.0)] if char.isalpha() else [(x, DISGUISE_COST) for x in LOOKALIKES.get(char, "")]
+            options = [] if char.isalpha() else [(char * times, 0.0)]
             for letter, cost in letters:
                 if times < 3:
                     options.append((letter * times, cost * times))
@@ -104,7 +107,7 @@ class Restorer:
                     if (x, y) not in following or total > following[x, y][0]:
                         following[x, y] = (total, read + text)
             states = following
-        return max((score + self._scores[a][b][0], read) for (a, b), (score, read) in states.items())[1]
+        return max((score + self._scores[a][b][0], read) for (a, b), (score, read) in states.items())
 
     def restore_all(self, texts: list[str | None]) -> list[str]:
         """The texts with each disguised spelling replaced by its reading."""
@@ -112,7 +115,20 @@ class Restorer:
         return [self.restore(text) if maybe else text for text, maybe in zip(texts, maybe_disguised(texts))]
 
     def restore(self, text: str) -> str:
-        return DISGUISED.sub(lambda m: self._read(re.sub(r"[ .*_-]", "", m[0].lower())), text)
+        return DISGUISED.sub(self._restored, text)
+
+    def _restored(self, found: re.Match) -> str:
+        """The reading of a match, or the match if it is likelier as it stands."""
+        word = found[0].lower()
+        if found["spaced"] is None:
+            read = self._read(word)[1]
+            return found[0] if read == word else read
+        signs = word[::2]
+        if not any(map(str.isalpha, signs)):
+            return found[0]
+        score, read = self._read(signs)
+        codes = [_CODES.get(sign, _OTHER) for sign in signs]
+        return read if score > sum(self._scores[0][0][x] + self._scores[0][x][0] for x in codes) else found[0]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
