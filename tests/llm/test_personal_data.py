@@ -46,7 +46,7 @@ def found(spark):
     filler = "the and with from this that over under".split()
     rng = random.Random(4)
     line = lambda *words: " ".join([*words, *rng.sample(filler, 6)])
-    texts = [line("Write", "to", "Marlowe", "at", "m.w@example.com") + ". Later Marlowe left" for _ in range(5)]
+    texts = [line("Write", "to", "Marlowe", "at", "m.w@example.com") + ". From Marlowe" for _ in range(5)]
     texts += [line("Quillon", "knows", "m.w@example.com") for _ in range(3)] + [line("Quillon", "sleeps") for _ in range(9)]
     texts += [line("write", "to", "us", "at") for _ in range(200)] + ["Marlowe", None, "", "call +1 (555) 010-7788 now"]
     docs = spark.createDataFrame([(i, x, "x", 1) for i, x in enumerate(texts)], "doc_id long, text string, term string, row long")
