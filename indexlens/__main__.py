@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from indexlens.plans import analysis, loads, quality_checks, refresh, snapshots
-from indexlens.session import build_session
+from indexlens.session import build_session, remove_work_dirs
 
 _MODULES = (analysis, quality_checks, loads, snapshots, refresh)
 
@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables_dir", help="folder holding the raw tables")
     run.add_argument("output", help="Parquet folder for the result (must not exist)")
+    run.add_argument("--keep-tables", action="store_true",
+                     help="keep the tables that the job stored under spark.checkpoint.dir")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -47,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = build_session(args.master, app_name=f"indexlens-{args.job}")
     registry[args.job](spark, args.tables_dir).write.mode("error").parquet(args.output)
+    if not args.keep_tables:
+        remove_work_dirs(spark)
     return 0
 
 

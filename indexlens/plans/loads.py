@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from indexlens.operators.staging import conform_bars, first_arrival
 from indexlens.functions import BENCHMARK_ZONE
-from indexlens.session import new_work_dir
+from indexlens.session import materialize, new_work_dir
 from indexlens.sources import loading, store
 from indexlens.sources.tables import RawTables
 
@@ -107,31 +107,32 @@ class Replay:
     last: loading.LoadResult
 
 
-def _catch_up_and_last(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Whole batches that began to arrive before the last landing day, and the
-    others.  The last day's few batch ids become a filter that reaches the scan."""
-    batches = loading.load_sequence(feed).withColumn("_day", loading.utc_day("first_at"))
-    newest = batches.agg(F.max("_day")).scalar()
-    last_ids = [r.batch_id for r in batches.where(F.col("_day") == newest).collect()]
+def _split(feed: DataFrame, last_ids: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The bars of all other batches, and those of ``last_ids``.  The few ids of one
+    day's batches become a filter that reaches the scan."""
     is_last = F.coalesce(F.col("batch_id").isin(last_ids), F.lit(False))
     return feed.where(~is_last), feed.where(F.col("batch_id").isin(last_ids))
 
 
-def replay_price_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None
-                      ) -> Replay:
+def _catch_up_and_last(feed: DataFrame, outline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Whole batches that began to arrive before the last landing day, and the others."""
+    batches = loading.load_sequence(outline).withColumn("_day", loading.utc_day("first_at"))
+    newest = batches.agg(F.max("_day")).scalar()
+    return _split(feed, [r.batch_id for r in batches.where(F.col("_day") == newest).collect()])
+
+
+def replay_price_feed(spark: SparkSession, price_bars: DataFrame, requested: DataFrame, errors: DataFrame,
+                      work: str) -> Replay:
     """Load the landed price feed into an empty store in a catch-up run and a
     last-day run, and publish the failure log of each load (``run`` is the
     load's position)."""
-    t = RawTables(spark, tables_dir)
-    work = work_dir or new_work_dir(spark, "price-load")
     store_path, failure_path = f"{work}/prices", f"{work}/load_failures"
-    earlier, newest = _catch_up_and_last(t.price_bars)
+    outline = materialize(loading.feed_outline(loading.conform_price_feed(price_bars)))
+    earlier, newest = _catch_up_and_last(price_bars, outline)
     first = loading.run_price_load(spark, earlier, store_path, report_total=False)
     last = loading.run_price_load(spark, newest, store_path)
-    order = loading.load_sequence(t.price_bars).select("batch_id", F.col("seq").alias("run"))
-    history = loading.failure_history(
-        _universe(t), loading.conform_price_feed(t.price_bars).join(order, "batch_id"),
-        t.fetch_errors.join(order, "batch_id"))
+    order = loading.load_sequence(outline).select("batch_id", F.col("seq").alias("run"))
+    history = loading.failure_history(requested, outline.join(order, "batch_id"), errors.join(order, "batch_id"))
     store.publish_version(spark, history, failure_path)
     return Replay(store_path, failure_path, first, last)
 
@@ -139,7 +140,9 @@ def replay_price_feed(spark: SparkSession, tables_dir: str, work_dir: str | None
 def price_incremental_load_job(spark: SparkSession, tables_dir: str,
                                work_dir: str | None = None) -> DataFrame:
     """The stored price table after replaying the landed feed."""
-    replay = replay_price_feed(spark, tables_dir, work_dir)
+    t = RawTables(spark, tables_dir)
+    replay = replay_price_feed(spark, t.price_bars, _universe(t), t.fetch_errors,
+                               work_dir or new_work_dir(spark, "price-load"))
     return store.read_stored(spark, replay.store_path, loading.PRICE_STORE_SCHEMA).select(
         *PRICE_LOAD_COLUMNS)
 
@@ -167,21 +170,29 @@ def load_failures_job(spark: SparkSession, tables_dir: str,
 
 def load_summary_job(spark: SparkSession, tables_dir: str,
                      work_dir: str | None = None) -> DataFrame:
-    """Rows inserted, rows stored and tickers failed in the last load run."""
-    last = replay_price_feed(spark, tables_dir, work_dir).last
-    failed = load_failures_job(spark, tables_dir, work_dir and f"{work_dir}/last_day").count()
-    return spark.createDataFrame([(last.inserted, last.total, failed)],
+    """Rows inserted, rows stored and tickers failed in the last load run.
+
+    The run is the last UTC day on which bars were received.  It applies the batches
+    with a bar of that day to a store that holds all batches completed before.
+    """
+    bars = RawTables(spark, tables_dir).price_bars
+    work = work_dir or new_work_dir(spark, "load-summary")
+    batches = materialize(bars.groupBy("batch_id").agg(loading.utc_day(F.max("received_at")).alias("day")))
+    newest = batches.agg(F.max("day")).scalar()
+    earlier, last = _split(bars, [r.batch_id for r in batches.where(F.col("day") == newest).collect()])
+    loading.run_price_load(spark, earlier, f"{work}/prices", report_total=False)
+    result = loading.run_price_load(spark, last, f"{work}/prices")
+    failed = load_failures_job(spark, tables_dir, f"{work}/last_day").count()
+    return spark.createDataFrame([(result.inserted, result.total, failed)],
                                  "inserted long, total long, failed long")
 
 
-def replay_benchmark_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None
+def replay_benchmark_feed(spark: SparkSession, benchmark_bars: DataFrame, work: str
                           ) -> tuple[str, loading.LoadResult, loading.LoadResult]:
     """Load the benchmark feed in a catch-up run and a last-day run, then
     compact the store to one row per date."""
-    t = RawTables(spark, tables_dir)
-    work = work_dir or new_work_dir(spark, "benchmark-load")
     store_path = f"{work}/benchmark"
-    earlier, newest = _catch_up_and_last(t.benchmark_bars)
+    earlier, newest = _catch_up_and_last(benchmark_bars, benchmark_bars)
     first = loading.run_benchmark_load(spark, earlier, store_path, report_total=False)
     last = loading.run_benchmark_load(spark, newest, store_path)
     loading.compact_store(spark, store_path, ["date"], loading.BENCHMARK_STORE_SCHEMA,
@@ -192,7 +203,8 @@ def replay_benchmark_feed(spark: SparkSession, tables_dir: str, work_dir: str |
 def benchmark_incremental_load_job(spark: SparkSession, tables_dir: str,
                                    work_dir: str | None = None) -> DataFrame:
     """The stored benchmark series after replaying the landed feed."""
-    store_path, _, _ = replay_benchmark_feed(spark, tables_dir, work_dir)
+    store_path, _, _ = replay_benchmark_feed(spark, RawTables(spark, tables_dir).benchmark_bars,
+                                             work_dir or new_work_dir(spark, "benchmark-load"))
     return store.read_stored(spark, store_path, loading.BENCHMARK_STORE_SCHEMA).select(
         *BENCHMARK_LOAD_COLUMNS)
 

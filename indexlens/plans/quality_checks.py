@@ -26,11 +26,6 @@ REQUIRED_COLUMNS = {
     "benchmark_bars": ("ticker", "bar_ts", "adj_close"),
 }
 
-DUPLICATE_MESSAGES = {
-    "price_bars": "price_bars contains duplicate (ticker, date)",
-    "benchmark_bars": "benchmark_bars contains duplicate (date)",
-}
-
 
 class QualityTestFailure(RuntimeError):
     """Raised by :func:`run_staging_tests` when a declared test fails."""
@@ -69,25 +64,59 @@ def duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.lit("date").alias("key_columns"), "n_keys"))
 
 
-def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def findings(row_counts: DataFrame, null_counts: DataFrame, duplicate_keys: DataFrame) -> DataFrame:
     """Every failed emptiness, NULL or duplicate-key check with a message."""
-    empty = check_non_empty_job(spark, tables_dir).where(~F.col("ok")).select(
+    empty = row_counts.where(~F.col("ok")).select(
         "table_name", F.lit("empty").alias("check_name"),
         F.lit(None).cast("string").alias("column_name"), F.col("n_rows").alias("n"),
         F.format_string("%s is empty", F.col("table_name")).alias("message"))
-    nulls = null_counts_job(spark, tables_dir).where(F.col("n_null") > 0).select(
+    nulls = null_counts.where(F.col("n_null") > 0).select(
         "table_name", F.lit("null").alias("check_name"), "column_name",
         F.col("n_null").alias("n"),
         F.format_string("%s.%s has %d null rows", "table_name", "column_name", "n_null")
         .alias("message"))
-    messages = F.create_map(*[F.lit(x) for kv in DUPLICATE_MESSAGES.items() for x in kv])
-    dups = duplicate_keys_job(spark, tables_dir).where(F.col("n_keys") > 0).select(
+    dups = duplicate_keys.where(F.col("n_keys") > 0).select(
         "table_name", F.lit("duplicate").alias("check_name"),
         F.col("key_columns").alias("column_name"), F.col("n_keys").alias("n"),
-        messages[F.col("table_name")].alias("message"))
+        F.format_string("%s contains duplicate (%s)", "table_name", "key_columns").alias("message"))
     return empty.unionByName(nulls).unionByName(dups)
 
 
+def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings of the post-load checks on the raw tables."""
+    return findings(check_non_empty_job(spark, tables_dir), null_counts_job(spark, tables_dir),
+                    duplicate_keys_job(spark, tables_dir))
+
+
+def loaded_findings(members: DataFrame, changes: DataFrame, prices: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Findings of the post-load checks on the tables that a refresh stored.
+
+    The two stores are checked for the keys that their loads keep unique.
+    """
+    tables = {"members": members, "changes": changes, "prices": prices, "benchmark": benchmark}
+    nulls = [quality.null_counts(tables[name], name, columns) for name, columns in (
+        ("members", ("symbol", "date_added", "gics_sector")), ("changes", ("effective_date", "reason")),
+        ("prices", ("ticker", "date", "adj_close")), ("benchmark", ("ticker", "date", "adj_close")))]
+    repeated = [quality.duplicate_key_count(tables[name], keys).select(
+        F.lit(name).alias("table_name"), F.lit(", ".join(keys)).alias("key_columns"), "n_keys")
+        for name, keys in (("prices", ["ticker", "date"]), ("benchmark", ["date"]))]
+    return findings(quality.row_counts(tables), quality._union(nulls), quality._union(repeated))
+
+
+def loaded_tests(members: DataFrame, changes: DataFrame, prices: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The declared tests on the tables that a refresh stored: ``model, column_name,
+    test, n_failing, passed``, one row per rule."""
+    not_null = quality._union([
+        quality.null_counts(df, name, columns, "model", "n_failing") for df, name, columns in (
+            (members, "members", ["symbol", "gics_sector"]), (prices, "prices", ["ticker", "date"]),
+            (benchmark, "benchmark", ["date"]), (staging.stage_changes(changes), "changes", ["start_date"]))])
+    unique = [quality.unique_violations(df, column, name, column).agg(F.count("*").alias("n_failing")).select(
+        F.lit(name).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("test"), "n_failing")
+        for df, name, column in ((members, "members", "symbol"), (benchmark, "benchmark", "date"))]
+    return not_null.select("model", "column_name", F.lit("not_null").alias("test"), "n_failing").unionByName(
+        quality._union(unique)).withColumn("passed", F.col("n_failing") == 0)
+
+
 def not_null_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking each of the ten declared not-null rules."""
     t = RawTables(spark, tables_dir)

@@ -6,13 +6,15 @@ folder (a table in the shared folder cuts the lineage and survives the loss of
 executors) and the three marts read that table.  Sector composition is
 published as a temporary view, the other five as stored tables.
 
-``index_refresh`` chains the snapshot load, the price and benchmark loads, the
-post-load quality report, the marts and, last, the declared tests.
+``refresh_index`` chains the snapshot load, the price and benchmark loads, the
+post-load checks, the marts and, last, the declared tests.  Each stage reads the
+tables that the earlier ones stored.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,52 +89,82 @@ def mart_build_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return spark.createDataFrame([("mart", n, r, loc) for n, r, loc in rows], REPORT_SCHEMA)
 
 
-def index_refresh_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                      fail_on_tests: bool = False) -> DataFrame:
-    """The whole scheduled run; returns one report row per step outcome.
+@dataclass(frozen=True)
+class Refresh:
+    """What a refresh stored and found."""
+
+    #: Rows of each loaded table and each mart.
+    sizes: dict[str, int]
+    #: One row per outcome, as in ``REPORT_SCHEMA``.
+    steps: list[tuple[str, str, int, str]]
+    #: Declared tests that failed.
+    failed_tests: int
 
-    Steps: snapshot load from the stored pages, price and benchmark loads,
-    post-load quality report, marts built from the loaded stores, then the
-    declared tests.  With ``fail_on_tests`` a failed test raises after the
-    marts are published.
-    """
-    t = RawTables(spark, tables_dir)
-    work = work_dir or new_work_dir(spark, "refresh")
-    report: list[tuple] = []
-
-    snap = snapshots.snapshot_ingest(spark, t.snapshot_pages, f"{work}/snapshots")
-    report.append(("snapshot", "members", snap["members"].count(), "replaced"))
-    report.append(("snapshot", "changes", snap["changes"].count(), "replaced"))
-    report.append(("snapshot", "rejected_pages", snap["rejected_pages"].count(),
-                   "pages without exactly three tables"))
-
-    replay = loads.replay_price_feed(spark, tables_dir, f"{work}/prices")
-    last = replay.last
-    report.append(("price_load", "inserted", last.inserted, f"total {last.total}"))
-    failed = loads.load_failures_job(spark, tables_dir, f"{work}/last_failures").count()
-    report.append(("price_load", "failed", failed, replay.failure_log_path))
-    bench_path, _, bench_last = loads.replay_benchmark_feed(spark, tables_dir,
-                                                            f"{work}/benchmark")
-    report.append(("benchmark_load", "inserted", bench_last.inserted,
-                   f"total {bench_last.total}"))
-
-    findings = quality_checks.quality_report_job(spark, tables_dir)
-    for r in findings.collect():  # one row per failed check, a fixed small set
-        report.append(("quality", f"{r.table_name}.{r.check_name}", r.n, r.message))
 
+def refresh_index(spark: SparkSession, pages: DataFrame, price_bars: DataFrame, benchmark_bars: DataFrame,
+                  exclusions: DataFrame, errors: DataFrame, work: str,
+                  as_of: _dt.date = SNAPSHOT_AS_OF) -> Refresh:
+    """Load the snapshots and both feeds, check them, build the marts and test.
+
+    Each stage reads what the stages before it stored under ``work``: requests, marts,
+    checks and tests all see the loaded members, changes and price stores.  An empty
+    snapshot stops the run before anything is replaced.  The declared tests run last,
+    so the marts are published whatever they find.
+    """
+    steps: list[tuple[str, str, int, str]] = []
+    snap = snapshots.snapshot_ingest(spark, pages, f"{work}/snapshots")
+    members, changes = (snap[name].drop("page_id", "row_idx") for name in ("members", "changes"))
+    steps += [("snapshot", "members", members.count(), "replaced"), ("snapshot", "changes", changes.count(), "replaced"),
+              ("snapshot", "rejected_pages", snap["rejected_pages"].count(), "pages without exactly three tables")]
+
+    replay = loads.replay_price_feed(spark, price_bars, loading.symbol_universe(members, changes), errors, f"{work}/prices")
+    steps += [("price_load", "inserted", replay.last.inserted, f"total {replay.last.total}"),
+              ("price_load", "failed", _last_failures(spark, replay.failure_log_path), replay.failure_log_path)]
+    bench_path, _, bench_last = loads.replay_benchmark_feed(spark, benchmark_bars, f"{work}/benchmark")
+    steps.append(("benchmark_load", "inserted", bench_last.inserted, f"total {bench_last.total}"))
     prices = store.read_stored(spark, replay.store_path, loading.PRICE_STORE_SCHEMA)
     bench = store.read_stored(spark, bench_path, loading.BENCHMARK_STORE_SCHEMA)
-    for name, n, loc in build_marts(spark, prices, bench, t.constituents, t.index_changes,
-                                    t.event_exclusions, f"{work}/marts"):
-        report.append(("mart", name, n, loc))
-
-    tests = quality_checks.run_staging_tests(spark, tables_dir, fail=False)
-    failed = 0
-    for r in tests.collect():  # fourteen declared rules
-        failed += 0 if r.passed else 1
-        report.append(("test", f"{r.model}.{r.column_name}.{r.test}", r.n_failing,
-                       "passed" if r.passed else "failed"))
-    if fail_on_tests and failed:
-        raise quality_checks.QualityTestFailure(f"{failed} declared tests failed")
-    return spark.createDataFrame(report, REPORT_SCHEMA).withColumn(
-        "n_rows", F.col("n_rows").cast("long"))
+
+    for r in quality_checks.loaded_findings(members, changes, prices, bench).collect():  # a row per failed check
+        steps.append(("quality", f"{r.table_name}.{r.check_name}", r.n, r.message))
+    marts_built = build_marts(spark, prices, bench, members, changes, exclusions, f"{work}/marts", as_of)
+    steps += [("mart", name, n, place) for name, n, place in marts_built]
+    tests = quality_checks.loaded_tests(members, changes, prices, bench).collect()  # a row per declared rule
+    steps += [("test", f"{r.model}.{r.column_name}.{r.test}", r.n_failing, "passed" if r.passed else "failed") for r in tests]
+    failed = sum(not r.passed for r in tests)
+    steps.append(("run", "failed_tests", failed, "failed" if failed else "passed"))
+    sizes = {"members": steps[0][2], "changes": steps[1][2], "prices": replay.last.total, "benchmark": bench.count()}
+    return Refresh(sizes | {name: n for name, n, _ in marts_built}, steps, failed)
+
+
+def _last_failures(spark: SparkSession, log: str) -> int:
+    """Tickers that got nothing in the last load of a failure log."""
+    failures = store.read_stored(spark, log, loading.FAILURE_HISTORY_SCHEMA)
+    return failures.where(F.col("run") == failures.agg(F.max("run")).scalar()).count()
+
+
+def _refresh(spark: SparkSession, tables_dir: str, work_dir: str | None) -> Refresh:
+    t = RawTables(spark, tables_dir)
+    return refresh_index(spark, t.snapshot_pages, t.price_bars, t.benchmark_bars, t.event_exclusions,
+                         t.fetch_errors, work_dir or new_work_dir(spark, "refresh"))
+
+
+def index_refresh_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      fail_on_tests: bool = False) -> DataFrame:
+    """The whole scheduled run, one row per outcome of a step.
+
+    The last row says whether the run passed.  With ``fail_on_tests`` a failed test
+    raises instead, after the marts are published.
+    """
+    done = _refresh(spark, tables_dir, work_dir)
+    if fail_on_tests and done.failed_tests:
+        raise quality_checks.QualityTestFailure(f"{done.failed_tests} declared tests failed")
+    return spark.createDataFrame(done.steps, REPORT_SCHEMA)
+
+
+def refresh_report_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The whole scheduled run in short: rows of each loaded table and mart, and
+    whether all declared tests passed."""
+    done = _refresh(spark, tables_dir, work_dir)
+    return spark.createDataFrame([(name, n, done.failed_tests == 0) for name, n in done.sizes.items()],
+                                 "table_name string, n_rows long, run_passed boolean")

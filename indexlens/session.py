@@ -87,6 +87,27 @@ def materialize(df):
     return spark.read.parquet(path)
 
 
+#: Work folders of this process, by application.
+_WORK_DIRS: dict[str, list[str]] = {}
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique sub-folder of :func:`shared_dir` for one run."""
-    return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    _WORK_DIRS.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders that this process made in the session's application.
+
+    Call it when the results of the jobs run so far have been written or read:
+    jobs return DataFrames that read their tables from these folders.  Folders that
+    a caller chose itself are never touched.  Returns how many were removed.
+    """
+    removed = 0
+    for path in _WORK_DIRS.pop(spark.sparkContext.applicationId, []):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        removed += bool(fs.exists(hpath) and fs.delete(hpath, True))
+    return removed

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -75,6 +76,9 @@ BENCHMARK_SUMMARY_SCHEMA = StructType([StructField("last_date", DateType()),
 FAILURE_LOG_SCHEMA = StructType([StructField("ticker", StringType()),
                                  StructField("error", StringType())])
 
+#: Columns of a log that keeps the failures of every run.
+FAILURE_HISTORY_SCHEMA = StructType([StructField("run", IntegerType()), *FAILURE_LOG_SCHEMA.fields])
+
 
 def utc_instant(moment: _dt.datetime) -> Column:
     """A timestamp literal for an aware datetime, independent of the session
@@ -156,6 +160,18 @@ def unpriced_tickers(universe: DataFrame, price_bars: DataFrame) -> DataFrame:
 
 # --- planning a load --------------------------------------------------------------
 
+def feed_outline(feed: DataFrame) -> DataFrame:
+    """One row per landed batch and ticker: ``date``, the latest; ``received_at``, the
+    first; and ``last_at``, the last receipt.  ``feed`` is conformed.
+
+    The order of loads and their failures follow from it, so they needn't read the
+    bars again.
+    """
+    return feed.groupBy("batch_id", "ticker").agg(
+        F.max("date").alias("date"), F.min("received_at").alias("received_at"),
+        F.max("received_at").alias("last_at"))
+
+
 def load_sequence(feed: DataFrame) -> DataFrame:
     """One row per landed batch, ``(batch_id, first_at, seq)``: batches load in the
     order of their earliest receipt, then batch id.  The window sorts one row
@@ -341,8 +357,8 @@ def compact_store(spark: SparkSession, store_path: str, keys: list[str],
 
 
 __all__ = [
-    "ARRIVAL_ORDER", "BENCHMARK_STORE_SCHEMA", "BENCHMARK_SUMMARY_SCHEMA",
-    "PRICE_SUMMARY_SCHEMA", "benchmark_load_summary", "failure_history", "load_sequence", "price_load_summary", "FAILURE_LOG_SCHEMA", "LoadResult",
+    "ARRIVAL_ORDER", "BENCHMARK_STORE_SCHEMA", "BENCHMARK_SUMMARY_SCHEMA", "feed_outline",
+    "PRICE_SUMMARY_SCHEMA", "benchmark_load_summary", "failure_history", "load_sequence", "price_load_summary", "FAILURE_HISTORY_SCHEMA", "FAILURE_LOG_SCHEMA", "LoadResult",
     "NO_NEW_DATA", "PRICE_STORE_SCHEMA", "compact_store", "conform_benchmark_feed",
     "conform_price_feed", "global_watermark", "incremental_extract", "load_failures",
     "load_ranges", "plan_benchmark_load", "plan_price_load", "run_benchmark_load",

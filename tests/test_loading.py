@@ -181,6 +181,13 @@ def test_a_batch_received_across_midnight_is_one_load(spark, scratch_dir):
     assert sorted(r.bar_id for r in got) == [1, 2, 3]
 
 
+def test_the_last_run_holds_the_batches_of_the_last_day_of_receipts(spark, scratch_dir):
+    # batch 2 ends after midnight UTC; batch 1 began on the same day and ended before
+    rows = [_bar(1, "AAA", 6, 1, 0, 10.0), _bar(2, "AAA", 8, 2, 23, 11.0), _bar(3, "AAA", 7, 2, 25, 12.0)]
+    spark.createDataFrame(rows, PRICE_BARS).write.parquet(f"{scratch_dir}/t/price_bars.parquet")
+    assert loads.load_summary_job(spark, f"{scratch_dir}/t").collect() == [(2, 3, 0)]
+
+
 def test_failure_history_has_a_log_for_each_run(spark):
     landed = spark.createDataFrame(
         [(1, "AAA", dt.date(2025, 1, 6)), (2, "AAA", dt.date(2025, 1, 6)), (3, "AAA", dt.date(2025, 1, 7)),
