@@ -119,6 +119,12 @@ def member_annual_return(member_year_end: DataFrame, bench_annual: DataFrame) ->
         "ticker", "sector", "year", "pct_change_in_adj_close")
 
 
+def ticker_annual_return(year_end: DataFrame, bench_annual: DataFrame) -> DataFrame:
+    """The same for tickers of any kind, without a sector."""
+    return restrict_to_benchmark_years(_annual_change(year_end, ["ticker"]), bench_annual).select(
+        "ticker", "year", "pct_change_in_adj_close")
+
+
 def restrict_to_benchmark_years(annual: DataFrame, bench_annual: DataFrame) -> DataFrame:
     """Keep the rows of years that have a benchmark return (a semi-join on
     one row per calendar year, broadcast)."""

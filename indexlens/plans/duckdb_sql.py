@@ -653,3 +653,88 @@ WHERE n = 63"""
 SECTOR_EQUAL_WEIGHT_RETURN_SQL = "WITH" + _DAILY + """
 SELECT sector, date, avg(daily_return) AS sector_return, count(*) AS n_members
 FROM daily GROUP BY sector, date"""
+
+
+# --- risk and bias --------------------------------------------------------------------
+
+MEMBER_MAX_DRAWDOWN_SQL = "WITH" + _MEMBER_PRICES + """
+SELECT ticker, sector, CAST(year(date) AS BIGINT) AS year, max(1 - adj_close / high) AS max_drawdown
+FROM (SELECT *, max(adj_close) OVER (PARTITION BY ticker, sector, year(date) ORDER BY date) AS high
+      FROM member_prices WHERE adj_close > 0)
+GROUP BY ALL"""
+
+_BENCH_RETURNS = _BENCHMARK + """,
+market AS (
+    SELECT date, ln(adj / prev) AS market_return
+    FROM (SELECT date, adj, lag(adj) OVER (ORDER BY date) AS prev FROM bench)
+    WHERE prev <> 0 AND adj / prev > 0)"""
+
+MEMBER_BETA_SQL = "WITH" + _DAILY + "," + _BENCH_RETURNS + """
+SELECT ticker, sector, CAST(year(date) AS BIGINT) AS year, count(*) AS n_days,
+       CASE WHEN min(market_return) <> max(market_return)
+            THEN covar_pop(daily_return, market_return) / var_pop(market_return) END AS beta,
+       CASE WHEN min(market_return) <> max(market_return) AND min(daily_return) <> max(daily_return)
+            THEN corr(daily_return, market_return) END AS correlation
+FROM daily JOIN market USING (date) GROUP BY ALL"""
+
+SECTOR_CORRELATION_SQL = "WITH" + _DAILY + """,
+sector_returns AS (
+    SELECT sector, date, avg(daily_return) AS r FROM daily WHERE sector IS NOT NULL GROUP BY ALL)
+SELECT CAST(year(a.date) AS BIGINT) AS year, a.sector AS sector_a, b.sector AS sector_b, count(*) AS n_days,
+       CASE WHEN min(a.r) <> max(a.r) AND min(b.r) <> max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM sector_returns a JOIN sector_returns b ON a.date = b.date AND a.sector < b.sector GROUP BY ALL"""
+
+_TICKER_DAYS = _STAGED_PRICES + """,
+ticker_days AS (
+    SELECT ticker, date, adj_close, lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) AS prev,
+           row_number() OVER (PARTITION BY ticker ORDER BY date) AS day
+    FROM staged_prices)"""
+
+SURVIVORSHIP_REPORT_SQL = "WITH" + _STAGED_PRICES + "," + _BENCHMARK + "," + _SEQUENCED + "," + _OPEN_SPANS + """,
+spans AS (
+    SELECT ticker, start_date, end_date FROM pairs_adjacent
+    UNION ALL SELECT ticker, start_date, end_date FROM leading_exit
+    UNION ALL SELECT ticker, start_date, end_date FROM open_spans),
+ticker_annual AS (
+    SELECT ticker, year(date) AS year, adj_close / prev - 1 AS r
+    FROM (SELECT *, lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) AS prev
+          FROM (SELECT * FROM staged_prices
+                QUALIFY row_number() OVER (PARTITION BY ticker, year(date) ORDER BY date DESC) = 1))
+    WHERE prev <> 0 AND adj_close IS NOT NULL),
+belongs AS (
+    SELECT DISTINCT replace(s.ticker, '.', '-') AS ticker, y.year
+    FROM spans s JOIN bench_annual y
+      ON s.start_date <= make_date(y.year - 1, 12, 31) AND make_date(y.year - 1, 12, 31) < s.end_date)
+SELECT y.year, (SELECT count(*) FROM belongs b WHERE b.year = y.year) AS n_members,
+       (SELECT count(*) FROM belongs b JOIN ticker_annual a USING (ticker, year) WHERE b.year = y.year) AS n_priced,
+       (SELECT avg(r) FROM belongs b JOIN ticker_annual a USING (ticker, year) WHERE b.year = y.year) AS mean_return_then,
+       (SELECT avg(r) FROM ticker_annual a WHERE a.year = y.year
+          AND a.ticker IN (SELECT replace(symbol, '.', '-') FROM constituents)) AS mean_return_today
+FROM bench_annual y"""
+
+INDEX_INCLUSION_EFFECT_SQL = "WITH" + _TICKER_DAYS + "," + _BENCH_RETURNS + "," + _SEQUENCED + """,
+additions AS (SELECT DISTINCT replace(ticker, '.', '-') AS ticker, event_date FROM sequenced WHERE event = 1),
+zeros AS (
+    SELECT a.ticker, a.event_date, min(p.day) AS zero
+    FROM additions a JOIN ticker_days p ON p.ticker = a.ticker AND p.date >= a.event_date GROUP BY ALL),
+abnormal AS (
+    SELECT p.day - z.zero AS day_offset, ln(p.adj_close / p.prev) - m.market_return AS r
+    FROM zeros z JOIN ticker_days p ON p.ticker = z.ticker AND p.day BETWEEN z.zero - 20 AND z.zero + 20
+    JOIN market m ON m.date = p.date
+    WHERE z.zero > 1 AND p.prev <> 0 AND p.adj_close / p.prev > 0),
+means AS (SELECT day_offset, count(*) AS n_events, avg(r) AS mean_abnormal_return FROM abnormal GROUP BY ALL)
+SELECT CAST(d.day_offset AS INTEGER) AS day_offset, coalesce(n_events, 0) AS n_events, mean_abnormal_return,
+       sum(coalesce(mean_abnormal_return, 0)) OVER (ORDER BY d.day_offset) AS cumulative_return
+FROM range(-20, 21) d(day_offset) LEFT JOIN means USING (day_offset)"""
+
+RESTATED_PRICE_REPORT_SQL = "WITH" + _CONFORMED_PRICES + """,
+ends AS (
+    SELECT DISTINCT ticker, date,
+           first_value(adj) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS stored,
+           last_value(adj) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest
+    FROM conformed WINDOW w AS (PARTITION BY ticker, date ORDER BY received_at, bar_id))
+SELECT ticker, count(*) AS n_dates, count(*) FILTER (WHERE stored <> latest) AS n_restated,
+       min(date) FILTER (WHERE stored <> latest) AS first_restated,
+       max(date) FILTER (WHERE stored <> latest) AS last_restated,
+       max(abs(latest / nullif(stored, 0) - 1)) FILTER (WHERE stored <> latest) AS max_relative_change
+FROM ends GROUP BY ticker HAVING n_restated > 0"""

@@ -7,9 +7,9 @@ import re
 
 import pytest
 
-from indexlens.plans import analysis, loads, quality_checks, snapshots
+from indexlens.plans import analysis, loads, quality_checks, risk_reports, snapshots
 
-PURE_JOBS = [(m, n) for m in (analysis, quality_checks, snapshots, loads)
+PURE_JOBS = [(m, n) for m in (analysis, quality_checks, snapshots, loads, risk_reports)
              for n in dir(m) if n.endswith("_job")]
 WRITING = {"price_incremental_load_job", "benchmark_incremental_load_job", "load_failures_job",
            "load_summary_job", "compact_prices_job", "compact_benchmark_job",
