@@ -738,3 +738,8 @@ SELECT ticker, count(*) AS n_dates, count(*) FILTER (WHERE stored <> latest) AS
        max(date) FILTER (WHERE stored <> latest) AS last_restated,
        max(abs(latest / nullif(stored, 0) - 1)) FILTER (WHERE stored <> latest) AS max_relative_change
 FROM ends GROUP BY ticker HAVING n_restated > 0"""
+
+PRICE_STORE_BY_YEAR_SQL = "WITH" + _CONFORMED_PRICES + """
+SELECT CAST(year(date) AS BIGINT) AS year, count(*) AS n_landed, count(DISTINCT (ticker, date)) AS n_stored,
+       n_landed > n_stored AS rewritten
+FROM conformed GROUP BY ALL"""

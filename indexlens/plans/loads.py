@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from indexlens.operators.staging import conform_bars, first_arrival
 from indexlens.functions import BENCHMARK_ZONE
 from indexlens.session import materialize, new_work_dir
-from indexlens.sources import loading, store
+from indexlens.sources import loading, store, year_store
 from indexlens.sources.tables import RawTables
 
 #: Default split between stored and newly landed rows for request planning.
@@ -233,6 +233,19 @@ def compact_prices_job(spark: SparkSession, tables_dir: str,
         "adj_close", "volume", "dividends", "stock_splits")
 
 
+def price_store_by_year_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land the price feed in a store divided by year, then clean the years that hold
+    a (ticker, date) more than once.  One row per year."""
+    table = f"{work_dir or new_work_dir(spark, 'prices-by-year')}/prices"
+    schema = loading.PRICE_STORE_SCHEMA
+    year_store.land_by_year(conform_bars(RawTables(spark, tables_dir).price_bars), table, schema)
+    landed = year_store.rows_by_year(spark, table, schema)
+    rewritten = year_store.clean_years(spark, table, ["ticker", "date"], schema)
+    stored = year_store.rows_by_year(spark, table, schema)
+    return spark.createDataFrame([(year, n, stored[year], year in rewritten) for year, n in landed.items()],
+                                 "year long, n_landed long, n_stored long, rewritten boolean")
+
+
 def compact_benchmark_job(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """The landed benchmark table rewritten with one row per date."""

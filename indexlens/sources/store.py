@@ -12,13 +12,18 @@ A stored table is a folder of versions; each version is a folder of loads::
 * A rewrite (compaction, a replaced snapshot) writes a complete new version the
   same way; readers always take the highest complete version, so the old
   table is replaced in one step and the path being read is never overwritten.
-* Loads are numbered; a caller that may retry, such as a stream, names its loads
-  itself.  Publishing onto an existing name is an error.
+* Loads are numbered in the order of their publication, by one writer at a time.  A
+  caller that may retry, such as a stream, adds a name of its own (``load=<n>-<name>``)
+  and finds out from it whether a load is already there.
 * A load may carry a small summary (for the price store: last date and row
   count per ticker) in ``load=<n>/_summary/``.  It is written into the staging
   folder before the rename, so data and summary are published together, and
   later loads read watermarks and totals from the summaries instead of
   scanning the stored rows.
+* Every second load also holds the merged summary of a run of loads that ends with
+  it: 2 loads, then 4, 8 and so on, as in a binary counter.  After n loads all
+  summaries are read from at most log2(n) + 1 folders, so a stream's micro-batches
+  don't get slower with its age.
 
 The layout relies on the file system's atomic directory rename (HDFS, local
 and most cluster file systems).
@@ -32,12 +37,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from indexlens.sources.tables import _hadoop_path, path_exists
 
 _VERSION = re.compile(r"^version=(\d+)$")
-_LOAD = re.compile(r"^load=([\w-]+)$")
+_LOAD = re.compile(r"^load=(\d+(?:-[\w-]+)?)$")
 
 
 def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[str]:
@@ -49,7 +54,11 @@ def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[str]:
         m = pattern.match(status.getPath().getName())
         if m and status.isDirectory():
             out.append(m.group(1))
-    return sorted(out, key=lambda name: (name.isdigit(), int(name) if name.isdigit() else 0, name))
+    return sorted(out, key=lambda name: (_number(name), name))
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -76,7 +85,7 @@ def current_version(spark: SparkSession, table: str) -> int | None:
 
 
 def loads_of(spark: SparkSession, table: str) -> list[str]:
-    """Names of the current version's loads, numbered ones last and in order."""
+    """Names of the current version's loads in the order of their publication."""
     v = current_version(spark, table)
     return [] if v is None else _children(spark, f"{table}/version={v}", _LOAD)
 
@@ -97,22 +106,61 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["n"])
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary of several loads.  Text columns are its key; dates merge to the
+    latest and counts to their sum."""
+    kinds = {f.name: f.dataType for f in summaries.schema}
+    keys = [name for name, kind in kinds.items() if isinstance(kind, StringType)]
+    return summaries.groupBy(*keys).agg(*(
+        (F.max if isinstance(kind, DateType) else F.sum)(name).alias(name) for name, kind in kinds.items()
+        if name not in keys))
+
+
+def _summary_places(last: int, first: int = 0) -> list[int]:
+    """Positions (from 1) of the loads whose summaries cover those after ``first`` up to ``last``.
+
+    The load at a position covers as many loads as its lowest binary digit says.
+    """
+    places = []
+    while last > first:
+        places.append(last)
+        last -= last & -last
+    return places
+
+
+def summary_paths(spark: SparkSession, table: str) -> list[str]:
+    """Folders that hold the summaries of all loads of the current version."""
+    loads = loads_of(spark, table)
+    return _summary_folders(f"{table}/version={current_version(spark, table)}", loads, _summary_places(len(loads)))
+
+
+def _summary_folders(version: str, loads: list[str], places: list[int]) -> list[str]:
+    return [f"{version}/load={loads[at - 1]}/{'_summary' if at % 2 else '_merged'}" for at in places]
+
+
+def find_load(spark: SparkSession, table: str, load_id: str) -> str | None:
+    """Name of the load that was published as ``load_id``, if there is one."""
+    return _find(loads_of(spark, table), load_id)
+
+
+def _find(loads: list[str], load_id: str) -> str | None:
+    return next((name for name in loads if load_id in (name, name.partition("-")[2])), None)
+
+
 def append_load(spark: SparkSession, df: DataFrame, table: str,
                 load_id: str | None = None,
                 summarize: Callable[[DataFrame], DataFrame] | None = None
                 ) -> tuple[int, str | None]:
-    """Append ``df`` as one load; returns (rows appended, load id or None).
+    """Append ``df`` as one load; returns (rows appended, name of the load or None).
 
     An empty result writes nothing.  With an explicit ``load_id`` an already
     published load of that id is left alone and (0, None) is returned, so a
     retried job never applies the same load twice.  ``summarize`` maps the
     written rows to the load's summary, published in the same rename.
     """
-    version = current_version(spark, table)
-    if version is None:
-        version = 0
-    existing = _children(spark, f"{table}/version={version}", _LOAD)
-    if load_id is not None and load_id in existing:
+    version = f"{table}/version={current_version(spark, table) or 0}"
+    existing = _children(spark, version, _LOAD)
+    if load_id is not None and _find(existing, load_id):
         return 0, None
     staging = f"{table}/_staging/{uuid.uuid4().hex}"
     n = _write_counted(df, staging)
@@ -121,28 +169,30 @@ def append_load(spark: SparkSession, df: DataFrame, table: str,
         return 0, None
     if summarize is not None:
         summarize(spark.read.parquet(staging)).write.parquet(f"{staging}/_summary")
-    numbers = [int(name) for name in existing if name.isdigit()]
-    target = load_id if load_id is not None else str(max(numbers, default=-1) + 1)
-    _rename(spark, staging, f"{table}/version={version}/load={target}")
+        place = len(existing) + 1
+        if place % 2 == 0:
+            earlier = _summary_folders(version, existing, _summary_places(place - 1, place - (place & -place)))
+            merged = merge_summaries(spark.read.parquet(f"{staging}/_summary", *earlier))
+            merged.write.parquet(f"{staging}/_merged")
+    number = _number(existing[-1]) + 1 if existing else 0
+    target = str(number) if load_id is None else f"{number}-{load_id}"
+    _rename(spark, staging, f"{version}/load={target}")
     return n, target
 
 
 def read_summaries(spark: SparkSession, table: str, schema: StructType,
                    load_id: str | None = None) -> DataFrame:
-    """Summaries of the current version's loads (or of one load), read with
-    one glob so the cost does not grow with a listing call per load."""
-    loads = loads_of(spark, table)
-    if load_id is not None:
-        loads = [n for n in loads if n == load_id]
-    if not loads:
-        return spark.createDataFrame([], schema)
-    v = current_version(spark, table)
-    which = "*" if load_id is None else load_id
-    return spark.read.schema(schema).parquet(f"{table}/version={v}/load={which}/_summary")
+    """Summaries of one load, or of all loads of the current version in merged parts."""
+    if load_id is None:
+        paths = summary_paths(spark, table)
+    else:
+        found = find_load(spark, table, load_id)
+        paths = [f"{table}/version={current_version(spark, table)}/load={found}/_summary"] if found else []
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
-    return load_id in loads_of(spark, table)
+    return find_load(spark, table, load_id) is not None
 
 
 def publish_version(spark: SparkSession, df: DataFrame, table: str,
@@ -164,5 +214,5 @@ def stored_count(spark: SparkSession, table: str, schema: StructType) -> int:
     return read_stored(spark, table, schema).count()
 
 
-__all__ = ["append_load", "current_version", "has_load", "loads_of", "publish_version",
+__all__ = ["append_load", "current_version", "find_load", "has_load", "loads_of", "publish_version",
            "read_stored", "read_summaries", "stored_count"]

@@ -13,6 +13,7 @@ PURE_JOBS = [(m, n) for m in (analysis, quality_checks, snapshots, loads, risk_r
              for n in dir(m) if n.endswith("_job")]
 WRITING = {"price_incremental_load_job", "benchmark_incremental_load_job", "load_failures_job",
            "load_summary_job", "compact_prices_job", "compact_benchmark_job",
+           "price_store_by_year_job",
            "snapshot_ingest_job"}
 HTML_JOBS = {"html_table_extract_job", "flatten_headers_job", "members_from_pages_job",
              "changes_from_pages_job"}
