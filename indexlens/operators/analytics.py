@@ -54,7 +54,10 @@ def sector_volatility_rank(vol: DataFrame) -> DataFrame:
     ties sharing the mean rank.  Medians are rounded to 6 decimals first."""
     med = sector_volatility_median(vol).select(
         "year", "sector", round_half_up("median_volatility", RANK_DECIMALS).alias("m"))
-    return stats.average_rank(med, ["year"], "m").select("year", "sector", "rank")
+    # one row per sector and year, so a window holds few rows whatever the input
+    year = Window.partitionBy("year")
+    ties = F.count("*").over(Window.partitionBy("year", "m"))
+    return med.select("year", "sector", (F.rank().over(year.orderBy("m")) + (ties - 1) / 2.0).alias("rank"))
 
 
 def tenure_histogram(counts: DataFrame, bins: int = 30) -> DataFrame:

@@ -211,14 +211,10 @@ def benchmark_incremental_load_job(spark: SparkSession, tables_dir: str,
 
 # --- compaction ---------------------------------------------------------------------
 
-def _land_and_compact(spark: SparkSession, bars: DataFrame, keys: list[str], schema,
-                      label: str, work_dir: str | None, summarize) -> str:
-    work = work_dir or new_work_dir(spark, label)
-    table = f"{work}/{label}"
-    store.append_load(spark, bars.select(*[f.name for f in schema]), table,
-                      summarize=summarize)
-    loading.compact_store(spark, table, keys, schema, summarize)
-    return table
+def _compact(spark: SparkSession, bars: DataFrame, keys: list[str], schema, table: str, summarize) -> DataFrame:
+    """Publish the first arrival of each key of the landed ``bars`` and read it back."""
+    store.publish_version(spark, first_arrival(bars, keys, schema.names).select(*schema.names), table, summarize)
+    return store.read_stored(spark, table, schema)
 
 
 def compact_prices_job(spark: SparkSession, tables_dir: str,
@@ -226,9 +222,8 @@ def compact_prices_job(spark: SparkSession, tables_dir: str,
     """The landed price table rewritten with one row per (ticker, date), the
     first arrival winning, published as a new version."""
     bars = conform_bars(RawTables(spark, tables_dir).price_bars)
-    table = _land_and_compact(spark, bars, ["ticker", "date"], loading.PRICE_STORE_SCHEMA,
-                              "prices", work_dir, loading.price_load_summary)
-    return store.read_stored(spark, table, loading.PRICE_STORE_SCHEMA).select(
+    table = f"{work_dir or new_work_dir(spark, 'compact-prices')}/prices"
+    return _compact(spark, bars, ["ticker", "date"], loading.PRICE_STORE_SCHEMA, table, loading.price_load_summary).select(
         "ticker", "date", "bar_id", "batch_id", "received_at", "open", "high", "low", "close",
         "adj_close", "volume", "dividends", "stock_splits")
 
@@ -250,9 +245,8 @@ def compact_benchmark_job(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """The landed benchmark table rewritten with one row per date."""
     bars = conform_bars(RawTables(spark, tables_dir).benchmark_bars, BENCHMARK_ZONE)
-    table = _land_and_compact(spark, bars, ["date"], loading.BENCHMARK_STORE_SCHEMA,
-                              "benchmark", work_dir, loading.benchmark_load_summary)
-    return store.read_stored(spark, table, loading.BENCHMARK_STORE_SCHEMA).select(
+    table = f"{work_dir or new_work_dir(spark, 'compact-benchmark')}/benchmark"
+    return _compact(spark, bars, ["date"], loading.BENCHMARK_STORE_SCHEMA, table, loading.benchmark_load_summary).select(
         "date", "ticker", "bar_id", "adj_close", "close", "volume", "dividends", "capital_gains")
 
 

@@ -127,8 +127,9 @@ def not_null_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         col(t.benchmark_bars, "benchmark_bars", ["bar_ts"], "model", "n_failing"),
         col(staging.stage_members(t.constituents), "stage_members", ["ticker", "sector"],
             "model", "n_failing"),
-        col(staging.stage_prices(t.price_bars, ["adj_close"]), "stage_prices",
-            ["ticker", "date"], "model", "n_failing"),
+        # staged prices have one row per key, so only keys with a NULL part need counting
+        col(staging.conform_bars(t.price_bars).where("ticker IS NULL OR date IS NULL").select("ticker", "date").distinct(),
+            "stage_prices", ["ticker", "date"], "model", "n_failing"),
         col(staging.stage_benchmark(t.benchmark_bars), "stage_benchmark", ["date"],
             "model", "n_failing"),
         col(staging.stage_changes(t.index_changes), "stage_changes", ["start_date"],
