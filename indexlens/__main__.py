@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from indexlens.plans import analysis, loads, quality_checks, refresh, risk_reports, snapshots
+from indexlens.plans import analysis, history_reports, loads, quality_checks, refresh, risk_reports, snapshots
 from indexlens.session import build_session, remove_work_dirs
 
-_MODULES = (analysis, quality_checks, loads, snapshots, refresh, risk_reports)
+_MODULES = (analysis, quality_checks, loads, snapshots, refresh, risk_reports, history_reports)
 
 
 def jobs() -> dict:

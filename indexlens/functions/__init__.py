@@ -12,6 +12,7 @@ from indexlens.functions.columns import (
     parse_iso_date,
     provider_symbol,
     round_half_up,
+    strip_spaces,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "parse_iso_date",
     "provider_symbol",
     "round_half_up",
+    "strip_spaces",
 ]

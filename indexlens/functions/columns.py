@@ -65,6 +65,11 @@ def provider_symbol(c: Column | str) -> Column:
     return F.translate(_col(c), ".", "-")
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """The text without white space at its ends; any Unicode space counts."""
+    return F.regexp_replace(_col(c), r"^[\s\p{Z}\x1C-\x1F\x85]+|[\s\p{Z}\x1C-\x1F\x85]+$", "")
+
+
 def has_visible_char(c: Column | str) -> Column:
     """True when the text holds at least one character other than white space
     (any Unicode space counts as white space); NULL for a NULL input."""

@@ -1,10 +1,18 @@
-"""Risk of members and sectors by calendar year: drawdown, beta and correlation."""
+"""Risk of members and sectors by calendar year: drawdown, beta, correlation and the
+share of a common market factor."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Day numbers of a year.
+_YEAR_DAYS = 367
+
 
 def _year() -> Column:
     return F.year("date").cast("long").alias("year")
@@ -73,3 +81,51 @@ def sector_correlation(daily: DataFrame) -> DataFrame:
         F.col("a.r").alias("_a"), F.col("b.r").alias("_b"))
     return pairs.groupBy("year", "sector_a", "sector_b").agg(
         F.count("*").alias("n_days"), _correlation("_a", "_b"))
+
+
+def market_factor_share(daily: DataFrame) -> DataFrame:
+    """How much of all members' movement in a year is one common factor.
+
+    The members' standardised returns form a matrix of members by days.  Its products
+    by member and by day have the same eigenvalues, apart from zeros, and the one by
+    day has at most 366 rows however many members there are.  So each task sums the
+    products of its members' days, and the sums meet row by row.
+
+    Returns, for each year with a member whose returns differ: ``n_members``,
+    ``n_days``, ``first_share`` (largest eigenvalue in all) and ``effective_factors``.
+    """
+    r = F.col("daily_return")
+    finite = daily.where(F.abs(r) < float("inf")).select("ticker", "date", r, F.year("date").cast("long").alias("year"))
+    one = finite.groupBy("year", "ticker", "date").agg(F.first("daily_return").alias("r"))
+    series = one.groupBy("year", "ticker").agg(
+        F.collect_list(F.struct(F.dayofyear("date").alias("day"), "r")).alias("days")).where(
+            F.array_min("days.r") != F.array_max("days.r"))
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for year, days in zip(batch["year"], batch["days"]):
+                place, value = np.array([(x["day"], x["r"]) for x in days]).T
+                place = place.astype(int)
+                value = (value - value.mean()) / value.std()
+                own = sums.setdefault(year, np.zeros((_YEAR_DAYS, _YEAR_DAYS)))
+                own[np.ix_(place, place)] += np.outer(value, value)
+                own[0, place] += 1  # no day has number 0
+                own[0, 0] += 1
+        for year, own in sums.items():
+            held = np.flatnonzero(own.any(1))
+            yield pd.DataFrame({"year": year, "row": held, "cells": list(own[held])})
+
+    def eigen(year: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.zeros((_YEAR_DAYS, _YEAR_DAYS))
+        matrix[year["row"]] = np.stack(year["cells"])
+        counts, matrix = matrix[0], matrix[1:, 1:]
+        values = np.linalg.eigvalsh(matrix)
+        return pd.DataFrame({"year": [year["year"].iloc[0]], "n_members": [round(counts[0])], "n_days": [np.count_nonzero(counts[1:])],
+                             "first_share": [values[-1] / values.sum()], "effective_factors": [values.sum() ** 2 / (values ** 2).sum()]})
+
+    parts = series.mapInPandas(products, "year long, row int, cells array<double>")
+    cells = parts.select("year", "row", F.posexplode("cells").alias("column", "v")).groupBy("year", "row", "column").agg(F.sum("v").alias("v"))
+    rows = cells.groupBy("year", "row").agg(F.transform(F.sort_array(F.collect_list(F.struct("column", "v"))), lambda x: x["v"]).alias("cells"))
+    return rows.groupBy("year").applyInPandas(
+        eigen, "year long, n_members long, n_days long, first_share double, effective_factors double")

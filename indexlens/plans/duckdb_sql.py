@@ -743,3 +743,80 @@ PRICE_STORE_BY_YEAR_SQL = "WITH" + _CONFORMED_PRICES + """
 SELECT CAST(year(date) AS BIGINT) AS year, count(*) AS n_landed, count(DISTINCT (ticker, date)) AS n_stored,
        n_landed > n_stored AS rewritten
 FROM conformed GROUP BY ALL"""
+
+# --- faults in stored history -----------------------------------------------------------
+
+PRICE_GAP_REPORT_SQL = "WITH" + _STAGED_PRICES + "," + _BENCHMARK + """,
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM bench),
+priced AS (
+    SELECT ticker, day, adj_close AS price,
+           lag(day) OVER w AS last_day, lag(adj_close) OVER w AS last_price
+    FROM staged_prices JOIN calendar USING (date) WHERE adj_close > 0 AND adj_close < 'Infinity'
+    WINDOW w AS (PARTITION BY ticker ORDER BY day))
+SELECT ticker, (SELECT date FROM calendar c WHERE c.day = last_day + 1) AS first_missing,
+       (SELECT date FROM calendar c WHERE c.day = p.day - 1) AS last_missing,
+       day - last_day - 1 AS n_days, ln(price / last_price) AS gap_return
+FROM priced p WHERE day - last_day > 1"""
+
+_TRIMMED = r"regexp_replace({}, '^[\s\pZ\x1C-\x1F\x{{85}}]+|[\s\pZ\x1C-\x1F\x{{85}}]+$', '', 'g')"
+
+TICKER_RENAMES_SQL = "WITH" + _CONFORMED_PRICES + f""",
+named AS (
+    SELECT security AS name, symbol AS ticker FROM constituents
+    UNION ALL SELECT added_security, added_ticker FROM index_changes
+    UNION ALL SELECT removed_security, removed_ticker FROM index_changes),
+listed AS (
+    SELECT DISTINCT regexp_replace(lower(name), '[^\\pL\\p{{Nd}}]', '', 'g') AS company,
+           replace({_TRIMMED.format("ticker")}, '.', '-') AS ticker
+    FROM named)
+SELECT company, ticker,
+       ticker IN (SELECT replace({_TRIMMED.format("symbol")}, '.', '-') FROM constituents) AS is_member,
+       (SELECT min(date) FROM conformed c WHERE c.ticker = l.ticker) AS first_priced,
+       (SELECT max(date) FROM conformed c WHERE c.ticker = l.ticker) AS last_priced
+FROM listed l
+WHERE company <> '' AND ticker <> ''
+  AND (SELECT count(*) FROM listed o WHERE o.company = l.company AND o.ticker <> '') > 1"""
+
+MEMBERSHIP_RECONSTRUCTION_SQL = "WITH" + _SEQUENCED + "," + _OPEN_SPANS + f""",
+moves AS (
+    SELECT DISTINCT {_TRIMMED.format("ticker")} AS ticker, event_date, event FROM (
+        SELECT ticker, event_date, event FROM sequenced
+        UNION ALL SELECT ticker, start_date, 1 FROM open_spans WHERE start_date IS NOT NULL)),
+listed AS (SELECT DISTINCT {_TRIMMED.format("symbol")} AS ticker FROM constituents),
+after AS (
+    SELECT *, coalesce(lead(event) OVER (PARTITION BY ticker ORDER BY event_date, event) = 2,
+                       ticker IN (FROM listed)) AS member
+    FROM moves),
+every AS (SELECT ticker FROM moves UNION SELECT ticker FROM listed),
+years AS (SELECT range AS year FROM range(1957, 2027)),
+state AS (
+    SELECT year, ticker, (SELECT event FROM moves m WHERE m.ticker = e.ticker AND year(m.event_date) > year
+                          ORDER BY event_date, event LIMIT 1) AS next_event
+    FROM every e, years)
+SELECT year, (SELECT count(*) FROM state s WHERE s.year = y.year
+                AND coalesce(next_event = 2, ticker IN (FROM listed))) AS n_members,
+       (SELECT count(*) FROM moves WHERE year(event_date) = year AND event = 1) AS n_added,
+       (SELECT count(*) FROM moves WHERE year(event_date) = year AND event = 2) AS n_removed,
+       (SELECT count(*) FROM after WHERE year(event_date) = year AND (event = 1) <> member) AS n_conflicts
+FROM years y"""
+
+ADJUSTED_CLOSE_REBUILD_SQL = "WITH" + _CONFORMED_PRICES + """,
+kept AS (
+    SELECT ticker, date, adj, CAST(timezone('UTC', received_at) AS DATE) AS day,
+           CASE WHEN close > 0 AND close < 'Infinity' THEN close END AS close,
+           CASE WHEN dividends > 0 AND dividends < 'Infinity' THEN dividends END AS dividend,
+           CASE WHEN stock_splits > 0 AND stock_splits < 'Infinity' THEN stock_splits END AS split
+    FROM conformed QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY received_at, bar_id) = 1),
+scaled AS (
+    SELECT k.ticker, k.date, any_value(k.adj) AS adj, any_value(k.close) / coalesce(product(s.split), 1) AS close,
+           any_value(k.dividend) / coalesce(product(s.split), 1) AS dividend
+    FROM kept k LEFT JOIN kept s ON s.ticker = k.ticker AND s.date > k.date AND s.day > k.day AND s.split IS NOT NULL
+    GROUP BY k.ticker, k.date),
+factors AS (
+    SELECT *, 1 - dividend / last_value(close IGNORE NULLS) OVER (
+        PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS factor
+    FROM scaled)
+SELECT ticker, date, adj AS stored_adj_close, close AS current_close,
+       close * coalesce(product(CASE WHEN factor > 0 THEN factor ELSE 1 END) OVER (
+           PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS rebuilt_adj_close
+FROM factors"""

@@ -31,6 +31,11 @@ def sector_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.sector_correlation(analysis.daily_returns_of(spark, tables_dir))
 
 
+def market_factor_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of a common market factor in all members' daily movement, by year."""
+    return risk.market_factor_share(analysis.daily_returns_of(spark, tables_dir))
+
+
 def sector_volatility_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median volatility with a row per sector and a column per year.
 

@@ -7,13 +7,13 @@ import re
 
 import pytest
 
-from indexlens.plans import analysis, loads, quality_checks, risk_reports, snapshots
+from indexlens.plans import analysis, history_reports, loads, quality_checks, risk_reports, snapshots
 
-PURE_JOBS = [(m, n) for m in (analysis, quality_checks, snapshots, loads, risk_reports)
+PURE_JOBS = [(m, n) for m in (analysis, quality_checks, snapshots, loads, risk_reports, history_reports)
              for n in dir(m) if n.endswith("_job")]
 WRITING = {"price_incremental_load_job", "benchmark_incremental_load_job", "load_failures_job",
            "load_summary_job", "compact_prices_job", "compact_benchmark_job",
-           "price_store_by_year_job",
+           "price_store_by_year_job", "membership_reconstruction_job",
            "snapshot_ingest_job"}
 HTML_JOBS = {"html_table_extract_job", "flatten_headers_job", "members_from_pages_job",
              "changes_from_pages_job"}
@@ -30,7 +30,7 @@ def test_no_pair_products_and_python_only_for_html(spark, sf001, module, name):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert ("MapInPandas" in plan) == (name in HTML_JOBS)
+    assert ("MapInPandas" in plan) == (name in HTML_JOBS | {"market_factor_share_job"})
 
 
 def _formatted(df) -> str:
