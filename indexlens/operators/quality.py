@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,6 +67,29 @@ def unique_violations(df: DataFrame, column: str | Column, model: str,
                     "value", "n"))
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str], model: str) -> DataFrame:
+    """One row, ``model, column_name, n_failing``: distinct keys without a NULL part
+    that more than one row has."""
+    complete = df.dropna(subset=list(keys)).groupBy(*keys).count()
+    return complete.agg(F.count_if(F.col("count") > 1).alias("n_failing")).select(
+        F.lit(model).alias("model"), F.lit(", ".join(keys)).alias("column_name"), "n_failing")
+
+
+def overlapping_spans(spans: DataFrame, key: str, model: str) -> DataFrame:
+    """One row, ``model, column_name, n_failing``: values of ``key`` with two different
+    spans that each start before the other ends.
+
+    In order of their starts, a span overlaps an earlier one exactly if it starts
+    before the latest end so far.
+    """
+    before = Window.partitionBy(key).orderBy("start_date", "end_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow - 1)
+    distinct = spans.where("start_date < end_date").select(key, "start_date", "end_date").distinct()
+    late = distinct.withColumn("_reach", F.max("end_date").over(before)).where(F.col("start_date") < F.col("_reach"))
+    return late.agg(F.count_distinct(key).alias("n_failing")).select(
+        F.lit(model).alias("model"), F.lit(key).alias("column_name"), "n_failing")
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

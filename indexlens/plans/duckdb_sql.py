@@ -751,7 +751,7 @@ calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM bench),
 priced AS (
     SELECT ticker, day, adj_close AS price,
            lag(day) OVER w AS last_day, lag(adj_close) OVER w AS last_price
-    FROM staged_prices JOIN calendar USING (date) WHERE adj_close > 0 AND adj_close < 'Infinity'
+    FROM staged_prices JOIN calendar USING (date) WHERE isfinite(adj_close) AND adj_close > 0
     WINDOW w AS (PARTITION BY ticker ORDER BY day))
 SELECT ticker, (SELECT date FROM calendar c WHERE c.day = last_day + 1) AS first_missing,
        (SELECT date FROM calendar c WHERE c.day = p.day - 1) AS last_missing,
@@ -803,9 +803,9 @@ FROM years y"""
 ADJUSTED_CLOSE_REBUILD_SQL = "WITH" + _CONFORMED_PRICES + """,
 kept AS (
     SELECT ticker, date, adj, CAST(timezone('UTC', received_at) AS DATE) AS day,
-           CASE WHEN close > 0 AND close < 'Infinity' THEN close END AS close,
-           CASE WHEN dividends > 0 AND dividends < 'Infinity' THEN dividends END AS dividend,
-           CASE WHEN stock_splits > 0 AND stock_splits < 'Infinity' THEN stock_splits END AS split
+           CASE WHEN isfinite(close) AND close > 0 THEN close END AS close,
+           CASE WHEN isfinite(dividends) AND dividends > 0 THEN dividends END AS dividend,
+           CASE WHEN isfinite(stock_splits) AND stock_splits > 0 THEN stock_splits END AS split
     FROM conformed QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY received_at, bar_id) = 1),
 scaled AS (
     SELECT k.ticker, k.date, any_value(k.adj) AS adj, any_value(k.close) / coalesce(product(s.split), 1) AS close,
@@ -820,3 +820,15 @@ SELECT ticker, date, adj AS stored_adj_close, close AS current_close,
        close * coalesce(product(CASE WHEN factor > 0 THEN factor ELSE 1 END) OVER (
            PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS rebuilt_adj_close
 FROM factors"""
+
+_GOOD = "CASE WHEN isfinite({0}) AND {0} > 0 THEN {0} END AS {0}"
+
+STREAM_BAR_SCREENING_SQL = "WITH good AS (SELECT bar_id, ticker, " + ", ".join(
+    _GOOD.format(c) for c in ("open", "high", "low", "close", "adj_close")) + """,
+           CAST(timezone(exchange_tz, bar_ts) AS DATE) AS date, CAST(timezone(exchange_tz, received_at) AS DATE) AS received
+    FROM price_bars)
+SELECT DISTINCT bar_id, ticker, date, 'price' AS fault FROM good
+WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR adj_close IS NULL
+UNION SELECT bar_id, ticker, date, 'range' FROM good
+WHERE high < open OR high < low OR high < close OR low > open OR low > close
+UNION SELECT bar_id, ticker, date, 'future' FROM good WHERE date > received"""

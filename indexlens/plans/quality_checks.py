@@ -117,6 +117,24 @@ def loaded_tests(members: DataFrame, changes: DataFrame, prices: DataFrame, benc
         quality._union(unique)).withColumn("passed", F.col("n_failing") == 0)
 
 
+#: Keys of the intermediate tables and marts that are tested after a build.
+MART_KEYS = {
+    "daily_log_returns": ("ticker", "date"), "member_annual_return": ("ticker", "year"), "benchmark_annual_return": ("year",),
+    "annualised_volatility": ("ticker", "year"), "win_rate": ("ticker",), "gain_loss_ratio": ("ticker",),
+    "return_concentration": ("ticker", "year"), "member_tenure": ("ticker", "start_date"), "sector_composition": ("sector",),
+}
+
+
+def mart_tests(tables: dict[str, DataFrame]) -> DataFrame:
+    """Test published tables for NULLs in any column, repeated keys and, in
+    ``member_tenure``, overlapping spans: ``model, column_name, test, n_failing, passed``."""
+    found = [quality.null_counts(df, name, df.columns, "model", "n_failing").withColumn("test", F.lit("not_null"))
+             for name, df in tables.items()]
+    found += [quality.repeated_keys(df, MART_KEYS[name], name).withColumn("test", F.lit("unique")) for name, df in tables.items()]
+    found.append(quality.overlapping_spans(tables["member_tenure"], "ticker", "member_tenure").withColumn("test", F.lit("no_overlap")))
+    return quality._union(found).select("model", "column_name", "test", "n_failing", (F.col("n_failing") == 0).alias("passed"))
+
+
 def not_null_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking each of the ten declared not-null rules."""
     t = RawTables(spark, tables_dir)

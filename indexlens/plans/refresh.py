@@ -1,9 +1,9 @@
 """Scheduled runs: building the marts, and the whole index refresh.
 
 ``build_marts`` publishes the six marts from staged inputs in one run.  The
-daily returns feed three of them, so they are written once to the run's
+daily and annual returns feed several of them, so they are stored once in the run's
 folder (a table in the shared folder cuts the lineage and survives the loss of
-executors) and the three marts read that table.  Sector composition is
+executors) and the marts read those tables.  Sector composition is
 published as a temporary view, the other five as stored tables.
 
 ``refresh_index`` chains the snapshot load, the price and benchmark loads, the
@@ -40,6 +40,22 @@ def publish_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
     return name, n, f"{out_dir}/{name}"
 
 
+def _stored(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Store an intermediate table that several marts read, and read it back."""
+    store.publish_version(df.sparkSession, df, f"{out_dir}/{name}")
+    return store.read_stored(df.sparkSession, f"{out_dir}/{name}", df.schema)
+
+
+def published_marts(spark: SparkSession, out_dir: str, composition_view: str = "sector_composition") -> dict[str, DataFrame]:
+    """The intermediate tables and marts of the last :func:`build_marts` in ``out_dir``."""
+    def read(name: str) -> DataFrame:
+        version = store.current_version(spark, f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}/version={version}/load=*")
+
+    return {name: spark.table(composition_view) if name == "sector_composition" else read(name)
+            for name in quality_checks.MART_KEYS}
+
+
 def build_marts(spark: SparkSession, prices: DataFrame, benchmark: DataFrame,
                 constituents: DataFrame, changes: DataFrame, exclusions: DataFrame,
                 out_dir: str, as_of: _dt.date = SNAPSHOT_AS_OF,
@@ -50,14 +66,11 @@ def build_marts(spark: SparkSession, prices: DataFrame, benchmark: DataFrame,
     ``benchmark`` one row per date with ``ticker`` and ``adj_close``.
     """
     member_px = returns.member_prices(prices, constituents)
-    daily_path = f"{out_dir}/_daily_returns"
-    returns.daily_log_return(member_px).write.mode("error").parquet(daily_path)
-    daily = spark.read.parquet(daily_path)
-
-    bench_annual = returns.benchmark_annual_return(
-        returns.benchmark_year_end_close(benchmark))
-    member_annual = returns.member_annual_return(
-        returns.year_end_close(member_px, ["ticker", "sector"]), bench_annual)
+    daily = _stored(returns.daily_log_return(member_px), out_dir, "daily_log_returns")
+    bench_annual = _stored(returns.benchmark_annual_return(returns.benchmark_year_end_close(benchmark)),
+                           out_dir, "benchmark_annual_return")
+    member_annual = _stored(returns.member_annual_return(
+        returns.year_end_close(member_px, ["ticker", "sector"]), bench_annual), out_dir, "member_annual_return")
     sequenced = membership.sequenced_events(staging.stage_changes(changes), exclusions)
     tenure = membership.member_tenure(
         membership.historical_spans(sequenced),
@@ -77,15 +90,33 @@ def build_marts(spark: SparkSession, prices: DataFrame, benchmark: DataFrame,
     return report
 
 
+def _build_from_raw(spark: SparkSession, tables_dir: str, out_dir: str) -> list[tuple]:
+    t = RawTables(spark, tables_dir)
+    prices = staging.stage_prices(t.price_bars, ["adj_close"])
+    return build_marts(spark, prices, loads.compacted_benchmark(t.benchmark_bars), t.constituents, t.index_changes,
+                       t.event_exclusions, out_dir)
+
+
+def mart_tests_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                   fail_on_tests: bool = False) -> DataFrame:
+    """Build and publish the marts, then test them and the tables they come from.
+
+    With ``fail_on_tests`` a failed test raises after everything is published.
+    """
+    out = work_dir or new_work_dir(spark, "marts")
+    _build_from_raw(spark, tables_dir, out)
+    results = quality_checks.mart_tests(published_marts(spark, out))
+    rows = results.collect()  # one row per test
+    failed = [f"{r.model}.{r.column_name} ({r.test}): {r.n_failing}" for r in rows if not r.passed]
+    if fail_on_tests and failed:
+        raise quality_checks.QualityTestFailure("mart tests failed: " + "; ".join(failed))
+    return spark.createDataFrame(rows, results.schema)
+
+
 def mart_build_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None
                    ) -> DataFrame:
     """Build and publish the six marts from the raw tables' staged form."""
-    t = RawTables(spark, tables_dir)
-    out = work_dir or new_work_dir(spark, "marts")
-    prices = staging.stage_prices(t.price_bars, ["adj_close"])
-    bench = loads.compacted_benchmark(t.benchmark_bars)
-    rows = build_marts(spark, prices, bench, t.constituents, t.index_changes,
-                       t.event_exclusions, out)
+    rows = _build_from_raw(spark, tables_dir, work_dir or new_work_dir(spark, "marts"))
     return spark.createDataFrame([("mart", n, r, loc) for n, r, loc in rows], REPORT_SCHEMA)
 
 

@@ -32,6 +32,23 @@ def test_mart_build_publishes_the_same_marts(spark, sf0001, scratch_dir):
     assert rows_match(view, spark_rows(analysis.sector_composition_job(spark, sf0001))) is None
 
 
+def test_published_marts_are_tested(spark, scratch_dir):
+    tables = {name: spark.createDataFrame([], ", ".join(f"{k} string" for k in keys)) for name, keys in quality_checks.MART_KEYS.items()}
+    tables["win_rate"] = spark.createDataFrame([("A", None), ("A", 0.5), (None, 0.5), (None, 0.5)], "ticker string, win_rate double")
+    d = lambda year: dt.date(year, 1, 1)
+    spans = [("A", d(2000), d(2010)), ("A", d(2000), d(2010)), ("A", d(2010), d(2011)), ("B", d(2000), d(2010)), ("B", d(2001), d(2002)),
+             ("B", d(2005), d(2006)), ("C", d(2005), d(2001)), ("C", d(2000), d(2006))]
+    tables["member_tenure"] = spark.createDataFrame(spans, "ticker string, start_date date, end_date date")
+    found = {(r.model, r.test, r.column_name): r.n_failing for r in quality_checks.mart_tests(tables).where("not passed").collect()}
+    assert found == {("win_rate", "not_null", "ticker"): 2, ("win_rate", "not_null", "win_rate"): 1, ("win_rate", "unique", "ticker"): 1,
+                     ("member_tenure", "unique", "ticker, start_date"): 1, ("member_tenure", "no_overlap", "ticker"): 1}
+
+
+def test_mart_tests_follow_the_build(spark, sf0001, scratch_dir):
+    rows = refresh.mart_tests_job(spark, sf0001, scratch_dir).collect()
+    assert len(rows) == 46 and all(r.passed == (r.n_failing == 0) for r in rows)
+
+
 def _row(*cells, tag="td"):
     return "<tr>" + "".join(f"<{tag}>{c}</{tag}>" for c in cells) + "</tr>"
 
