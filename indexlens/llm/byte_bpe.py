@@ -12,8 +12,9 @@ import base64
 import hashlib
 import heapq
 import os
+import struct
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,12 @@ from indexlens.llm.shipping import ship_package
 #: How texts are split before merging: the pattern that the ranks were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded pre-tokens that a worker remembers.
-REMEMBERED = 1 << 19
+#: Memory of a worker for encoded pre-tokens.
+REMEMBERED_BYTES = 1 << 27
 
-_SLICE_CHARS = 1 << 21
+#: Memory of a remembered pre-token besides its own text and ids.
+_ENTRY_BYTES = 200
+_SLICE_CHARS = 1 << 19
 
 
 class PerfectHash:
@@ -89,15 +92,17 @@ class ByteBpe:
         ends = np.cumsum([len(token) for token in tokens])
         hashes = self._hash(np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
         self._whole = PerfectHash(hashes)
-        self._ids = np.zeros(len(tokens), np.uint32)
-        self._ids[self._whole.find(hashes)] = list(self.ranks.values())
-        self.merged = lru_cache(REMEMBERED)(self._merge)
+        ids = np.zeros(len(tokens), "<u4")
+        ids[self._whole.find(hashes)] = list(self.ranks.values())
+        self._packed = [x.tobytes() for x in ids]
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def _hash(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._hasher.spans(self._hasher.sums(data), starts, ends)
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge the lowest-ranked, then leftmost pair until no pair has a rank."""
+    def _merge(self, piece: bytes) -> bytes:
+        """Merge the lowest-ranked, then leftmost pair until no pair has a rank; packed ids."""
         ranks, size = self.ranks, len(piece)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(piece[i:i + 2])) is not None]
@@ -119,35 +124,28 @@ class ByteBpe:
         while at < size:
             ids.append(ranks[piece[at:ends[at]]])
             at = ends[at]
-        return tuple(ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Find the ids of pre-tokens that aren't remembered: whole tokens all at once, others by merging."""
+        new = list(pieces.difference(self._known))
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._known.clear()
+            self._known_bytes, new = 0, list(pieces)
+        data = [piece.encode("utf-8", "replace") for piece in new]
+        if not data:
+            return
+        ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
+        hashes = self._hash(np.frombuffer(b"".join(data), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
+        for piece, own, slot in zip(new, data, self._whole.find(hashes).tolist()):
+            self._known[piece] = found = self._packed[slot] if slot >= 0 else self._merge(own)
+            self._known_bytes += _ENTRY_BYTES + 2 * len(own) + len(found)
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as unsigned 32-bit integers."""
         pieces = [self._split.findall(text) for text in texts]
-        counts = np.array([len(x) for x in pieces])
-        flat = [piece.encode("utf-8", "replace") for found in pieces for piece in found]
-        if not flat:
-            return [np.zeros(0, np.uint32) for _ in texts]
-        ends = np.cumsum(np.fromiter(map(len, flat), np.int64, len(flat)))
-        hashes = self._hash(np.frombuffer(b"".join(flat), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
-        slots = self._whole.find(hashes)
-        misses = np.flatnonzero(slots < 0)
-        _, first, which = np.unique(hashes[misses], return_index=True, return_inverse=True)
-        merged = [self.merged(flat[i]) for i in misses[first].tolist()]
-        sizes = np.array([len(x) for x in merged], np.int64)
-        lengths = np.ones(len(flat), np.int64)
-        lengths[misses] = sizes[which] if len(misses) else 0
-        starts = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.zeros(starts[-1], np.uint32)
-        hits = slots >= 0
-        ids[starts[:-1][hits]] = self._ids[slots[hits]]
-        if len(misses):
-            parts = np.fromiter((i for x in merged for i in x), np.uint32, int(sizes.sum()))
-            offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            own = lengths[misses]
-            step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
-            ids[np.repeat(starts[:-1][misses], own) + step] = parts[np.repeat(offsets[which], own) + step]
-        return np.split(ids, starts[np.cumsum(counts)[:-1]])
+        self._learn(set().union(*pieces))
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, own)), "<u4") for own in pieces]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -194,19 +192,18 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
 
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids again and return counts and digests of both."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    ship_package(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bpe, tokens = load_bpe(path), batch.column(1)
-            flat, ends = tokens.flatten().to_numpy(), np.cumsum(tokens.value_lengths().to_numpy())
-            ids = np.split(flat.astype("<u4"), ends[:-1])
+            bpe, rows = load_bpe(path), []
+            for run in slices([text or "" for text in batch.column(1).to_pylist()]):
+                rows += [(len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
+                         for ids in bpe.encode_batch(run)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]),
-                 pa.array([hashlib.sha256(bpe.decode(x)).hexdigest() for x in ids])],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [batch.column(0), *(pa.array([row[k] for row in rows], kind) for k, kind in enumerate(
+                    (pa.int64(), pa.string(), pa.string())))], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encode_texts(docs).select("doc_id", "token_ids").mapInArrow(
+    return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
