@@ -12,8 +12,9 @@ if their sets have a Jaccard similarity of at least 0.75.
    there.  Pairs that no other class has are never posted.
 3. Postings with the same members as another are skipped.
 4. The members of a posting are compared on their full sets in blocks of bounded
-   size.  A task returns a spanning forest of the links that it finds, so a
-   group of n near copies gives about n rows per pair of blocks, never n².
+   size.  A block alone returns a spanning forest of its links.  Two blocks return
+   only links that join a group of one with a group of the other, so n near copies
+   give about n rows in all and one more per pair of blocks.
 5. Connected components of the links give the groups.
 """
 
@@ -107,7 +108,7 @@ def _postings(classes: DataFrame) -> DataFrame:
 
 
 def _blocks(postings: DataFrame) -> DataFrame:
-    """(posting, x, y, id): every class in each pair of blocks that it takes part in.
+    """(posting, x, y, block, id): every class in each pair of blocks that it takes part in.
 
     A posting is dealt into as many blocks as keep each within the bounds.  Of
     several postings with the same members one is kept.
@@ -124,7 +125,7 @@ def _blocks(postings: DataFrame) -> DataFrame:
     return (postings.join(sized, "posting").withColumn("block", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("posting", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-                    "id"))
+                    "block", "id"))
 
 
 def _similar(sets: list[np.ndarray]) -> np.ndarray:
@@ -165,26 +166,51 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return forest
 
 
+def joining_links(linked: np.ndarray, second: np.ndarray) -> list[tuple[int, int]]:
+    """Links between two blocks that join the groups that each has by itself.
+
+    ``second`` marks the members of the second block.  The groups come from the links
+    within a block; of all links between two groups one is enough.
+    """
+    group = np.arange(len(linked))
+    for side in (np.flatnonzero(~second), np.flatnonzero(second)):
+        for a, b in spanning_links(linked[np.ix_(side, side)]):
+            group[side[b]] = group[side[a]]  # a forest lists a node after the one that it hangs on
+    a, b = np.nonzero(linked & ~second[:, None] & second[None, :])
+    _, first = np.unique(group[a] * len(linked) + group[b], return_index=True)
+    found = []
+    for i, j in zip(a[first].tolist(), b[first].tolist()):
+        if group[i] != group[j]:
+            group[group == group[j]] = group[i]
+            found.append((i, j))
+    return found
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows with an equal (posting, x, y)."""
-    key, ids, sets = None, [], []
+    key, ids, blocks, sets = None, [], [], []
     for batch in batches:
         keys = zip(*(batch.column(k).to_pylist() for k in range(3)))
         found: list[tuple[int, int]] = []
-        for own, doc, shingles in zip(keys, batch.column(3).to_pylist(), shingle_sets(batch.column(4).to_pylist())):
+        for own, block, doc, shingles in zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist(),
+                                             shingle_sets(batch.column(5).to_pylist())):
             if own != key:
-                found += _links(ids, sets)
-                key, ids, sets = own, [], []
+                found += _links(key, ids, blocks, sets)
+                key, ids, blocks, sets = own, [], [], []
             ids.append(doc)
+            blocks.append(block)
             sets.append(shingles)
         yield _link_batch(found)
-    yield _link_batch(_links(ids, sets))
+    yield _link_batch(_links(key, ids, blocks, sets))
 
 
-def _links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def _links(key: tuple | None, ids: list[int], blocks: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     if len(ids) < 2:
         return []
-    return [(ids[i], ids[j]) for i, j in spanning_links(_similar(sets))]
+    _, x, y = key
+    linked = _similar(sets)
+    found = spanning_links(linked) if x == y else joining_links(linked, np.array(blocks) == y)
+    return [(ids[i], ids[j]) for i, j in found]
 
 
 def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -208,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           .agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id")))
     blocks = _blocks(materialize(_postings(classes)))
     key = ["posting", "x", "y"]
-    links = (blocks.join(texts, "id").select(*key, "id", "text")
+    links = (blocks.join(texts, "id").select(*key, "block", "id", "text")
              .repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare, "a long, b long"))
     components = connected_components(links)
     grouped = (classes.select(*digest, "id").join(components, F.col("id") == F.col("node"), "left")
