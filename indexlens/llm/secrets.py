@@ -19,6 +19,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,8 +93,14 @@ def scan(text: str) -> list[dict[str, int]]:
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found = [{"start": a, "kind": kind, "end": b, "bits": -1} for a, kind, b in spans]
+    by_end = sorted((b, a) for a, _, b in spans)
+    # Of the spans that end after a place, the first to start.
+    first_start = list(accumulate((a for _, a in reversed(by_end)), min))[::-1]
+    passed = 0
     for m in CANDIDATE.finditer(text):
-        if not PLAIN.fullmatch(m[0]) and all(m.end() <= a or m.start() >= b for a, _, b in spans):
+        while passed < len(by_end) and by_end[passed][0] <= m.start():
+            passed += 1
+        if not PLAIN.fullmatch(m[0]) and (passed == len(by_end) or m.end() <= first_start[passed]):
             found.append({"start": m.start(), "kind": 3, "end": m.end(), "bits": randomness_bits(m[0])})
     return sorted(found, key=lambda x: (x["start"], x["kind"]))
 

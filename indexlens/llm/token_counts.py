@@ -3,7 +3,8 @@
 A text is cut where white space begins, which is always the edge of a pre-token,
 into segments whose token counts and lengths lie in a tree of sums.  An edit
 re-encodes the segments that it touches, and neighbours until both edges are
-safe again, and updates the sums above them.
+safe again, and updates the sums above them.  The segments can be stored with the
+edited texts, so that later edits don't need the rest of a text encoded either.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,13 @@ from indexlens.llm.shipping import ship_package
 #: Characters from which a segment ends at the next white space.
 SEGMENT_CHARS = 256
 
-_SEGMENT = re.compile(r"(?s:.{%d,}?)(?=(?<=\S)\s)" % SEGMENT_CHARS)
+#: White space to the tokenizer; Python's own has four separators more.
+SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+_BREAK = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 _EDITS = "array<struct<start: int, end: int, text: string>>"
+_SEGMENTS = "array<struct<chars: int, tokens: int>>"
+_SEGMENTS_TYPE = pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))
 
 
 @cache
@@ -38,18 +45,30 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _cuts(text: str) -> list[int]:
+    """Bounds of the segments of a text."""
+    cuts = [0]
+    while found := _BREAK.search(text, cuts[-1] + SEGMENT_CHARS):
+        cuts.append(found.start())
+    return [*cuts, len(text)] if text else cuts
+
+
 class CountTree:
     """Token count of one text that can be edited."""
 
-    def __init__(self, text: str, encoding) -> None:
+    def __init__(self, text: str, encoding, segments: list[dict[str, int]] | None = None) -> None:
+        """``segments`` are those of an earlier tree of the same text; without them all of it is encoded."""
         self._encoding = encoding
         self.encoded_chars = 0
-        cuts = [0, *(m.end() for m in _SEGMENT.finditer(text)), len(text)]
-        self._segments = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        cuts = _cuts(text) if segments is None else [0, *accumulate(x["chars"] for x in segments)]
+        if cuts[-1] != len(text):
+            raise ValueError(f"the stored segments hold {cuts[-1]} characters and the text {len(text)}")
+        self._segments = [text[a:b] for a, b in zip(cuts, cuts[1:])] or [""]
         self._size = 1 << (len(self._segments) - 1).bit_length()
         self._tokens, self._chars = [0] * (2 * self._size), [0] * (2 * self._size)
         for i, segment in enumerate(self._segments):
-            self._tokens[self._size + i], self._chars[self._size + i] = self._count(segment), len(segment)
+            self._tokens[self._size + i] = segments[i]["tokens"] if segments else self._count(segment)
+            self._chars[self._size + i] = len(segment)
         for node in range(self._size - 1, 0, -1):
             self._add_up(node)
 
@@ -65,6 +84,12 @@ class CountTree:
     def tokens(self) -> int:
         return self._tokens[1]
 
+    @property
+    def segments(self) -> list[dict[str, int]]:
+        """Characters and tokens of the segments with text."""
+        leaves = range(self._size, self._size + len(self._segments))
+        return [{"chars": self._chars[i], "tokens": self._tokens[i]} for i in leaves if self._chars[i]]
+
     @property
     def text(self) -> str:
         return "".join(self._segments)
@@ -95,9 +120,9 @@ class CountTree:
         offset += start - min(start, max(0, self._chars[1] - 1)) if start >= self._chars[1] else 0
         region = region[:offset] + text + region[offset + end - start:]
         while (before := self._neighbour(first, -1)) is not None and not (
-                region and region[0].isspace() and not self._segments[before][-1].isspace()):
+                region and region[0] in SPACES and self._segments[before][-1] not in SPACES):
             first, region = before, self._segments[before] + region
-        while (after := self._neighbour(last, 1)) is not None and (not region or region[-1].isspace()):
+        while (after := self._neighbour(last, 1)) is not None and (not region or region[-1] in SPACES):
             last, region = after, region + self._segments[after]
         changed = {first: region} | {i: "" for i in range(first + 1, last + 1) if self._segments[i]}
         for i, segment in changed.items():
@@ -110,7 +135,8 @@ class CountTree:
 
 
 def count_after_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits_col: str = "edits",
-                      tokenizer_dir: str | None = None) -> DataFrame:
+                      tokenizer_dir: str | None = None, segments_col: str | None = None,
+                      keep_segments: bool = False) -> DataFrame:
     """Token counts of texts before and after edits.
 
     ``edits_col`` holds structs of ``start``, ``end`` and ``text`` in code points
@@ -118,26 +144,39 @@ def count_after_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``id_col``, ``n_tokens_before``, ``n_edits``, ``n_tokens`` and
     ``recounted_chars``, the characters encoded for the edits.  Null texts count
     as empty and null edits as none.
+
+    With ``keep_segments`` the edited ``text`` and its ``segments`` follow.  Store
+    them, and pass the segments as ``segments_col`` with the next edits: then only
+    the edited regions are encoded.  A text whose segments are null is encoded whole.
     """
     ship_package(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, edits in zip(batch.column(1), batch.column(2).to_pylist()):
-                tree = CountTree(text.as_py() or "", load_encoding(path))
+            rows, kept = [], []
+            for text, edits, segments in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                tree = CountTree(text.as_py() or "", load_encoding(path), segments)
                 before, encoded = tree.tokens, tree.encoded_chars
                 for edit in reversed(edits or []):
                     tree.edit(edit["start"], edit["end"], edit["text"] or "")
                 rows.append((before, len(edits or []), tree.tokens, tree.encoded_chars - encoded))
+                if keep_segments:
+                    kept.append((tree.text, tree.segments))
             columns = [pa.array([row[k] for row in rows], pa.int64()) for k in range(4)]
+            if keep_segments:
+                columns += [pa.array([text for text, _ in kept], pa.string()), pa.array([x for _, x in kept], _SEGMENTS_TYPE)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
     names = [id_col, "n_tokens_before", "n_edits", "n_tokens", "recounted_chars"]
+    schema = ", ".join(f"`{name}` long" for name in names)
+    if keep_segments:
+        names += ["text", "segments"]
+        schema += f", text string, segments {_SEGMENTS}"
+    segments = F.col(segments_col) if segments_col else F.lit(None)
     return docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"),
-                       F.col(edits_col).cast(_EDITS).alias("edits")).mapInArrow(
-        count, ", ".join(f"`{name}` long" for name in names))
+                       F.col(edits_col).cast(_EDITS).alias("edits"), segments.cast(_SEGMENTS).alias("segments")).mapInArrow(
+        count, schema)
 
 
 def line_removals(text: str, failed: list[bool]) -> list[dict]:
