@@ -63,9 +63,12 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, id_col:
         predict, f"`{key_col}` long, tokens long, posteriors array<double>")
 
 
-def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], at_most: tuple[int, ...] = ()) -> DataFrame:
     """Add ``rate`` to the rows of ``domain_posteriors``.
 
+    For the domains in ``at_most`` a target is an upper limit: if they hold less,
+    their share stays as it is.
+
     The wanted total is the largest that needs no repeats of the main domain,
     the one with the largest target.  If no rates reach the targets, as with an
     empty domain, they come as near as they can, but documents aren't repeated to
@@ -77,6 +80,9 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     tokens, *held = members.agg(F.sum("tokens"), *(F.sum(F.col("tokens") * p) for p in chance)).first()
     if not tokens:
         return members.withColumn("rate", F.lit(1.0))
+    for domain in at_most:
+        wanted[domain] = min(wanted[domain], held[domain] / tokens)
+    wanted = wanted / wanted.sum()
     main = int(np.argmax(wanted))
     goal = wanted * (held[main] / tokens / wanted[main] or 1.0)
     # Misses count relative to each domain's goal; then no domain is too small to matter.
@@ -127,10 +133,14 @@ def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", domain.alias("label"))
 
 
-def mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, key_col: str = "doc_id") -> DataFrame:
-    """Rates of documents for ``TARGETS``, with ``key_col`` to name the rows."""
+def mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, key_col: str = "doc_id",
+                 at_most: tuple[str, ...] = ()) -> DataFrame:
+    """Rates of documents for ``TARGETS``, with ``key_col`` to name the rows.
+
+    The domains in ``at_most`` are never raised to their targets.
+    """
     members = domain_posteriors(docs, domain_labels(spark, tables_dir), len(TARGETS), key_col=key_col)
-    return fit_rates(members, list(TARGETS.values()))
+    return fit_rates(members, list(TARGETS.values()), tuple(map(list(TARGETS).index, at_most)))
 
 
 def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

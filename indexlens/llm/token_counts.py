@@ -30,6 +30,10 @@ SEGMENT_CHARS = 256
 #: White space to the tokenizer; Python's own has four separators more.
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Characters of white space in a row that count as a very long run.
+LONG_RUN = 1000
+
+_RUN = re.compile(f"[{SPACES}]{{{LONG_RUN},}}+")
 _BREAK = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 _EDITS = "array<struct<start: int, end: int, text: string>>"
 _SEGMENTS = "array<struct<chars: int, tokens: int>>"
@@ -45,6 +49,31 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def _unsplit(encoding):
+    """The same merges for a text that is a single pre-token."""
+    import tiktoken
+
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    return tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
+def count_tokens(text: str, encoding) -> int:
+    """Tokens of a text.
+
+    The split pattern can't read very long runs of white space.  Such a run is one
+    pre-token, without its last character if more text follows.
+    """
+    if len(text) < LONG_RUN or not (runs := list(_RUN.finditer(text))):
+        return len(encoding.encode_ordinary(text))
+    total, at = 0, 0
+    for run in runs:
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(_unsplit(encoding).encode_ordinary(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def _cuts(text: str) -> list[int]:
     """Bounds of the segments of a text."""
     cuts = [0]
@@ -74,7 +103,7 @@ class CountTree:
 
     def _count(self, text: str) -> int:
         self.encoded_chars += len(text)
-        return len(self._encoding.encode_ordinary(text))
+        return count_tokens(text, self._encoding)
 
     def _add_up(self, node: int) -> None:
         self._tokens[node] = self._tokens[2 * node] + self._tokens[2 * node + 1]

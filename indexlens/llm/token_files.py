@@ -13,6 +13,7 @@ bits of the others, the outliers, follow in an exception list.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,13 @@ SHARD_IDS = 1 << 18
 #: Distinct words that a worker remembers.
 REMEMBERED = 1 << 20
 
+#: Mark of the vocabulary for a token that ends a word.
+WORD_END = "</w>"
+#: Texts of white space, Latin letters without combining marks, digits and usual punctuation.
+COMMON = re.compile("[\t\n\r\x20-\x7e\xa0-\u017f\u2010-\u2027\u20ac]*+")
+#: The tokenizer's split pattern for these characters in lower case, of which the first class has the letters.
+WORD = re.compile("[a-zªµºß-öø-ſ]+|'(?:[stmd]|re|ve|ll)|[0-9²³¹¼½¾]|[^\\sa-zªµºß-öø-ſ0-9²³¹¼½¾]+")
+
 _HEADER = struct.Struct("<IHHB")
 _SHARD = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                     ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()),
@@ -70,22 +78,48 @@ def unpack_block(data: memoryview) -> np.ndarray:
     return ids + np.uint32(least)
 
 
-class WordEncoder:
-    """Document encoder that asks the tokenizer for each distinct word once.
+def _byte_of() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable bytes stand for themselves, the others follow from U+0100 on.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in a row.
+class WordEncoder:
+    """Document encoder with the ids of the tokenizer file.
+
+    Texts of common characters, which the tokenizer's normalizer only puts in lower
+    case, are cut into words here.  The merges run in a byte-level encoder that reads
+    the vocabulary's mark for a word's end as a zero byte.  Other texts go to the
+    tokenizer itself, which is asked for each distinct word once.  It drops white
+    space and never joins characters across it, so a text's ids are those of its
+    words in a row.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        byte_of, ranks = _byte_of(), {}
+        # Merges are numbered in their order, so an id is also a rank.
+        for token, rank in self._tokenizer.get_vocab(with_added_tokens=False).items():
+            word = token.removesuffix(WORD_END)
+            ranks[bytes(map(byte_of.__getitem__, word)) + b"\0" * (word != token)] = rank
+        self._merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text with the end id after them."""
+        if COMMON.fullmatch(text) and not any(token in text for token in self._special):
+            words = WORD.findall(text.lower())
+            ids = self._merges.encode_to_numpy("\0".join([*words, ""])) if words else np.zeros(0, np.uint32)
+            return np.append(ids, np.uint32(END_ID))
         words = text.replace("\n", " ").split(" ")
         known = self._known
         new = list(set(words).difference(known))
