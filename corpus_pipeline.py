@@ -70,12 +70,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Repeat or drop documents so that each is used as often as its rate says, on average.
 
     A document is used once for each whole unit of its rate, and once more with the
-    rest as the probability, decided by a hash of its key.
+    rest as the probability, decided by a hash of its key.  Toxic text isn't repeated
+    where less of it is left than its target allows.
     """
     docs = _keyed(docs)
     chance = F.pmod(F.xxhash64(KEY), F.lit(1 << 20)) / (1 << 20)
     uses = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    used = mixing_rates(spark, docs, tables_dir, KEY).select(KEY, uses.alias("_uses")).where("_uses > 0")
+    used = mixing_rates(spark, docs, tables_dir, KEY, at_most=("toxic",)).select(KEY, uses.alias("_uses")).where("_uses > 0")
     return (docs.join(used, KEY).withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
             .drop(KEY, "_uses", "_use"))
 
