@@ -229,10 +229,14 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
+def _count(kind: int) -> Column:
+    # a second parameter of the function would be the position in the array
+    return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts of the known forms, their digest, and all spans."""
     found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
-              for kind in range(4)]
+    counts = [_count(kind).alias(f"n_{KINDS[kind]}") for kind in range(4)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.filter("spans", lambda x: x["kind"] < 4)), 256)
                         .alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

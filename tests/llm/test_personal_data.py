@@ -71,3 +71,12 @@ def test_documents_without_personal_data_stay_as_they_are(found):
 
 def test_no_documents(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    email, ip, card, phone = "a@b.example", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-7788"
+    texts = [phone, f"{ip}, {email}", f"{card}; {card}; {email}", None, f"{email}, {ip}, {card}, {phone}, {phone}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.document_personal_data(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {
+        0: (0, 0, 0, 1), 1: (1, 1, 0, 0), 2: (1, 0, 2, 0), 3: (0, 0, 0, 0), 4: (1, 1, 1, 2)}
