@@ -77,6 +77,17 @@ def _stored(spark, path):
     return {(r.ticker, r.date): (r.bar_id, r.batch_id) for r in rows}
 
 
+def test_one_batch_is_read_once_and_gives_the_same_rows(spark, scratch_dir):
+    rows = [r for r in ROWS if r[12] == 11] + [_bar(20, None, 9, 11, 1, 1.0), _bar(21, "AAA", 9, 11, 2, 14.0)]
+    spark.createDataFrame(rows, PRICE_BARS).write.parquet(f"{scratch_dir}/bars")
+    feed = loading.conform_price_feed(spark.read.parquet(f"{scratch_dir}/bars"))
+    marks = spark.createDataFrame([("AAA", dt.date(2025, 1, 8)), ("BBB", dt.date(2025, 1, 6))], "ticker string, last_date date")
+    load = loading.plan_price_load(marks, feed, one_batch=True)
+    assert sorted(load.collect()) == sorted(loading.plan_price_load(marks, feed).collect())
+    assert {(r.ticker, r.date.day, r.bar_id) for r in load.collect()} == {("AAA", 9, 6), ("CCC", 2, 7), ("CCC", 3, 8)}
+    assert load._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_catch_up_equals_one_by_one_and_simulation(spark, scratch_dir):
     feed = _feed(spark)
     expected = simulate(ROWS)
