Token files query: keep packed ids out of the shuffle when the index is read

Symptom: reading token files back shuffled all packed ids, as much data again as the documents' text.
Evidence: the join that adds each shard's offset had the packed blocks on one side; of 1,155 MB shuffled for 0.51 GB of input, 592 MB were written by that join.
Fix: shards are decoded where they are read, and the offsets join the index rows, a few numbers per document. The file format and the index are unchanged.
Effect: at 0.6 GB of input CPU 438 -> 457 s, shuffle 1.37 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2666 -> 2774 s, shuffle 13.73 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 19.16 -> 19.16 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 182 -> 226 s, shuffle 0.41 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -188,14 +188,15 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
                 ends = np.cumsum(row["lengths"])
                 docs = np.split(shard_ids(row["blocks"], row["block_starts"]), ends[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(ends - row["lengths"] + row["before"]),
-                     pa.array(row["lengths"], pa.int64()),
+                    [pa.array(np.full(len(docs), row["part"])), pa.array(np.full(len(docs), row["shard"])),
+                     pa.array(row["doc_ids"], pa.int64()), pa.array(ends - row["lengths"]), pa.array(row["lengths"], pa.int64()),
                      pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in docs], pa.int64())],
-                    names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                    names=["part", "shard", "doc_id", "place", "n_tokens", "ids_crc32"])
 
     shards = spark.read.parquet(path)
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("ids"))
@@ -203,8 +204,11 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     within = shards.select("part", "shard", (F.sum("n_ids").over(
         Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")).alias("inner"))
     offsets = within.join(before, "part").select("part", "shard", (F.col("earlier") + F.col("inner")).alias("before"))
-    return (shards.join(offsets, ["part", "shard"]).select("doc_ids", "lengths", "block_starts", "blocks", "before")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    # Shards are read before the join, which then moves a few numbers per document and no packed ids.
+    docs = shards.select("part", "shard", "doc_ids", "lengths", "block_starts", "blocks").mapInArrow(
+        read, "part long, shard long, doc_id long, place long, n_tokens long, ids_crc32 long")
+    return docs.join(offsets, ["part", "shard"]).select(
+        "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
