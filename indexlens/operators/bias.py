index_inclusion_effect: read and order prices once

Symptom: the query shuffled more data than its input holds, 110 MB for 0.09 GB.
Evidence: it read and deduplicated all prices twice, once to find each addition's day 0 and once for the returns, ordered them again for day 0, and moved all returns once more to join the few around additions.
Fix: prices and additions meet in one shuffle by ticker. Running counts of additions mark each day 0 there and drop the dates far from one, so only returns near an addition meet the benchmark.
Effect: at 1 GB of input CPU 462 -> 233 s, shuffle 1.22 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 203 MB; at 6 GB of input CPU 1271 -> 733 s, shuffle 7.28 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 638 -> 439 MB; with hot keys, at 1 GB of input CPU 312 -> 234 s, shuffle 1.22 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 168 -> 203 MB.

@@ -48,27 +48,34 @@ def inclusion_effect(sequenced: DataFrame, prices: DataFrame, benchmark: DataFra
 
     ``prices`` has one row per ticker and date; ``benchmark`` the benchmark's
     ``daily_return`` per ``date``.  Day 0 is the ticker's first date on or after the
-    addition.  A ticker's dates and additions are ordered in one window, where the
-    next price row gives an addition its day, so no range join is needed.
+    addition.  Prices and additions meet once, in date order within their ticker.
+    Additions are counted along the way, so the count rises at each day 0, and dates
+    far from one are dropped where it stays the same.
     """
-    order = Window.partitionBy("ticker").orderBy("date")
-    ratio = F.try_divide(F.col("adj_close"), F.lag("adj_close").over(order))
-    numbered = prices.select("ticker", "date", F.row_number().over(order).alias("day"),
-                             F.when(ratio > 0, F.ln(ratio)).alias("own"))
     added = sequenced.where(F.col("event") == ENTRY).select(
-        provider_symbol("ticker").alias("ticker"), F.col("event_date").alias("date"), F.lit(True).alias("added")).distinct()
-    timeline = numbered.select("ticker", "date", "day", F.lit(False).alias("added")).unionByName(
-        added.withColumn("day", F.lit(None).cast("int")))
-    # from the newest date back, so the last day seen is the next one in time
-    back = Window.partitionBy("ticker").orderBy(F.col("date").desc(), "added").rowsBetween(
+        provider_symbol("ticker").alias("ticker"), F.col("event_date").alias("date"),
+        F.lit(None).cast("double").alias("adj_close"), F.lit(True).alias("added")).distinct()
+    so_far = Window.partitionBy("ticker").orderBy("date", F.desc("added")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # an addition without an earlier date would have day 1
-    events = timeline.withColumn("zero", F.last("day", ignorenulls=True).over(back)).where("added AND zero > 1")
-    around = events.select("ticker", "zero", F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("day_offset"))
+    dates = (prices.select("ticker", "date", "adj_close", F.lit(False).alias("added")).unionByName(added)
+             .withColumn("n_added", F.count_if("added").over(so_far)).where("NOT added"))
+    order = Window.partitionBy("ticker").orderBy("date")
+    ratio = F.try_divide(F.col("adj_close"), F.lag("adj_close").over(order))
+    # NULL next to either end of a ticker's dates, which are kept
+    near = F.lead("n_added", days).over(order) != F.lag("n_added", days + 1).over(order)
+    numbered = dates.select(
+        "ticker", "date", F.row_number().over(order).alias("day"), F.when(ratio > 0, F.ln(ratio)).alias("own"),
+        # NULL on the first date: additions up to then have no earlier one
+        (F.col("n_added") - F.lag("n_added").over(order)).alias("n_events"),
+        F.coalesce(near, F.lit(True)).alias("near")).where("near")
+    around = Window.partitionBy("ticker").orderBy("day").rangeBetween(-days, days)
+    zeros = F.collect_list(F.when(F.col("n_events") > 0, F.struct(F.col("day").alias("zero"), "n_events"))).over(around)
     market = F.broadcast(benchmark.select("date", F.col("daily_return").alias("market")))
-    abnormal = numbered.join(market, "date").select("ticker", "day", (F.col("own") - F.col("market")).alias("abnormal"))
-    means = (around.withColumn("day", F.col("zero") + F.col("day_offset")).join(abnormal, ["ticker", "day"])
-             .groupBy("day_offset").agg(F.count("abnormal").alias("n"), F.avg("abnormal").alias("mean_abnormal_return")))
+    abnormal = (numbered.select("date", "day", "own", zeros.alias("zeros")).select("date", "day", "own", F.inline("zeros"))
+                .join(market, "date").select((F.col("day") - F.col("zero")).alias("day_offset"), "n_events",
+                                             (F.col("own") - F.col("market")).alias("abnormal")).where("abnormal IS NOT NULL"))
+    means = abnormal.groupBy("day_offset").agg(F.sum("n_events").alias("n"), (
+        F.sum(F.col("abnormal") * F.col("n_events")) / F.sum("n_events")).alias("mean_abnormal_return"))
     offsets = prices.sparkSession.range(-days, days + 1).select(F.col("id").cast("int").alias("day_offset"))
     total = F.sum(F.coalesce("mean_abnormal_return", F.lit(0.0))).over(Window.orderBy("day_offset"))
     return offsets.join(means, "day_offset", "left").select(

@@ -53,3 +53,8 @@ def test_deduplication_combines_before_the_shuffle(spark, sf001):
     # a partial aggregate of the first arrival runs below the exchange
     assert re.search(r"Exchange hashpartitioning\(ticker#\d+, date#\d+", plan)
     assert "partial_min(struct(received_at" in plan
+
+
+def test_inclusion_effect_reads_prices_once(spark, sf001):
+    text = _formatted(risk_reports.index_inclusion_effect_job(spark, sf001))
+    assert len(re.findall(r"ReadSchema: struct<.*exchange_tz.*>", text)) == 1

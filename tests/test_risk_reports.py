@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -105,6 +106,26 @@ def test_inclusion_effect_without_events(spark):
     assert _effect(spark, [], [("A", day(0), 1.0)], []) == {n: (0, None, 0.0) for n in range(-20, 21)}
 
 
+def test_inclusion_effect_equals_each_addition_taken_alone(spark):
+    rng = random.Random(4)
+    prices = {t: {day(n): rng.choice([None, 0.0, *map(float, range(1, 9))]) for n in rng.sample(range(300), size)}
+              for t, size in (("A-B", 220), ("C", 90), ("D", 30), ("E", 1), (None, 60))}
+    bench = {day(n): rng.random() for n in range(300) if n % 7}
+    # several additions may fall within a few days, or between the same two dates
+    events = [(day(rng.choice([40, 41, 42, rng.randrange(320)])), t, rng.choice([1, 1, 2])) for t in ("A.B", "A-B", "C", "D", "E", "F") for _ in range(9)]
+    found = {n: [] for n in range(-20, 21)}
+    for date, ticker in {(date, t.replace(".", "-")) for date, t, event in events if event == 1}:
+        own = sorted(prices.get(ticker, {}))
+        zero = sum(d < date for d in own)
+        for offset in found if 0 < zero < len(own) else ():
+            at = zero + offset
+            if 0 < at < len(own) and own[at] in bench and prices[ticker][own[at]] and prices[ticker][own[at - 1]]:
+                found[offset].append(math.log(prices[ticker][own[at]] / prices[ticker][own[at - 1]]) - bench[own[at]])
+    got = _effect(spark, events, [(t, d, p) for t, own in prices.items() for d, p in own.items()], list(bench.items()))
+    assert {n: x[0] for n, x in got.items()} == {n: len(x) for n, x in found.items()}
+    assert [x[1] for _, x in sorted(got.items())] == pytest.approx([sum(x) / len(x) for x in found.values()])
+
+
 def test_resent_equal_prices_are_no_restatement(spark):
     at = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     rows = [("A", day(0), at(0), 1, 10.0), ("A", day(0), at(1), 2, 12.0), ("A", day(0), at(2), 3, 10.0),  # back to the first
