@@ -22,18 +22,18 @@ def price_gaps(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Runs of trading days without a usable price between two days with one.
 
     ``prices`` has one row per ticker and date; ``trading_days`` has distinct dates, a
-    calendar that doesn't grow with the tickers, and is broadcast.
+    calendar that doesn't grow with the tickers, and is broadcast.  Prices are compared
+    by the number of their trading day, and only gaps get dates.
     """
-    calendar = Window.orderBy("date")
-    days = trading_days.select("date", F.row_number().over(calendar).alias("day"),
-                               F.lag("date").over(calendar).alias("before"), F.lead("date").over(calendar).alias("after"))
-    priced = prices.select("ticker", "date", _usable("adj_close").alias("price")).where("price IS NOT NULL")
+    days = trading_days.select("date", F.row_number().over(Window.orderBy("date")).alias("day"))
+    priced = prices.select("ticker", "date", _usable("adj_close").alias("price")).where("price IS NOT NULL").join(F.broadcast(days), "date")
     own = Window.partitionBy("ticker").orderBy("day")
-    steps = priced.join(F.broadcast(days), "date").select(
-        "ticker", F.lag("after").over(own).alias("first_missing"), F.col("before").alias("last_missing"),
-        (F.col("day") - F.lag("day").over(own) - 1).cast("long").alias("n_days"),
-        F.ln(F.col("price") / F.lag("price").over(own)).alias("gap_return"))
-    return steps.where("n_days > 0")
+    gaps = priced.select("ticker", "day", F.lag("day").over(own).alias("day_before"),
+                         F.ln(F.col("price") / F.lag("price").over(own)).alias("gap_return")).where("day - day_before > 1")
+    first = days.select((F.col("day") - 1).alias("day_before"), F.col("date").alias("first_missing"))
+    last = days.select((F.col("day") + 1).alias("day"), F.col("date").alias("last_missing"))
+    return gaps.join(F.broadcast(first), "day_before").join(F.broadcast(last), "day").select(
+        "ticker", "first_missing", "last_missing", (F.col("day") - F.col("day_before") - 1).cast("long").alias("n_days"), "gap_return")
 
 
 def ticker_renames(constituents: DataFrame, changes: DataFrame, bars: DataFrame) -> DataFrame:

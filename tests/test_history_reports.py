@@ -26,6 +26,17 @@ def test_gaps_lie_between_usable_prices_on_trading_days(spark):
     assert sorted(map(tuple, got)) == [("BAD", day(1), day(5), 3, pytest.approx(1)), ("LATE", day(6), day(6), 1, pytest.approx(math.log(2)))]
 
 
+def test_gaps_of_odd_prices(spark):
+    trading = spark.createDataFrame([(day(n),) for n in range(6)], "date date")
+    rows = [(None, day(0), 1.0), (None, day(4), 1.0), ("TWICE", day(1), 2.0), ("TWICE", day(1), 2.0), ("TWICE", day(3), 2.0),
+            ("TWICE", day(3), 2.0), ("OFF", day(-3), 1.0), ("OFF", day(0), 1.0), ("OFF", day(9), 1.0), ("UNDATED", None, 1.0)]
+    schema = "ticker string, date date, adj_close double"
+    got = history.price_gaps(spark.createDataFrame(rows, schema), trading).collect()
+    assert {tuple(r) for r in got} == {(None, day(1), day(3), 3, 0.0), ("TWICE", day(2), day(2), 1, 0.0)} and len(got) == 2
+    assert history.price_gaps(spark.createDataFrame([], schema), trading).collect() == []
+    assert history.price_gaps(spark.createDataFrame(rows, schema), trading.limit(0)).collect() == []
+
+
 def test_renamed_companies_are_found_by_their_letters(spark):
     members = spark.createDataFrame([("Ab & Co.", "N.W"), ("Ab & Co.", "N.W"), ("Solo", "S"), (None, "X")], "security string, symbol string")
     changes = spark.createDataFrame([("AB CO", " OLD ", "solo!", "S"), ("Ünique", "U", "unique", "V"), ("ab-co", " ", "?", "Q")],

@@ -58,3 +58,9 @@ def test_deduplication_combines_before_the_shuffle(spark, sf001):
 def test_inclusion_effect_reads_prices_once(spark, sf001):
     text = _formatted(risk_reports.index_inclusion_effect_job(spark, sf001))
     assert len(re.findall(r"ReadSchema: struct<.*exchange_tz.*>", text)) == 1
+
+
+def test_gap_report_shuffles_no_calendar_dates_with_prices(spark, sf001):
+    text = _formatted(history_reports.price_gap_report_job(spark, sf001))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(ticker#\d+, \d+\)", text)
+    assert [sorted(re.findall(r"(\w+)#", columns)) for columns in shuffled] == [["day", "price", "ticker"]]
